@@ -16,13 +16,13 @@ def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_records(tables)
 
 
-def input_file_names(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def input_file_names(spark: SparkSession, root: str, relative_to: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Base names of the files below ``root`` ranked by name then path, and the file count.
 
     Files are listed, never read, and each appears once however many splits
     a reader would cut it into.
     """
-    names = file_names(spark, root)
+    names = file_names(spark, root, relative_to)
     ranked = with_position(names, [F.col("name").asc(), F.col("file_name").asc()]).select(
         "position", "name", "file_name"
     )
@@ -30,6 +30,13 @@ def input_file_names(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return ranked, count
 
 
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
     """Path, name and length of every file below ``root``."""
-    return list_files(spark, root)
+    return list_files(spark, root, relative_to)
+
+
+# DuckDB SQL that states the record counts over the five line tables.
+RECORD_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(DISTINCT file_name) AS files, count(*) AS lines FROM {name}"
+    for name in LINE_TABLES
+)

@@ -110,3 +110,10 @@ def member_trend_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member ids on several lines: lines, versions and files."""
     return m.duplicate_members(_lines(spark, tables_dir))
+
+
+def member_value_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members grouped into four value segments by k-means on activity, tier and tenure."""
+    from linesmith.operators.clusters import value_clusters
+
+    return value_clusters(_lines(spark, tables_dir))

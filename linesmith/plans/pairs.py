@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linesmith.operators import pairs as p
 from linesmith.sinks import delimited, write_ordered_lines
 from linesmith.sources import read_line_table
+from linesmith.plans.sql import PAIR_FIELDS, int_sql
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +34,18 @@ def run_secondary_sort_pairs(spark: SparkSession, tables_dir: str, out: str, bit
 def pair_top_per_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greatest number and pair count per word."""
     return p.top_per_word(_lines(spark, tables_dir))
+
+
+# DuckDB SQL that states each job's result over the ``pair_lines`` table.
+
+SECONDARY_SORT_PAIRS_SQL = f"""WITH {PAIR_FIELDS},
+p AS (SELECT f[1] AS word, {int_sql('f[2]')} AS num FROM pair_split WHERE len(f) >= 2)
+SELECT row_number() OVER (ORDER BY word, num DESC) AS position, word, num FROM p WHERE num IS NOT NULL"""
+
+SECONDARY_SORT_PAIRS_INT_SQL = f"""WITH {PAIR_FIELDS},
+p AS (SELECT f[1] AS word, {int_sql('f[2]', 'INTEGER')} AS num FROM pair_split WHERE len(f) >= 2)
+SELECT row_number() OVER (ORDER BY word, num DESC) AS position, word, num FROM p WHERE num IS NOT NULL"""
+
+PAIR_TOP_PER_WORD_SQL = f"""WITH {PAIR_FIELDS},
+p AS (SELECT f[1] AS word, {int_sql('f[2]')} AS num FROM pair_split WHERE len(f) >= 2)
+SELECT word, max(num) AS top_num, count(*) AS pairs FROM p WHERE num IS NOT NULL GROUP BY word"""

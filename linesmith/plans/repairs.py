@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.operators import repairs as r
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
 from linesmith.sources import read_line_table
+from linesmith.plans.sql import TICKET_FIELDS, calendar_sql
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +177,108 @@ def ticket_duplicate_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_repair_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tickets and approximate median and 90th percentile of days per brand."""
     return r.approx_days_quantiles(_intervals(spark, tables_dir))
+
+
+# DuckDB SQL that states each job's result over the ``ticket_lines`` table.
+
+TICKET_REJECT_COUNTS_SQL = f"""WITH {TICKET_FIELDS},
+outcomes AS (
+  SELECT CASE WHEN line_no = 0 THEN 'header' WHEN n < 25 THEN 'short'
+              WHEN service_type IS DISTINCT FROM '维修' THEN 'not_repair' ELSE 'accepted' END AS outcome
+  FROM ticket_parsed
+),
+names(outcome) AS (VALUES ('header'), ('short'), ('not_repair'), ('accepted'))
+SELECT names.outcome, count(outcomes.outcome) AS n
+FROM names LEFT JOIN outcomes ON names.outcome = outcomes.outcome GROUP BY names.outcome"""
+
+FAULT_COUNTS_SQL = f"""WITH {TICKET_FIELDS}
+SELECT reason, count(*) AS n FROM repairs WHERE reason <> '' GROUP BY reason"""
+
+TOP_FAULT_REASONS_SQL = f"""WITH {TICKET_FIELDS},
+counts AS (SELECT reason, count(*) AS n FROM repairs WHERE reason <> '' GROUP BY reason)
+SELECT row_number() OVER (ORDER BY n DESC, reason) AS position, reason, n
+FROM counts ORDER BY n DESC, reason LIMIT 10"""
+
+TOP_FAULT_REASONS_COLLAPSED_SQL = f"""WITH {TICKET_FIELDS},
+counts AS (SELECT reason, count(*) AS n FROM repairs WHERE reason <> '' GROUP BY reason),
+collapsed AS (SELECT n, min(reason) AS reason FROM counts GROUP BY n)
+SELECT row_number() OVER (ORDER BY n DESC) AS position, reason, n
+FROM collapsed ORDER BY n DESC LIMIT 10"""
+
+BRAND_REPAIR_DAYS_SQL = f"""WITH {TICKET_FIELDS}
+SELECT brand, count(*) AS tickets, CAST(sum(days) // count(*) AS BIGINT) AS mean_days
+FROM intervals GROUP BY brand"""
+
+BRAND_REPAIR_RANKING_SQL = f"""WITH {TICKET_FIELDS},
+means AS (SELECT brand, CAST(sum(days) // count(*) AS BIGINT) AS mean_days FROM intervals GROUP BY brand)
+SELECT row_number() OVER (ORDER BY mean_days DESC, brand) AS position, brand, mean_days FROM means"""
+
+BRAND_REPAIR_RANKING_COLLAPSED_SQL = f"""WITH {TICKET_FIELDS},
+means AS (SELECT brand, CAST(sum(days) // count(*) AS BIGINT) AS mean_days FROM intervals GROUP BY brand),
+collapsed AS (SELECT mean_days, min(brand) AS brand FROM means GROUP BY mean_days)
+SELECT row_number() OVER (ORDER BY mean_days DESC) AS position, brand, mean_days FROM collapsed"""
+
+_PARTS = "CASE WHEN NOT contains({d}, ' ') THEN string_split(regexp_replace({d}, '/+$', ''), '/') END"
+_PART_OK = "(len({p}) = 3 AND list_bool_and(list_transform({p}, lambda x: regexp_full_match(x, '[+-]?[0-9]+'))))"
+
+BRAND_REPAIR_DAYS_365_30_SQL = f"""WITH {TICKET_FIELDS},
+parts AS (
+  SELECT brand, {_PARTS.format(d='purchase_date')} AS p, {_PARTS.format(d='appointment_date')} AS a FROM repairs
+),
+valued AS (
+  SELECT brand,
+         365 * (CAST(a[1] AS BIGINT) - CAST(p[1] AS BIGINT)) + 30 * (CAST(a[2] AS BIGINT) - CAST(p[2] AS BIGINT))
+           + (CAST(a[3] AS BIGINT) - CAST(p[3] AS BIGINT)) AS v
+  FROM parts WHERE {_PART_OK.format(p='p')} AND {_PART_OK.format(p='a')}
+)
+SELECT brand, count(*) AS tickets, CAST(sum(v) // count(*) AS BIGINT) AS mean_days FROM valued GROUP BY brand"""
+
+_LENIENT = "'^([0-9]+)/([0-9]+)/([0-9]+)'"
+_MINUTES = (
+    "((date_diff('day', DATE '1970-01-01', make_date(CAST(regexp_extract({d}, {r}, 1) AS BIGINT), 1, 1))"
+    " + CAST(regexp_extract({d}, {r}, 3) AS BIGINT) - 1) * 1440 + CAST(regexp_extract({d}, {r}, 2) AS BIGINT))"
+)
+
+BRAND_REPAIR_DAYS_MONTH_AS_MINUTE_SQL = f"""WITH {TICKET_FIELDS},
+minutes AS (
+  SELECT brand, {_MINUTES.format(d='appointment_date', r=_LENIENT)} - {_MINUTES.format(d='purchase_date', r=_LENIENT)} AS m
+  FROM repairs
+  WHERE brand <> '' AND regexp_matches(purchase_date, {_LENIENT}) AND regexp_matches(appointment_date, {_LENIENT})
+)
+SELECT brand, count(*) AS tickets, CAST((sum(m) // count(*)) // 1440 AS BIGINT) AS mean_days
+FROM minutes GROUP BY brand"""
+
+REPAIR_INTERVALS_SQL = f"""WITH {TICKET_FIELDS}
+SELECT file_name, line_no, brand, CAST(days AS INTEGER) AS days FROM intervals"""
+
+REPAIR_COUNTS_BY_BRAND_REASON_SQL = f"""WITH {TICKET_FIELDS}
+SELECT brand, reason, count(*) AS n FROM repairs GROUP BY brand, reason"""
+
+TOP_FAULTS_PER_BRAND_SQL = f"""WITH {TICKET_FIELDS},
+counts AS (SELECT brand, reason, count(*) AS n FROM repairs WHERE brand <> '' AND reason <> '' GROUP BY brand, reason),
+ranked AS (SELECT brand, CAST(row_number() OVER (PARTITION BY brand ORDER BY n DESC, reason) AS INTEGER) AS rank, reason, n FROM counts)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+REPAIR_DAYS_BY_BRAND_REASON_SQL = f"""WITH {TICKET_FIELDS}
+SELECT brand, reason, count(*) AS tickets, CAST(sum(days) // count(*) AS BIGINT) AS mean_days
+FROM intervals WHERE reason <> '' GROUP BY brand, reason"""
+
+MONTHLY_REPAIRS_BY_BRAND_SQL = f"""WITH {TICKET_FIELDS}
+SELECT brand, CAST(date_trunc('month', {calendar_sql('appointment_date')}) AS DATE) AS month, count(*) AS repairs
+FROM repairs WHERE brand <> '' AND {calendar_sql('appointment_date')} IS NOT NULL GROUP BY 1, 2"""
+
+SERVICE_TYPE_COUNTS_SQL = f"""WITH {TICKET_FIELDS}
+SELECT service_type, count(*) AS n FROM ticket_parsed WHERE line_no <> 0 AND n >= 25 GROUP BY service_type"""
+
+TICKET_DUPLICATE_NUMBERS_SQL = f"""WITH {TICKET_FIELDS}
+SELECT ticket_no, count(*) AS lines, count(DISTINCT line) AS versions, count(DISTINCT file_name) AS files
+FROM ticket_parsed WHERE line_no <> 0 AND n >= 2 GROUP BY ticket_no HAVING count(*) >= 2"""
+
+TICKET_WIDTH_ROUTING_SQL = f"""WITH {TICKET_FIELDS}
+SELECT file_name, line_no, CASE WHEN n > 24 THEN 'wide' ELSE 'narrow' END AS route, line, CAST(n AS INTEGER) AS n_fields
+FROM ticket_parsed"""
+
+TICKET_RECORDS_CLEAN_SQL = f"""WITH {TICKET_FIELDS}
+SELECT file_name, line_no, ticket_no, {calendar_sql('purchase_date')} AS purchase_date,
+       {calendar_sql('appointment_date')} AS appointment_date, brand, reason, service_type
+FROM ticket_parsed WHERE line_no <> 0 AND n = 25"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.operators import traffic as t
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
 from linesmith.sources import read_line_table
+from linesmith.plans.sql import FLOW_FIELDS
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +122,77 @@ def approx_distinct_phones_per_bucket(spark: SparkSession, tables_dir: str) -> D
 def approx_phone_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones and approximate 50th, 90th and 99th percentiles of per-phone traffic."""
     return t.approx_traffic_quantiles(_records(spark, tables_dir))
+
+
+# DuckDB SQL that states each job's result over the ``flow_lines`` table.
+
+TRAFFIC_PER_PHONE_SQL = f"""WITH {FLOW_FIELDS}
+SELECT phone, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(total) AS BIGINT) AS total
+FROM flow_records GROUP BY phone"""
+
+TRAFFIC_TOTAL_SQL = f"""WITH {FLOW_FIELDS}
+SELECT phone, CAST(sum(total) AS BIGINT) AS total, row_number() OVER (ORDER BY phone) AS position
+FROM flow_records GROUP BY phone"""
+
+FLOW_PARSE_REJECTS_SQL = f"""WITH {FLOW_FIELDS},
+outcomes AS (
+  SELECT CASE WHEN line = '' THEN 'blank' WHEN n < 5 THEN 'short'
+              WHEN down IS NULL OR up IS NULL THEN 'bad_number' ELSE 'accepted' END AS outcome
+  FROM flow_parsed
+),
+names(outcome) AS (VALUES ('blank'), ('short'), ('bad_number'), ('accepted'))
+SELECT names.outcome, count(outcomes.outcome) AS n
+FROM names LEFT JOIN outcomes ON names.outcome = outcomes.outcome GROUP BY names.outcome"""
+
+_BUCKET = """CASE substr(phone, 1, 3) WHEN '133' THEN 0 WHEN '144' THEN 1 WHEN '166' THEN 2
+  WHEN '188' THEN 3 ELSE 4 END"""
+
+TRAFFIC_BY_PREFIX_BUCKET_SQL = f"""WITH {FLOW_FIELDS}
+SELECT CAST({_BUCKET} AS INTEGER) AS bucket, count(*) AS lines, count(DISTINCT phone) AS phones,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(total) AS BIGINT) AS total
+FROM flow_records GROUP BY 1"""
+
+TOP_PHONES_BY_TRAFFIC_SQL = f"""WITH {FLOW_FIELDS},
+totals AS (SELECT phone, CAST(sum(total) AS BIGINT) AS total FROM flow_records GROUP BY phone)
+SELECT row_number() OVER (ORDER BY total DESC, phone) AS position, phone, total
+FROM totals ORDER BY total DESC, phone LIMIT 10"""
+
+HOURLY_TRAFFIC_PER_PHONE_SQL = f"""WITH {FLOW_FIELDS}
+SELECT phone, make_timestamp((event_ms - event_ms % 3600000) * 1000) AS hour, count(*) AS lines,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(total) AS BIGINT) AS total
+FROM flow_records WHERE event_ms IS NOT NULL GROUP BY 1, 2"""
+
+DAILY_TRAFFIC_SUMMARY_SQL = f"""WITH {FLOW_FIELDS}
+SELECT CAST(make_timestamp(event_ms * 1000) AS DATE) AS day, count(*) AS lines, count(DISTINCT phone) AS phones,
+       CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(total) AS BIGINT) AS total
+FROM flow_records WHERE event_ms IS NOT NULL GROUP BY 1"""
+
+FLOW_DUPLICATE_LINES_SQL = """SELECT line, count(*) AS occurrences, count(DISTINCT file_name) AS files
+FROM flow_lines GROUP BY line HAVING count(*) >= 2"""
+
+FLOW_RECORDS_CLEAN_SQL = f"""WITH {FLOW_FIELDS}
+SELECT file_name, line_no, phone,
+       CASE WHEN event_ms IS NOT NULL THEN make_timestamp(event_ms * 1000) END AS event_time,
+       down, up, total
+FROM flow_records"""
+
+FLOW_LATE_LINES_BY_FILE_SQL = f"""WITH {FLOW_FIELDS},
+files AS (
+  SELECT file_name,
+         make_timestamp(epoch_us(CAST(regexp_extract(file_name, '^mobileflow/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/([0-9]{{2}})/', 1) AS TIMESTAMP))
+           + CAST(regexp_extract(file_name, '^mobileflow/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/([0-9]{{2}})/', 2) AS BIGINT) * 3600000000) AS file_hour,
+         CASE WHEN n >= 5 AND event_ms IS NOT NULL THEN make_timestamp(event_ms * 1000) END AS t
+  FROM flow_parsed
+)
+SELECT file_name, file_hour, count(t) AS timed_lines, count(CASE WHEN t < file_hour THEN 1 END) AS late_lines,
+       min(t) AS earliest
+FROM files GROUP BY file_name, file_hour"""
+
+PHONE_PREFIX_BUCKETS_SQL = f"""WITH {FLOW_FIELDS}
+SELECT CAST({_BUCKET} AS INTEGER) AS bucket, phone,
+       row_number() OVER (PARTITION BY {_BUCKET} ORDER BY phone) AS position
+FROM flow_parsed WHERE n >= 2"""
+
+ROUTE_LINES_CONTAINING_133_SQL = """SELECT CASE WHEN contains(line, '133') THEN 'match' ELSE 'other' END AS route, line,
+       row_number() OVER (PARTITION BY contains(line, '133') ORDER BY line) AS position
+FROM flow_lines"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linesmith.operators import sketches, words as w
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed
 from linesmith.sources import read_line_table, read_text_lines
+from linesmith.plans.sql import TEXT_TOKENS, split_sql
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +123,47 @@ def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent words from mergeable bounded-memory summaries, with estimated counts."""
     return sketches.frequent_words(_lines(spark, tables_dir))
+
+
+# DuckDB SQL that states each job's result over the ``text_lines`` table.
+
+WORD_COUNT_SQL = f"""WITH {TEXT_TOKENS}
+SELECT token AS word, count(*) AS n FROM text_tokens GROUP BY token"""
+
+WORD_COUNT_RAW_SQL = f"""WITH {TEXT_TOKENS}
+SELECT token AS word, count(*) AS n FROM raw_tokens GROUP BY token"""
+
+WORDS_BY_FREQUENCY_SQL = f"""WITH {TEXT_TOKENS},
+counts AS (SELECT token AS word, count(*) AS n FROM raw_tokens GROUP BY token)
+SELECT row_number() OVER (ORDER BY n, word) AS position, word, n FROM counts"""
+
+DISTINCT_LINES_SQL = """SELECT line, row_number() OVER (ORDER BY line) AS position
+FROM (SELECT DISTINCT line FROM text_lines)"""
+
+ROUTE_HELLO_JAVA_LINES_SQL = """SELECT file_name, line_no, line AS route FROM text_lines WHERE line IN ('hello', 'java')"""
+
+LINE_OFFSETS_SQL = """SELECT file_name, line_no,
+       CAST(coalesce(sum(octet_length(encode(line)) + 1) OVER (PARTITION BY file_name ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS offset
+FROM text_lines"""
+
+ROUTE_HELLO_LINES_WITH_OFFSETS_SQL = f"""WITH offsets AS ({LINE_OFFSETS_SQL.replace('SELECT file_name, line_no,', 'SELECT file_name, line_no, line,', 1)})
+SELECT file_name, line_no, CASE WHEN contains(line, 'hello') THEN 'match' ELSE 'other' END AS route, "offset",
+       CASE WHEN contains(line, 'hello') THEN line || ' ' || "offset" ELSE line || '==' || "offset" END AS text
+FROM offsets"""
+
+TOKENIZE_LINES_SQL = f"""WITH s AS (
+  SELECT file_name, line_no, {split_sql("translate(line, ',.:', '   ')", ' ', "' '")} AS t
+  FROM text_lines
+)
+SELECT file_name, line_no, CAST(generate_subscripts(t, 1) - 1 AS INTEGER) AS token_no, unnest(t) AS token FROM s"""
+
+SORTED_LINES_SQL = """SELECT row_number() OVER (ORDER BY line) AS position, line FROM text_lines"""
+
+WORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {TEXT_TOKENS}
+SELECT token AS word, count(*) AS n, count(DISTINCT file_name) AS files FROM text_tokens WHERE token <> '' GROUP BY token"""
+
+TOP_WORDS_PER_FILE_SQL = f"""WITH {TEXT_TOKENS},
+counts AS (SELECT file_name, token AS word, count(*) AS n FROM text_tokens WHERE token <> '' GROUP BY 1, 2),
+ranked AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM counts)
+SELECT * FROM ranked WHERE rank <= 5"""

@@ -73,20 +73,21 @@ def read_binary_lines(spark: SparkSession, root: str, glob: str | None = None) -
     return lines.select("file_name", "line_no", F.encode(F.col("line"), "ISO-8859-1").alias("raw"))
 
 
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+def file_inventory(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
     """``(path, name, length)`` of every file below ``root``, without reading file contents.
 
     ``content`` is never selected, so the binary-file source only lists files.
+    Paths are relative to ``relative_to`` (default ``root``).
     """
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(relative_path(F.col("path"), root).alias("path"), F.col("length"))
+        .select(relative_path(F.col("path"), relative_to or root).alias("path"), F.col("length"))
     )
     return listing.select("path", F.substring_index("path", "/", -1).alias("name"), F.col("length").cast("bigint"))
 
 
-def file_names(spark: SparkSession, root: str) -> DataFrame:
+def file_names(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:
     """``(file_name, name)`` of every file below ``root``; each file once, however it is split."""
-    return file_inventory(spark, root).select(F.col("path").alias("file_name"), "name")
+    return file_inventory(spark, root, relative_to).select(F.col("path").alias("file_name"), "name")
