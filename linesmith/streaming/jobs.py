@@ -109,12 +109,20 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         state.remove()
         final = True
     else:
+        # Spark's own late-row filter runs one batch behind; the state's watermark
+        # is the latest time of all earlier batches minus the delay.
+        watermark = state.getCurrentWatermarkMs()
         lines, up, down, total, version = state.get if state.exists else (0, 0, 0, 0, 0)
+        added = 0
         for batch in batches:
-            lines += len(batch)
-            up += int(batch["up"].sum())
-            down += int(batch["down"].sum())
-            total += int(batch["total"].sum())
+            kept = batch[batch["event_ms"] > watermark]
+            added += len(kept)
+            lines += len(kept)
+            up += int(kept["up"].sum())
+            down += int(kept["down"].sum())
+            total += int(kept["total"].sum())
+        if added == 0:
+            return
         version += 1
         state.update((lines, up, down, total, version))
         # Accepted lines are newer than the watermark; once the watermark reaches
@@ -145,10 +153,10 @@ def hourly_traffic_stream(
 ) -> DataFrame:
     """Per-phone traffic per event-time hour, dropping lines more than ``lateness_hours`` late.
 
-    Spark drops a row whose event time is at or before the watermark; the
-    extra millisecond of delay makes that "more than the limit before the
-    latest earlier time".  With one file per batch (the default) the
-    watermark of a batch is exactly the latest time of the earlier files
+    A line is kept when its event time is after the watermark; the extra
+    millisecond of delay makes a dropped line one that is more than the limit
+    before the latest earlier time.  With one file per batch (the default)
+    the watermark of a batch is exactly the latest time of the earlier files
     minus the limit.
     """
     records = t.flow_records(_flow_lines(spark, path, max_files)).filter(F.col("event_ms").isNotNull())
@@ -157,6 +165,7 @@ def hourly_traffic_stream(
         "phone",
         (F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(_HOUR_MS))).alias("hour_ms"),
         "event_time",
+        "event_ms",
         "up",
         "down",
         "total",

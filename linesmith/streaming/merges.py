@@ -128,6 +128,7 @@ def merge_member_exports(
     """
     files = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(path)
     )
