@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.functions import tokens
+from linesmith.session import checkpoint
 
 # Counters per task: error at most N/131,073, under 1% of a word with 0.09% of all tokens.
 DEFAULT_CAPACITY = 1 << 17
@@ -61,11 +62,13 @@ def frequent_words(
 
     With the default capacity a word's estimate is within 1% of its count for
     every word above ``min_share``, and no word below ``min_share`` is listed
-    because estimates never overcount.
+    because estimates never overcount.  The merged summaries (bounded by
+    capacity times tasks) are checkpointed, so the token pass runs once and
+    the total comes from the stored summaries.
     """
     words = lines.select(F.explode(tokens(F.col("line"))).alias("word")).filter(F.col("word") != "")
     partial = misra_gries(words, "word", capacity)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("n"), F.sum("seen").alias("seen"))
+    merged = checkpoint(partial.groupBy("item").agg(F.sum("count").alias("n"), F.sum("seen").alias("seen")))
     total = merged.filter(F.col("item").isNull()).select(F.sum("seen")).scalar()
     return (
         merged.filter(F.col("item").isNotNull() & (F.col("n") >= total * min_share))

@@ -24,12 +24,16 @@ def _decode(value):
     return bytes(value).decode("gbk", errors="replace")
 
 
-@F.pandas_udf(StringType())
-def decode_gbk(raw: pd.Series) -> pd.Series:
+def _decode_series(raw: pd.Series) -> pd.Series:
     """GBK bytes to text, one U+FFFD per byte that does not start a character."""
     return raw.map(_decode)
 
 
+# Marked non-deterministic only so that Catalyst never copies the call into a
+# pushed-down filter: every line is decoded exactly once per scan.
+decode_gbk = F.pandas_udf(_decode_series, StringType()).asNondeterministic()
+
+
 def decoded_member_lines(member_lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, line)`` with ``line`` decoded from ``raw``."""
     return member_lines.select("file_name", "line_no", decode_gbk(F.col("raw")).alias("line"))
