@@ -46,10 +46,10 @@ def _explode_lines(df: DataFrame, text: Column) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """``(file_name, line_no, line)`` of UTF-8 text files under ``root`` (recursively)."""
-    reader = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root).select(
+    files = reader.text(root, wholetext=True).select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_name"), F.col("value")
     )
     return _explode_lines(files, F.col("value"))

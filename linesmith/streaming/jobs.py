@@ -31,11 +31,8 @@ _HOUR_MS = 3_600_000
 
 def _text_stream(spark: SparkSession, path: str, max_files: int, whole: bool = False) -> DataFrame:
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
-    if whole:
-        reader = reader.option("wholetext", "true")
-    else:
-        reader = reader.option("lineSep", "\n")
-    return reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    text = reader.text(path, wholetext=True) if whole else reader.text(path, lineSep="\n")
+    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
 
 
 def _flow_lines(spark: SparkSession, path: str, max_files: int) -> DataFrame:

@@ -73,8 +73,7 @@ def merge_traffic_files(
     """
     lines = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("lineSep", "\n")
-        .text(path)
+        .text(path, lineSep="\n")
         .select(
             relative_path(F.col("_metadata.file_path"), relative_to or path.split("*", 1)[0]).alias("file_name"),
             F.lit(None).cast("bigint").alias("line_no"),
