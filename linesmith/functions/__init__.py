@@ -6,6 +6,7 @@ from linesmith.functions.fields import (
     int32,
     int64,
     only_digits,
+    parsed_rows,
     split_fields,
 )
 from linesmith.functions.dates import (
@@ -22,6 +23,7 @@ __all__ = [
     "int32",
     "int64",
     "only_digits",
+    "parsed_rows",
     "split_fields",
     "calendar_date",
     "minutes_month_as_minute",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
@@ -26,15 +26,26 @@ def _col(c: Column | str) -> Column:
 def split_fields(line: Column | str, sep: str) -> Column:
     """Array of fields of ``line`` split on ``sep``, trailing empty fields dropped."""
     line = _col(line)
-    pattern = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    stripped = F.rtrim(line, F.lit(sep))
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
+        .otherwise(F.split(stripped, re.escape(sep), -1))
     )
 
 
+def parsed_rows(df: DataFrame, keep: list[str], fields: Column, columns: list[Column]) -> DataFrame:
+    """``keep`` columns of ``df`` plus ``columns`` computed from its field array ``f``, once per row.
+
+    ``f`` is computed in a projection and the named columns come out of a
+    one-row generator.  A later filter on them then stays above the
+    generator; pushed below, it would copy the whole split into the filter
+    condition once for every field it tests.
+    """
+    split = df.select(*keep, fields.alias("f"))
+    return split.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def field(fields: Column | str, i: int) -> Column:
     """Field ``i`` (0-based) or NULL when the row is too short."""
     return F.get(_col(fields), i)

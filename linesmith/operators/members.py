@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesmith.functions import field, int32, segment_bucket, split_fields
+from linesmith.functions import field, int32, parsed_rows, segment_bucket, split_fields
 from linesmith.functions.buckets import FEMALE, MALE
 from linesmith.operators.ordering import with_position
 from linesmith.sources.gbk import decoded_member_lines, has_undecodable_bytes
@@ -45,9 +45,10 @@ _POSITIONS = {
 def member_fields(member_lines: DataFrame) -> DataFrame:
     """Decoded data lines (headers dropped) with ``n`` and the named fields as text."""
     decoded = decoded_member_lines(member_lines.filter(F.col("line_no") != 0))
-    parsed = decoded.withColumn("f", split_fields(F.col("line"), SEP))
     named = [field(F.col("f"), i).alias(name) for name, i in _POSITIONS.items()]
-    return parsed.select("file_name", "line_no", "line", F.size("f").alias("n"), *named)
+    return parsed_rows(
+        decoded, ["file_name", "line_no", "line"], split_fields(F.col("line"), SEP), [F.size("f").alias("n"), *named]
+    )
 
 
 def segment_counts(members: DataFrame) -> DataFrame:

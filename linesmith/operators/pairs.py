@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.functions import field, int32, int64, split_fields
+from linesmith.functions import field, int32, int64, parsed_rows, split_fields
 from linesmith.operators.ordering import with_position
 
 SEP = "\t"
@@ -14,14 +14,14 @@ SEP = "\t"
 def pairs(lines: DataFrame, bits: int = 64) -> DataFrame:
     """``(file_name, line_no, word, num)`` of lines with two fields or more and an integer field 1."""
     parse = int64 if bits == 64 else int32
-    f = split_fields(F.col("line"), SEP)
-    parsed = lines.select("file_name", "line_no", f.alias("f"))
-    return parsed.select(
-        "file_name",
-        "line_no",
-        field(F.col("f"), 0).alias("word"),
-        parse(field(F.col("f"), 1)).alias("num"),
-    ).filter((F.size(F.col("f")) >= 2) & F.col("num").isNotNull())
+    f = F.col("f")
+    parsed = parsed_rows(
+        lines,
+        ["file_name", "line_no"],
+        split_fields(F.col("line"), SEP),
+        [F.size(f).alias("n"), field(f, 0).alias("word"), parse(field(f, 1)).alias("num")],
+    )
+    return parsed.filter((F.col("n") >= 2) & F.col("num").isNotNull()).select("file_name", "line_no", "word", "num")
 
 
 def secondary_sort(lines: DataFrame, bits: int = 64) -> DataFrame:

@@ -16,6 +16,7 @@ from linesmith.functions import (
     days_365_30,
     field,
     minutes_month_as_minute,
+    parsed_rows,
     split_fields,
 )
 from linesmith.operators.ordering import collapse_ties, top_k, top_k_per_group, with_position
@@ -41,9 +42,10 @@ _POSITIONS = {
 
 def ticket_fields(lines: DataFrame) -> DataFrame:
     """Every line with ``n`` fields and the named fields as text (NULL when the row is too short)."""
-    parsed = lines.withColumn("f", split_fields(F.col("line"), SEP))
     named = [field(F.col("f"), i).alias(name) for name, i in _POSITIONS.items()]
-    return parsed.select("file_name", "line_no", "line", F.size("f").alias("n"), *named)
+    return parsed_rows(
+        lines, ["file_name", "line_no", "line"], split_fields(F.col("line"), SEP), [F.size("f").alias("n"), *named]
+    )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.functions import field, field_from_end, int64, only_digits, phone_bucket, split_fields
+from linesmith.functions import field, field_from_end, int64, only_digits, parsed_rows, phone_bucket, split_fields
 from linesmith.operators.ordering import top_k, with_group_position, with_position
 
 SEP = "\t"
@@ -29,21 +29,22 @@ OUTCOMES = ("blank", "short", "bad_number", "accepted")
 
 
 def flow_fields(lines: DataFrame) -> DataFrame:
-    """Lines plus their field array ``f``, count ``n``, phone, byte counts and event time."""
-    f = split_fields(F.col("line"), SEP)
-    parsed = lines.withColumn("f", f).withColumn("n", F.size("f"))
-    ts = field(F.col("f"), 0)
-    return parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        "n",
-        field(F.col("f"), 1).alias("phone"),
-        int64(field_from_end(F.col("f"), 3)).alias("down"),
-        int64(field_from_end(F.col("f"), 2)).alias("up"),
-        F.when(only_digits(ts), F.timestamp_millis(ts.try_cast("bigint"))).alias("event_time"),
-        F.when(only_digits(ts), ts.try_cast("bigint")).alias("event_ms"),
-    )
+    """Lines plus their field count ``n``, phone, byte counts and event time."""
+    f = F.col("f")
+    ts = field(f, 0)
+    event_ms = F.when(only_digits(ts), ts.try_cast("bigint"))
+    return parsed_rows(
+        lines,
+        ["file_name", "line_no", "line"],
+        split_fields(F.col("line"), SEP),
+        [
+            F.size(f).alias("n"),
+            field(f, 1).alias("phone"),
+            int64(field_from_end(f, 3)).alias("down"),
+            int64(field_from_end(f, 2)).alias("up"),
+            event_ms.alias("event_ms"),
+        ],
+    ).withColumn("event_time", F.timestamp_millis(F.col("event_ms")))
 
 
 def _usable(parsed: DataFrame) -> Column:
