@@ -10,15 +10,22 @@ memory per task is bounded by ``capacity`` whatever the input size.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.functions import tokens
 from linesmith.session import checkpoint
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Counters per task: error at most N/131,073, under 1% of a word with 0.09% of all tokens.
 DEFAULT_CAPACITY = 1 << 17
 

@@ -220,8 +220,12 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_phones(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Usable lines (exact) and a HyperLogLog++ estimate of distinct phones per bucket."""
+def approx_distinct_phones(records: DataFrame, rsd: float = 0.0125) -> DataFrame:
+    """Usable lines (exact) and a HyperLogLog++ estimate of distinct phones per bucket.
+
+    ``rsd`` 0.0125 gives 2^13 registers, a standard error of about 1.15%, so a
+    5% error bound holds with more than four standard errors of margin.
+    """
     return (
         records.withColumn("bucket", phone_bucket(F.col("phone")))
         .groupBy("bucket")

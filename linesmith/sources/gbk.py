@@ -10,11 +10,18 @@ the per-value work is CPython's codec.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REPLACEMENT = "�"
 
 

@@ -14,9 +14,12 @@ Each function runs until every file present has been processed
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,16 +29,23 @@ from linesmith.operators import repairs as r
 from linesmith.operators import traffic as t
 from linesmith.streaming.changelog import latest_rows, write_batch
 
+# Functions of this module run inside Python workers; shipping them by value
+# means executors need not have the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _HOUR_MS = 3_600_000
 
 
-def _text_stream(spark: SparkSession, path: str, max_files: int, whole: bool = False) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+def _text_stream(spark: SparkSession, path: str, max_files: int | None, whole: bool = False) -> DataFrame:
+    """Lines (or whole files) of newly arrived files; ``max_files`` caps the files per micro-batch."""
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     text = reader.text(path, wholetext=True) if whole else reader.text(path, lineSep="\n")
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
 
 
-def _flow_lines(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+def _flow_lines(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     return _text_stream(spark, path, max_files).select(
         "file_name", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
     )
@@ -55,7 +65,7 @@ def _run(stream: DataFrame, checkpoint: str, changelog: str, mode: str = "update
 
 
 def traffic_totals_stream(
-    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int = 1
+    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
 ) -> DataFrame:
     """Running up, down and total bytes per phone over the log files below ``path``."""
     records = t.flow_records(_flow_lines(spark, path, max_files))
@@ -65,7 +75,7 @@ def traffic_totals_stream(
 
 
 def word_count_stream(
-    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int = 1
+    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
 ) -> DataFrame:
     """Running counts of tokens (punctuation , . : as spaces) over the text files below ``path``."""
     lines = _text_stream(spark, path, max_files)
@@ -83,7 +93,7 @@ def _whole_file_lines(files: DataFrame) -> DataFrame:
 
 
 def ticket_reject_stream(
-    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int = 1
+    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
 ) -> DataFrame:
     """Running lines per validation outcome over whole ticket files; all four outcomes in the result."""
     lines = _whole_file_lines(_text_stream(spark, path, max_files, whole=True))
@@ -95,49 +105,66 @@ def ticket_reject_stream(
     return filled.unpivot([], list(r.OUTCOMES), "outcome", "n")
 
 
-_HOURLY_SCHEMA = "phone string, hour_ms bigint, lines bigint, up bigint, down bigint, total bigint, version bigint, final boolean"
-_HOURLY_STATE = "lines long, up long, down long, total long, version long"
+_HOURLY_SCHEMA = (
+    "phone string, hour_ms bigint, lines bigint, up bigint, down bigint, total bigint, version bigint, final boolean"
+)
+_HOURLY_STATE = (
+    "phones array<string>, lines array<bigint>, up array<bigint>, down array<bigint>, "
+    "total array<bigint>, version bigint"
+)
+_SUMS = ["lines", "up", "down", "total"]
+
+
+def _hourly_rows(table: pd.DataFrame, hour_ms: int, version: int, final: bool) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "phone": table.index.astype(object),
+            "hour_ms": hour_ms,
+            **{c: table[c].astype("int64").values for c in _SUMS},
+            "version": version,
+            "final": final,
+        }
+    )
 
 
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    phone, hour_ms = key
+    """Per-phone sums of one (hour, phone bucket) key, kept as parallel arrays in the state.
+
+    One call handles every phone of the key in a vectorised group-by, instead
+    of one Python call per (phone, hour).
+    """
+    hour_ms = int(key[0])
+    if state.exists:
+        phones, lines, up, down, total, version = state.get
+        table = pd.DataFrame({"lines": lines, "up": up, "down": down, "total": total}, index=pd.Index(phones, name="phone"))
+    else:
+        table, version = None, 0
     if state.hasTimedOut:
-        lines, up, down, total, version = state.get
         state.remove()
-        final = True
-    else:
-        # Spark's own late-row filter runs one batch behind; the state's watermark
-        # is the latest time of all earlier batches minus the delay.
-        watermark = state.getCurrentWatermarkMs()
-        lines, up, down, total, version = state.get if state.exists else (0, 0, 0, 0, 0)
-        added = 0
-        for batch in batches:
-            kept = batch[batch["event_ms"] > watermark]
-            added += len(kept)
-            lines += len(kept)
-            up += int(kept["up"].sum())
-            down += int(kept["down"].sum())
-            total += int(kept["total"].sum())
-        if added == 0:
-            return
-        version += 1
-        state.update((lines, up, down, total, version))
-        # Accepted lines are newer than the watermark; once the watermark reaches
-        # the hour's last millisecond no line of this hour can arrive any more.
-        state.setTimeoutTimestamp(int(hour_ms) + _HOUR_MS - 2)
-        final = False
-    yield pd.DataFrame(
-        {
-            "phone": [phone],
-            "hour_ms": [int(hour_ms)],
-            "lines": [lines],
-            "up": [up],
-            "down": [down],
-            "total": [total],
-            "version": [version],
-            "final": [final],
-        }
+        if table is not None and len(table):
+            yield _hourly_rows(table, hour_ms, version + 1, True)
+        return
+    # Spark's own late-row filter runs one batch behind; the state's watermark
+    # is the latest time of all earlier batches minus the delay.
+    watermark = state.getCurrentWatermarkMs()
+    kept = [b[b["event_ms"] > watermark] for b in batches]
+    kept = pd.concat(kept, ignore_index=True) if kept else pd.DataFrame()
+    if kept.empty:
+        return
+    added = kept.assign(lines=1).groupby("phone")[_SUMS].sum()
+    table = added if table is None else table.add(added, fill_value=0)
+    version += 1
+    state.update(
+        (
+            table.index.tolist(),
+            *[table[c].astype("int64").tolist() for c in _SUMS],
+            version,
+        )
     )
+    # Accepted lines are newer than the watermark; once the watermark reaches
+    # the hour's last millisecond no line of this hour can arrive any more.
+    state.setTimeoutTimestamp(hour_ms + _HOUR_MS - 2)
+    yield _hourly_rows(table.loc[added.index], hour_ms, version, False)
 
 
 def hourly_traffic_stream(
@@ -147,6 +174,7 @@ def hourly_traffic_stream(
     changelog: str,
     lateness_hours: int = 72,
     max_files: int = 1,
+    phone_buckets: int = 8,
 ) -> DataFrame:
     """Per-phone traffic per event-time hour, dropping lines more than ``lateness_hours`` late.
 
@@ -154,7 +182,9 @@ def hourly_traffic_stream(
     millisecond of delay makes a dropped line one that is more than the limit
     before the latest earlier time.  With one file per batch (the default)
     the watermark of a batch is exactly the latest time of the earlier files
-    minus the limit.
+    minus the limit.  State is keyed by (hour, phone bucket) so one Python
+    call sums many phones at once; ``phone_buckets`` bounds the size of each
+    state row.
     """
     records = t.flow_records(_flow_lines(spark, path, max_files)).filter(F.col("event_ms").isNotNull())
     delay_ms = lateness_hours * _HOUR_MS + 1
@@ -167,7 +197,8 @@ def hourly_traffic_stream(
         "down",
         "total",
     ).withWatermark("event_time", f"{delay_ms} milliseconds")
-    hourly = keyed.groupBy("phone", "hour_ms").applyInPandasWithState(
+    keyed = keyed.withColumn("phone_bucket", F.pmod(F.xxhash64("phone"), F.lit(phone_buckets)))
+    hourly = keyed.groupBy("hour_ms", "phone_bucket").applyInPandasWithState(
         _hourly_update, _HOURLY_SCHEMA, _HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     _run(hourly, checkpoint, changelog, mode="append")
