@@ -278,3 +278,17 @@ def approx_days_quantiles(intervals: DataFrame, accuracy: int = 10_000) -> DataF
         F.col("q")[0].cast("bigint").alias("p50"),
         F.col("q")[1].cast("bigint").alias("p90"),
     )
+
+
+def repairs_by_province(lines: DataFrame) -> DataFrame:
+    """Repairs per province (field 2) and the truncated mean days of those with a brand and two real dates."""
+    rep = repairs(lines).withColumn("province", field(split_fields(F.col("line"), SEP), 2))
+    purchase = calendar_date(F.col("purchase_date"))
+    appointment = calendar_date(F.col("appointment_date"))
+    days = F.when(F.col("brand") != "", F.datediff(appointment, purchase))
+    return (
+        rep.select("province", days.alias("days"))
+        .groupBy("province")
+        .agg(F.count(F.lit(1)).alias("repairs"), F.count("days").alias("dated"), F.sum("days").alias("_sum"))
+        .select("province", "repairs", "dated", F.when(F.col("dated") > 0, _div(F.col("_sum"), F.col("dated"))).alias("mean_days"))
+    )

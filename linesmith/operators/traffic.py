@@ -250,3 +250,56 @@ def approx_traffic_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
         F.col("q")[1].cast("bigint").alias("p90"),
         F.col("q")[2].cast("bigint").alias("p99"),
     )
+
+
+def traffic_by_network(lines: DataFrame) -> DataFrame:
+    """Usable lines, distinct phones and traffic per network type.
+
+    The network is the part of field 2 (``mac:network``) after its first
+    ``':'``; a field without one has network ``''``.
+    """
+    parsed = parsed_rows(
+        lines,
+        ["line"],
+        split_fields(F.col("line"), SEP),
+        [
+            F.size("f").alias("n"),
+            field(F.col("f"), 1).alias("phone"),
+            field(F.col("f"), 2).alias("mac_network"),
+            int64(field_from_end(F.col("f"), 3)).alias("down"),
+            int64(field_from_end(F.col("f"), 2)).alias("up"),
+        ],
+    )
+    usable = parsed.filter(_usable(parsed))
+    network = F.coalesce(F.get(F.split(F.col("mac_network"), ":", 2), 1), F.lit(""))
+    return (
+        usable.withColumn("network", network)
+        .groupBy("network")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("phone").alias("phones"),
+            F.sum("up").alias("up"),
+            F.sum("down").alias("down"),
+            (F.sum("up") + F.sum("down")).alias("total"),
+        )
+    )
+
+
+def status_counts(lines: DataFrame) -> DataFrame:
+    """Usable lines and traffic per response status, the last field of the line."""
+    parsed = parsed_rows(
+        lines,
+        ["line"],
+        split_fields(F.col("line"), SEP),
+        [
+            F.size("f").alias("n"),
+            field_from_end(F.col("f"), 1).alias("status"),
+            int64(field_from_end(F.col("f"), 3)).alias("down"),
+            int64(field_from_end(F.col("f"), 2)).alias("up"),
+        ],
+    )
+    return (
+        parsed.filter(_usable(parsed))
+        .groupBy("status")
+        .agg(F.count(F.lit(1)).alias("lines"), (F.sum("up") + F.sum("down")).alias("total"))
+    )

@@ -179,6 +179,11 @@ def approx_repair_days_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return r.approx_days_quantiles(_intervals(spark, tables_dir))
 
 
+def repairs_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs per province with the mean days of the dated ones."""
+    return r.repairs_by_province(_lines(spark, tables_dir))
+
+
 # DuckDB SQL that states each job's result over the ``ticket_lines`` table.
 
 TICKET_REJECT_COUNTS_SQL = f"""WITH {TICKET_FIELDS},
@@ -282,3 +287,11 @@ TICKET_RECORDS_CLEAN_SQL = f"""WITH {TICKET_FIELDS}
 SELECT file_name, line_no, ticket_no, {calendar_sql('purchase_date')} AS purchase_date,
        {calendar_sql('appointment_date')} AS appointment_date, brand, reason, service_type
 FROM ticket_parsed WHERE line_no <> 0 AND n = 25"""
+
+REPAIRS_BY_PROVINCE_SQL = f"""WITH {TICKET_FIELDS},
+prov AS (
+  SELECT r.file_name, r.line_no, s.f[3] AS province FROM repairs r JOIN ticket_split s USING (file_name, line_no)
+)
+SELECT province, count(*) AS repairs, count(i.days) AS dated,
+       CASE WHEN count(i.days) > 0 THEN CAST(sum(i.days) // count(i.days) AS BIGINT) END AS mean_days
+FROM prov LEFT JOIN intervals i USING (file_name, line_no) GROUP BY province"""

@@ -124,6 +124,16 @@ def approx_phone_traffic_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return t.approx_traffic_quantiles(_records(spark, tables_dir))
 
 
+def traffic_by_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable lines, distinct phones and traffic per network type."""
+    return t.traffic_by_network(read_line_table(spark, tables_dir, "flow_lines"))
+
+
+def flow_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable lines and traffic per response status."""
+    return t.status_counts(read_line_table(spark, tables_dir, "flow_lines"))
+
+
 # DuckDB SQL that states each job's result over the ``flow_lines`` table.
 
 TRAFFIC_PER_PHONE_SQL = f"""WITH {FLOW_FIELDS}
@@ -196,3 +206,19 @@ FROM flow_parsed WHERE n >= 2"""
 ROUTE_LINES_CONTAINING_133_SQL = """SELECT CASE WHEN contains(line, '133') THEN 'match' ELSE 'other' END AS route, line,
        row_number() OVER (PARTITION BY contains(line, '133') ORDER BY line) AS position
 FROM flow_lines"""
+
+TRAFFIC_BY_NETWORK_SQL = f"""WITH {FLOW_FIELDS},
+nets AS (
+  SELECT s.f[3] AS mac_network, p.phone, p.up, p.down
+  FROM flow_parsed p JOIN flow_split s USING (file_name, line_no)
+  WHERE p.n >= 5 AND p.down IS NOT NULL AND p.up IS NOT NULL
+)
+SELECT CASE WHEN strpos(mac_network, ':') > 0 THEN substr(mac_network, strpos(mac_network, ':') + 1) ELSE '' END AS network,
+       count(*) AS lines, count(DISTINCT phone) AS phones, CAST(sum(up) AS BIGINT) AS up,
+       CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
+FROM nets GROUP BY 1"""
+
+FLOW_STATUS_COUNTS_SQL = f"""WITH {FLOW_FIELDS}
+SELECT s.f[len(s.f)] AS status, count(*) AS lines, CAST(sum(p.up) + sum(p.down) AS BIGINT) AS total
+FROM flow_parsed p JOIN flow_split s USING (file_name, line_no)
+WHERE p.n >= 5 AND p.down IS NOT NULL AND p.up IS NOT NULL GROUP BY 1"""

@@ -61,6 +61,9 @@ CASES = {
     "secondary_sort_pairs_int": (pairs.secondary_sort_pairs_int, pairs.SECONDARY_SORT_PAIRS_INT_SQL),
     "pair_top_per_word": (pairs.pair_top_per_word, pairs.PAIR_TOP_PER_WORD_SQL),
     "record_counts": (inputs.record_counts, inputs.RECORD_COUNTS_SQL),
+    "traffic_by_network": (traffic.traffic_by_network, traffic.TRAFFIC_BY_NETWORK_SQL),
+    "flow_status_counts": (traffic.flow_status_counts, traffic.FLOW_STATUS_COUNTS_SQL),
+    "repairs_by_province": (repairs.repairs_by_province, repairs.REPAIRS_BY_PROVINCE_SQL),
 }
 
 
