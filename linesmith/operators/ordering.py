@@ -35,30 +35,9 @@ def with_position(
     """``df`` plus ``name``, the 1-based rank of each row in ``order``.
 
     Rows equal in ``order`` take consecutive positions; ``tiebreak`` columns
-    only spread such runs over partitions.  The sorted rows are checkpointed
-    once, so partition sizes and row indexes come from the same data.
+    only spread such runs over partitions.
     """
-    keys = _cols(order) + [F.col(c).asc() for c in tiebreak]
-    ranked = (
-        df.orderBy(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
-    ranked = checkpoint(ranked)
-    sizes = ranked.groupBy(_PID).agg(F.count(F.lit(1)).alias("_ls_size"))
-    offsets = sizes.select(
-        _PID,
-        F.coalesce(
-            F.sum("_ls_size").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
-    index = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return (
-        ranked.join(F.broadcast(offsets), _PID)
-        .withColumn(name, F.col(_OFFSET) + index + 1)
-        .drop(_PID, _MID, _OFFSET)
-    )
+    return with_group_position(df, [], order, tiebreak, name)
 
 
 def with_group_position(
@@ -68,17 +47,35 @@ def with_group_position(
     tiebreak: Sequence[str] = (),
     name: str = "position",
 ) -> DataFrame:
-    """1-based rank inside each group of ``group`` columns, without a per-group window.
-
-    The rows get a global position over ``group`` then ``order``; each group's
-    first position (one row per group) is subtracted.
+    """1-based rank inside each group of ``group`` columns (the whole frame when empty).
+
+    The rows are range-partitioned and sorted on (group, order, tiebreak) and
+    checkpointed once, so partition sizes and row indexes come from the same
+    data.  One aggregate over the stored rows gives, per (partition, group),
+    the row count and the first row id; a running sum of counts over the
+    earlier partitions of the same group is the group's offset there.  That
+    table has a row per partition and group, so with no group columns it is
+    bounded by the partition count and broadcast.
     """
-    ranked = with_position(df, _cols(group) + _cols(order), tiebreak, name="_ls_global")
-    starts = ranked.groupBy(*group).agg(F.min("_ls_global").alias("_ls_start"))
-    return (
-        ranked.join(starts, list(group), "left")
-        .withColumn(name, F.col("_ls_global") - F.col("_ls_start") + 1)
-        .drop("_ls_global", "_ls_start")
+    keys = _cols(group) + _cols(order) + [F.col(c).asc() for c in tiebreak]
+    ranked = checkpoint(
+        df.orderBy(*keys).withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()),
+        "sorted",
+    )
+    stats = ranked.groupBy(_PID, *group).agg(
+        F.count(F.lit(1)).alias("_ls_size"), F.min(_MID).alias("_ls_first")
+    )
+    earlier = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        _PID, *[F.col(g).alias(f"_ls_g_{g}") for g in group], "_ls_first",
+        F.coalesce(F.sum("_ls_size").over(earlier), F.lit(0)).alias(_OFFSET),
+    )
+    if not group:
+        offsets = F.broadcast(offsets)
+    on = [ranked[_PID] == offsets[_PID]] + [ranked[g].eqNullSafe(offsets[f"_ls_g_{g}"]) for g in group]
+    joined = ranked.join(offsets, on).drop(offsets[_PID])
+    return joined.withColumn(name, F.col(_OFFSET) + F.col(_MID) - F.col("_ls_first") + 1).drop(
+        _PID, _MID, _OFFSET, "_ls_first", *[f"_ls_g_{g}" for g in group]
     )
 
 

@@ -75,7 +75,7 @@ def frequent_words(
     """
     words = lines.select(F.explode(tokens(F.col("line"))).alias("word")).filter(F.col("word") != "")
     partial = misra_gries(words, "word", capacity)
-    merged = checkpoint(partial.groupBy("item").agg(F.sum("count").alias("n"), F.sum("seen").alias("seen")))
+    merged = checkpoint(partial.groupBy("item").agg(F.sum("count").alias("n"), F.sum("seen").alias("seen")), "summary")
     total = merged.filter(F.col("item").isNull()).select(F.sum("seen")).scalar()
     return (
         merged.filter(F.col("item").isNotNull() & (F.col("n") >= total * min_share))

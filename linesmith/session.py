@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint of ``df`` into the session's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the session's checkpoint folder and read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes ``df``
+    only once (an RDD checkpoint recomputes its input to write it), and a
+    lost executor re-reads the stored files instead of recomputing the plan.
+    Each call writes a new folder of its own.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), f"linesmith-{name}-{uuid.uuid4().hex}")
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)

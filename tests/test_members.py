@@ -10,7 +10,7 @@ import pytest
 import brute_members as b
 from linesmith.plans import members as plans
 
-DATASETS = ["sf0.001", "sf0.01"]
+DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=DATASETS)

@@ -8,7 +8,7 @@ import pytest
 
 from oracle_cases import CASES, compare
 
-DATASETS = ["sf0.001", "sf0.01"]
+DATASETS = ["sf0.001", "sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
