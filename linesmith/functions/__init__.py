@@ -5,6 +5,7 @@ from linesmith.functions.fields import (
     field_from_end,
     int32,
     int64,
+    keep_or_fail,
     only_digits,
     parsed_rows,
     split_fields,
@@ -22,6 +23,7 @@ __all__ = [
     "field_from_end",
     "int32",
     "int64",
+    "keep_or_fail",
     "only_digits",
     "parsed_rows",
     "split_fields",

@@ -72,3 +72,17 @@ def int32(text: Column | str) -> Column:
 def only_digits(text: Column | str) -> Column:
     """True when ``text`` is one or more ASCII digits and nothing else."""
     return _col(text).rlike(_DIGITS)
+
+
+def keep_or_fail(df: DataFrame, usable: Column, on_error: str, what: str) -> DataFrame:
+    """Rows where ``usable`` holds; with ``on_error="fail"`` the first other row stops the job.
+
+    ``"drop"`` (the default everywhere) skips unusable rows.  ``"fail"`` turns
+    one into a task error naming ``what``, checked in the same pass.
+    """
+    if on_error == "drop":
+        return df.filter(usable)
+    if on_error == "fail":
+        check = F.when(usable, F.lit(True)).otherwise(F.raise_error(F.lit(f"unusable {what} line")))
+        return df.filter(check)
+    raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesmith.functions import field, int32, parsed_rows, segment_bucket, split_fields
+from linesmith.functions import field, int32, keep_or_fail, parsed_rows, segment_bucket, split_fields
 from linesmith.functions.buckets import FEMALE, MALE
 from linesmith.operators.ordering import with_position
 from linesmith.sources.gbk import decoded_member_lines, has_undecodable_bytes
@@ -120,9 +120,12 @@ def trend_label(prev: Column, last: Column) -> Column:
     return F.when(last > prev, F.lit(GROWTH)).when(last < prev, F.lit(DECLINE)).when(last == prev, F.lit(FLAT))
 
 
-def member_trends(member_lines: DataFrame) -> DataFrame:
-    """Data lines with 50 fields or more and two 32-bit flight counts, labelled with their trend."""
-    members = member_fields(member_lines).filter(F.col("n") >= TREND_MIN_FIELDS)
+def member_trends(member_lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Data lines with 50 fields or more and two 32-bit flight counts, labelled with their trend.
+
+    ``on_error="fail"`` stops the job at the first data line without them.
+    """
+    members = member_fields(member_lines)
     typed = members.select(
         "file_name",
         "line_no",
@@ -131,8 +134,11 @@ def member_trends(member_lines: DataFrame) -> DataFrame:
         "tier",
         int32(F.col("prev_text")).alias("prev_flights"),
         int32(F.col("last_text")).alias("last_flights"),
-    ).filter(F.col("prev_flights").isNotNull() & F.col("last_flights").isNotNull())
-    return typed.withColumn("trend", trend_label(F.col("prev_flights"), F.col("last_flights")))
+        "n",
+    )
+    usable = (F.col("n") >= TREND_MIN_FIELDS) & F.col("prev_flights").isNotNull() & F.col("last_flights").isNotNull()
+    kept = keep_or_fail(typed, usable, on_error, "member").drop("n")
+    return kept.withColumn("trend", trend_label(F.col("prev_flights"), F.col("last_flights")))
 
 
 def trend_share(member_lines: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from linesmith.functions import (
     calendar_date,
     days_365_30,
     field,
+    keep_or_fail,
     minutes_month_as_minute,
     parsed_rows,
     split_fields,
@@ -79,15 +80,18 @@ def reject_counts(lines: DataFrame) -> DataFrame:
     return counts.unpivot([], list(OUTCOMES), "outcome", "n")
 
 
-def repair_intervals(lines: DataFrame) -> DataFrame:
-    """Calendar days from purchase to appointment of repairs with a brand and two real dates."""
-    rep = repairs(lines).filter(F.col("brand") != "")
+def repair_intervals(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Calendar days from purchase to appointment of repairs with a brand and two real dates.
+
+    ``on_error="fail"`` stops the job at the first repair with an empty brand or a bad date.
+    """
+    rep = repairs(lines)
     purchase = calendar_date(F.col("purchase_date"))
     appointment = calendar_date(F.col("appointment_date"))
-    return (
-        rep.select("file_name", "line_no", "brand", "reason", purchase.alias("p"), appointment.alias("a"))
-        .filter(F.col("p").isNotNull() & F.col("a").isNotNull())
-        .select("file_name", "line_no", "brand", "reason", F.datediff("a", "p").alias("days"))
+    dated = rep.select("file_name", "line_no", "brand", "reason", purchase.alias("p"), appointment.alias("a"))
+    usable = (F.col("brand") != "") & F.col("p").isNotNull() & F.col("a").isNotNull()
+    return keep_or_fail(dated, usable, on_error, "repair").select(
+        "file_name", "line_no", "brand", "reason", F.datediff("a", "p").alias("days")
     )
 
 

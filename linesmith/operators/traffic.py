@@ -16,7 +16,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.functions import field, field_from_end, int64, only_digits, parsed_rows, phone_bucket, split_fields
+from linesmith.functions import (
+    field,
+    field_from_end,
+    int64,
+    keep_or_fail,
+    only_digits,
+    parsed_rows,
+    phone_bucket,
+    split_fields,
+)
 from linesmith.operators.ordering import top_k, with_group_position, with_position
 
 SEP = "\t"
@@ -61,10 +70,13 @@ def outcome() -> Column:
     )
 
 
-def flow_records(lines: DataFrame) -> DataFrame:
-    """Typed records of the usable lines: phone, event_time, down, up and total."""
+def flow_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed records of the usable lines: phone, event_time, down, up and total.
+
+    ``on_error="fail"`` stops the job at the first unusable line instead of skipping it.
+    """
     parsed = flow_fields(lines)
-    return parsed.filter(_usable(parsed)).select(
+    return keep_or_fail(parsed, _usable(parsed), on_error, "traffic").select(
         "file_name",
         "line_no",
         "phone",

@@ -180,3 +180,16 @@ def test_secondary_sort(spark):
     assert got == [("a", 10), ("a", 10), ("a", 2), ("b", 1), ("b", -5), ("f", 7)]
     top = {row.word: (row.top_num, row.pairs) for row in p.top_per_word(lines).collect()}
     assert top == {"a": (10, 3), "b": (1, 2), "f": (7, 1)}
+
+
+def test_on_error_fail_stops_at_the_first_bad_line(spark):
+    import pytest
+
+    good = lines_df(spark, FLOW)
+    assert t.flow_records(good, on_error="fail").count() == len(FLOW)
+    with pytest.raises(Exception, match="unusable traffic line"):
+        t.flow_records(lines_df(spark, FLOW + ["short\tline"]), on_error="fail").collect()
+    with pytest.raises(Exception, match="unusable repair line"):
+        r.repair_intervals(lines_df(spark, TICKETS, "service/t.csv"), on_error="fail").collect()
+    with pytest.raises(ValueError):
+        t.flow_records(good, on_error="ignore")
