@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linesmith.functions import calendar_date, int32
 from linesmith.operators.members import member_fields
+from linesmith.session import checkpoint
 
 FEATURES = ("flights", "flight_change", "tier_level", "tenure_years")
 
@@ -42,9 +43,12 @@ def member_features(member_lines: DataFrame) -> DataFrame:
     return featured.dropna(subset=list(FEATURES))
 
 
-def value_clusters(member_lines: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def value_clusters(member_lines: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 20) -> DataFrame:
     """``(member_id, segment, flights, flight_change, tier, tenure_years)`` with segment 0..k-1 by activity."""
-    features = member_features(member_lines)
+    # Scaling, k-means initialisation and every iteration scan the features;
+    # staging them once keeps the GBK decoding and the latest-line aggregate
+    # out of those passes.
+    features = checkpoint(member_features(member_lines), "member-features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features").transform(features)
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)

@@ -84,3 +84,28 @@ def test_member_upsert_later_export_wins(spark):
     _write(src, "e2.csv", (header + member("1", "男", "4", "7", "x")).encode("gbk"), 1_700_000_002)
     got = {r.member_id: (r.tier, r.prev_flights, r.last_flights, r.file_name, r.line_no) for r in merge_member_exports(spark, src, ckpt, table, relative_to=src).collect()}
     assert got == {"1": ("4", 7, None, "e2.csv", 1), "2": ("5", 3, 3, "e1.csv", 2)}
+
+
+def test_hourly_stream_drops_late_lines_and_resumes(spark):
+    from linesmith.streaming import hourly_traffic_stream
+
+    hour = 3_600_000
+    base = 1_772_928_000_000  # 2026-03-08 00:00 UTC
+    src, ckpt, log = _scratch("src"), _scratch("ckpt"), _scratch("log")
+    _write(src, "a.log", _flow("133", 1, 1, str(base + 10 * hour)) + _flow("144", 1, 1, str(base + 5)), 1_700_000_001)
+    hourly_traffic_stream(spark, src, ckpt, log)
+    # Latest earlier time is base + 10h; the limit is 72h, so base + 10h - 72h - 1 ms is dropped.
+    late_ok = str(base + 10 * hour - 72 * hour)
+    too_late = str(base + 10 * hour - 72 * hour - 1)
+    _write(src, "b.log", _flow("133", 2, 2, late_ok) + _flow("133", 5, 5, too_late) + _flow("144", 3, 3, str(base + 7)), 1_700_000_002)
+    got = {(r.phone, r.hour.replace(tzinfo=None)): (r.lines, r.total) for r in hourly_traffic_stream(spark, src, ckpt, log).collect()}
+    import datetime
+
+    def at(ms):
+        return datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=ms - ms % hour)
+
+    assert got == {
+        ("133", at(base + 10 * hour)): (1, 2),
+        ("144", at(base)): (2, 8),
+        ("133", at(int(late_ok))): (1, 4),
+    }
