@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 
 
 def _root_marker(root: str) -> str:
-    """The part of ``root`` that appears in Spark's qualified file paths, with a trailing '/'."""
-    path = root.split("://", 1)[1] if "://" in root else root
+    """The path part of ``root`` as it appears in Spark's qualified file paths, ending in '/'.
+
+    ``hdfs://nn:8020/logs`` gives ``/logs/``, ``file:/tmp/x`` gives ``/tmp/x/``
+    and a relative local path is made absolute.
+    """
     if "://" in root:
-        path = path[path.index("/"):] if "/" in path else "/"
-    elif not path.startswith("file:"):
-        path = os.path.abspath(path)
+        rest = root.split("://", 1)[1]
+        path = rest[rest.index("/"):] if "/" in rest else "/"
+    elif root.startswith("file:"):
+        path = root[len("file:"):]
     else:
-        path = path[len("file:"):]
+        path = os.path.abspath(root)
     return path.rstrip("/") + "/"
 
 

@@ -9,7 +9,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_df
 from linesmith.plans import inputs
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed
 from linesmith.sources import file_inventory, file_names, read_binary_lines, read_text_lines

@@ -5,22 +5,15 @@ from __future__ import annotations
 import os
 from collections import Counter
 
-import pandas as pd
 import pytest
 
 from linesmith.operators.sketches import frequent_words
 from linesmith.plans import repairs, traffic, words
-from oracle_cases import duckdb_result
 from conftest import lines_df
 
 DATASETS = ["sf0.001", "sf0.01"]
 
 
-def _rank_ok(values, v, q, tol=0.01):
-    share = sum(1 for x in values if x <= v) / len(values)
-    return abs(share - q) <= tol or (sorted(values)[max(0, int(round(q * len(values))) - 1)] == v)
-
-
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_frequent_words_thresholds_and_error(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
