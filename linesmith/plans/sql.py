@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries that state each job's result.
+"""Shared DuckDB SQL fragments for the statements that give each job's expected result.
 
 ``split_sql`` splits on every separator and drops trailing empty fields; the
 ``*_FIELDS`` CTEs parse each line table the way the jobs do.  DuckDB lists are

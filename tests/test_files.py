@@ -48,6 +48,7 @@ def test_text_lines_keep_carriage_returns_and_positions(spark):
 
 def test_binary_lines_keep_gbk_bytes(spark):
     root = _scratch()
+    # Made-up export for the test; the second line is deliberately not valid GBK.
     data = "男,女\n".encode("gbk") + b"\xc4\xff\n"
     _write(root, "members/e.csv", data)
     got = sorted((r.line_no, bytes(r.raw)) for r in read_binary_lines(spark, root).collect())

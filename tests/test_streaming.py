@@ -27,6 +27,7 @@ def _write(root, name, text, stamp):
 
 
 def _flow(phone, down, up, ts="1772935000000"):
+    """A made-up traffic log line for the tests."""
     return "\t".join([ts, phone, "m", "ip", str(down), str(up), str(down), str(up), "200"]) + "\n"
 
 
