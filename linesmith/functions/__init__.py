@@ -1,6 +1,7 @@
 """Column expressions shared by all jobs: field splitting, number and date parsing, tokens, buckets."""
 
 from linesmith.functions.fields import (
+    computed_once,
     field,
     field_from_end,
     int32,
@@ -19,6 +20,7 @@ from linesmith.functions.tokens import tokens, PUNCTUATION
 from linesmith.functions.buckets import phone_bucket, segment_bucket
 
 __all__ = [
+    "computed_once",
     "field",
     "field_from_end",
     "int32",

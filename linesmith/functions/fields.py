@@ -42,8 +42,17 @@ def parsed_rows(df: DataFrame, keep: list[str], fields: Column, columns: list[Co
     generator; pushed below, it would copy the whole split into the filter
     condition once for every field it tests.
     """
-    split = df.select(*keep, fields.alias("f"))
-    return split.select(*keep, F.inline(F.array(F.struct(*columns))))
+    return computed_once(df.select(*keep, fields.alias("f")), keep, columns)
+
+
+def computed_once(df: DataFrame, keep: list[str], columns: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``columns``, evaluated once per row even under a later filter.
+
+    The columns come out of a one-row generator, which a filter on them
+    cannot be pushed below, so the optimizer never copies their expressions
+    into the filter condition.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def field(fields: Column | str, i: int) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linesmith.functions import (
     calendar_date,
+    computed_once,
     days_365_30,
     field,
     keep_or_fail,
@@ -88,7 +89,7 @@ def repair_intervals(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     rep = repairs(lines)
     purchase = calendar_date(F.col("purchase_date"))
     appointment = calendar_date(F.col("appointment_date"))
-    dated = rep.select("file_name", "line_no", "brand", "reason", purchase.alias("p"), appointment.alias("a"))
+    dated = computed_once(rep, ["file_name", "line_no", "brand", "reason"], [purchase.alias("p"), appointment.alias("a")])
     usable = (F.col("brand") != "") & F.col("p").isNotNull() & F.col("a").isNotNull()
     return keep_or_fail(dated, usable, on_error, "repair").select(
         "file_name", "line_no", "brand", "reason", F.datediff("a", "p").alias("days")

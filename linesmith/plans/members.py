@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import members as m
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
-from linesmith.sources import read_member_lines
+from linesmith.sources import read_binary_lines, read_member_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,11 +22,29 @@ def member_segment_share_report(spark: SparkSession, tables_dir: str) -> DataFra
 def run_member_segment_share_report(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Write ``<gender><tier> n total<TAB>share`` lines, each bucket in ``bucket=<b>/``."""
     result = member_segment_share_report(spark, tables_dir)
-    text = F.concat(
+    write_routed(result, "bucket", _share_line(), out)
+    return result
+
+
+def _share_line():
+    """``<gender><tier> n total<TAB>share`` with the share as a float."""
+    return F.concat(
         F.col("gender"), F.col("tier"), F.lit(" "), F.col("n").cast("string"), F.lit(" "),
         F.col("total").cast("string"), F.lit("\t"), F.col("share").cast("float").cast("string"),
     )
-    write_routed(result, "bucket", text, out)
+
+
+def run_member_segment_share_files(spark: SparkSession, input_path: str, out: str) -> DataFrame:
+    """Read GBK exports (line 0 of each a header) below ``input_path`` and write the bucketed share report."""
+    result = m.segment_share(read_binary_lines(spark, input_path))
+    write_routed(result, "bucket", _share_line(), out)
+    return result
+
+
+def run_member_file_transcode_files(spark: SparkSession, input_path: str, out: str) -> DataFrame:
+    """Read GBK exports as raw bytes and write them as sorted UTF-8 lines, headers included, replacing ``out``."""
+    result = m.transcoded_lines(read_binary_lines(spark, input_path))
+    write_ordered_lines(result, F.col("line"), ["position"], out, "overwrite")
     return result
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import repairs as r
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
-from linesmith.sources import read_line_table
+from linesmith.sources import read_line_table, read_text_lines
 from linesmith.plans.sql import TICKET_FIELDS, calendar_sql
 
 
@@ -31,6 +31,13 @@ def run_brand_repair_days_report(spark: SparkSession, tables_dir: str, out: str)
     return result
 
 
+def run_brand_repair_days_files(spark: SparkSession, input_path: str, out: str) -> DataFrame:
+    """Read ticket files (line 0 of each a header) below ``input_path`` and write ``brand<TAB>mean_days``."""
+    result = r.brand_mean_days(r.repair_intervals(read_text_lines(spark, input_path)))
+    write_lines(result, delimited("brand", "mean_days"), out, "overwrite")
+    return result
+
+
 def brand_repair_days_month_as_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean interval per brand with dates read as ``Y-01-D 00:M``."""
     return r.brand_mean_month_as_minute(_lines(spark, tables_dir))

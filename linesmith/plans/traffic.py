@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import traffic as t
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
-from linesmith.sources import read_line_table
+from linesmith.sources import read_line_table, read_text_lines
 from linesmith.plans.sql import FLOW_FIELDS
 
 
@@ -27,6 +27,13 @@ def run_traffic_per_phone_report(spark: SparkSession, tables_dir: str, out: str)
     return result
 
 
+def run_traffic_per_phone_files(spark: SparkSession, input_path: str, out: str) -> DataFrame:
+    """Read the log files below ``input_path`` as tab-separated lines and write the per-phone report."""
+    result = t.traffic_per_phone(t.flow_records(read_text_lines(spark, input_path)))
+    write_lines(result, F.concat(F.col("phone"), F.lit("\ttraffic="), F.col("total").cast("string")), out, "overwrite")
+    return result
+
+
 def traffic_total_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total traffic per phone with the phone's rank in byte order."""
     return t.traffic_total(_records(spark, tables_dir))

@@ -28,7 +28,7 @@ def _write(root, name, data: bytes):
 def _read_parts(folder):
     out = []
     for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
-        with open(part, encoding="utf-8") as handle:
+        with open(part, encoding="utf-8", newline="") as handle:
             out += handle.read().split("\n")[:-1]
     return out
 
@@ -150,8 +150,7 @@ def test_report_jobs_write_their_formats(spark, medium):
 
     distinct, read = words.run_distinct_lines_report(spark, medium, os.path.join(base, "distinct"))
     assert read == spark.read.parquet(os.path.join(medium, "text_lines.parquet")).count()
-    written = _read_parts(os.path.join(base, "distinct"))
-    assert len(written) >= distinct.count() - 1
+    assert _read_parts(os.path.join(base, "distinct")) == [r.line for r in distinct.orderBy("position").collect()]
 
 
 def test_clean_tables_split_every_data_line(spark, medium):
