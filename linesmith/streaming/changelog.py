@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 
 def write_batch(df: DataFrame, changelog: str, batch_id: int) -> None:
@@ -28,19 +29,18 @@ def latest_rows(spark: SparkSession, changelog: str, keys: list[str], version: s
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions ``version=<n>/`` of a snapshot table whose write job committed."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """Versions of a snapshot table whose write committed, from its ``_versions`` log."""
+    log = os.path.join(table, "_versions")
+    try:
+        rows = spark.read.parquet(log).select("version").distinct().collect()
+    except AnalysisException:
         return []
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    return sorted(row.version for row in rows)
+
+
+def commit_version(spark: SparkSession, table: str, version: int) -> None:
+    """Record ``version`` as committed; called only after its snapshot write succeeded."""
+    spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(os.path.join(table, "_versions"))
 
 
 def snapshot_path(table: str, version: int) -> str:

@@ -1,12 +1,15 @@
 """Incremental merges of newly arrived files into standing tables.
 
 The file source hands each micro-batch a set of files no earlier batch took.
-The batch is folded into the previous committed snapshot of the table and the
-result is written as snapshot ``version=<batch id>``; the files of the batch
-are recorded beside it under ``_merged_files/``.  A batch replayed after a
-failure starts again from the same earlier snapshot and overwrites its own
-version, so nothing is lost or counted twice, and readers only see versions
-whose write committed.
+The batch's own per-key rows are written as a delta ``_deltas/batch_id=<n>``,
+so a batch costs what its files hold, not what the table holds.  Every
+``compact_every`` batches the latest snapshot and the newer deltas are folded
+into a snapshot ``version=<n>``, which is then appended to the ``_versions``
+log.  The table is the latest logged snapshot combined with the deltas after
+it: sums for traffic totals, the greatest (file_name, line_no) for members,
+both of which give the same rows in any batch order.  A batch replayed after
+a failure overwrites its own delta and snapshot, so nothing is lost or
+counted twice.  The files of each batch are recorded under ``_merged_files/``.
 """
 
 from __future__ import annotations
@@ -14,12 +17,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from linesmith.operators import traffic as t
 from linesmith.operators.members import MEMBER_TABLE_COLUMNS, latest_members, member_candidates
 from linesmith.sources.files import relative_path
-from linesmith.streaming.changelog import committed_versions, snapshot_path
+from linesmith.streaming.changelog import commit_version, committed_versions, snapshot_path
 
 _TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint, files bigint"
 _MEMBER_SCHEMA = (
@@ -28,16 +32,47 @@ _MEMBER_SCHEMA = (
 )
 
 
-def _previous(spark: SparkSession, table: str, below: int, schema: str) -> DataFrame:
-    earlier = [v for v in committed_versions(spark, table) if v < below]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(table, earlier[-1]))
+def _deltas(spark: SparkSession, table: str, after: int, upto: int, schema: str) -> DataFrame:
+    """Batch deltas with ``after < batch_id <= upto`` (none when the range is empty)."""
+    log = os.path.join(table, "_deltas")
+    empty = spark.createDataFrame([], schema)
+    if upto <= after:
+        return empty
+    try:
+        deltas = spark.read.schema(f"{schema}, batch_id bigint").parquet(log)
+    except AnalysisException:
+        return empty
+    return deltas.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto)).drop("batch_id")
 
 
-def current_snapshot(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The latest committed version of a snapshot table (empty before the first merge)."""
-    return _previous(spark, table, 1 << 62, schema)
+def _table_as_of(spark: SparkSession, table: str, upto: int, schema: str, combine) -> DataFrame:
+    """The table after batch ``upto``: the latest snapshot at or before it combined with the later deltas."""
+    versions = [v for v in committed_versions(spark, table) if v <= upto]
+    if versions:
+        base = spark.read.schema(schema).parquet(snapshot_path(table, versions[-1]))
+        after = versions[-1]
+    else:
+        base, after = spark.createDataFrame([], schema), -1
+    deltas = _deltas(spark, table, after, upto, schema)
+    return combine(base.unionByName(deltas))
+
+
+def current_table(spark: SparkSession, table: str, schema: str, combine) -> DataFrame:
+    """The table after every merged batch."""
+    return _table_as_of(spark, table, 1 << 62, schema, combine)
+
+
+def _merge_batch(spark, table, batch_id, delta: DataFrame, schema: str, combine, compact_every: int) -> None:
+    """Write the batch's delta; every ``compact_every`` batches also write and log a compacted snapshot."""
+    delta.write.mode("overwrite").parquet(os.path.join(table, "_deltas", f"batch_id={batch_id}"))
+    if batch_id % compact_every == 0:
+        snapshot = _table_as_of(spark, table, batch_id, schema, combine)
+        snapshot.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        commit_version(spark, table, batch_id)
+
+
+def _sum_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("phone").agg(*[F.sum(c).alias(c) for c in ("up", "down", "total", "files")])
 
 
 def _record_files(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -65,6 +100,7 @@ def merge_traffic_files(
     table: str,
     files_per_batch: int = 1,
     relative_to: str | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Fold per-phone sums of new log files into the totals table; return the current totals.
 
@@ -89,15 +125,11 @@ def merge_traffic_files(
             F.sum("total").alias("total"),
             F.countDistinct("file_name").alias("files"),
         )
-        previous = _previous(spark, table, batch_id, _TOTALS_SCHEMA)
-        merged = previous.unionByName(sums).groupBy("phone").agg(
-            *[F.sum(c).alias(c) for c in ("up", "down", "total", "files")]
-        )
-        merged.write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        _merge_batch(spark, table, batch_id, sums, _TOTALS_SCHEMA, _sum_totals, compact_every)
         _record_files(batch, table, batch_id)
 
     _merge_stream(lines, checkpoint, merge)
-    return current_snapshot(spark, table, _TOTALS_SCHEMA)
+    return current_table(spark, table, _TOTALS_SCHEMA, _sum_totals)
 
 
 def _binary_lines(files: DataFrame, root: str) -> DataFrame:
@@ -119,6 +151,7 @@ def merge_member_exports(
     table: str,
     files_per_batch: int = 1,
     relative_to: str | None = None,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Upsert member exports into a table with one current row per member; return the table.
 
@@ -135,10 +168,13 @@ def merge_member_exports(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = _binary_lines(batch, root)
-        previous = _previous(spark, table, batch_id, _MEMBER_SCHEMA)
-        merged = latest_members(previous.unionByName(member_candidates(lines)))
-        merged.select(*MEMBER_TABLE_COLUMNS).write.mode("overwrite").parquet(snapshot_path(table, batch_id))
+        delta = latest_members(member_candidates(lines)).select(*MEMBER_TABLE_COLUMNS)
+        _merge_batch(spark, table, batch_id, delta, _MEMBER_SCHEMA, _latest, compact_every)
         _record_files(lines, table, batch_id)
 
     _merge_stream(files, checkpoint, merge)
-    return current_snapshot(spark, table, _MEMBER_SCHEMA)
+    return current_table(spark, table, _MEMBER_SCHEMA, _latest)
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_members(rows).select(*MEMBER_TABLE_COLUMNS)

@@ -110,3 +110,20 @@ def test_hourly_stream_drops_late_lines_and_resumes(spark):
         ("144", at(base)): (2, 8),
         ("133", at(int(late_ok))): (1, 4),
     }
+
+
+def test_merges_fold_deltas_into_periodic_snapshots(spark):
+    src, ckpt, table = _scratch("src"), _scratch("ckpt"), _scratch("table")
+    expected = {}
+    for i in range(5):
+        phone = "133" if i % 2 else "188"
+        _write(src, f"f{i}.log", _flow(phone, i, 10 * i) + _flow("144", 1, 1), 1_700_000_000 + i)
+        expected[phone] = expected.get(phone, 0) + 11 * i
+    expected["144"] = 10
+    got = {r.phone: (r.total, r.files) for r in merge_traffic_files(spark, src, ckpt, table, compact_every=2).collect()}
+    assert got == {p: (t, 5 if p == "144" else (2 if p == "133" else 3)) for p, t in expected.items()}
+    versions = sorted(int(d.split("=")[1]) for d in os.listdir(table) if d.startswith("version="))
+    assert versions == [0, 2, 4]
+    _write(src, "f5.log", _flow("144", 0, 0), 1_700_000_010)
+    again = {r.phone: (r.total, r.files) for r in merge_traffic_files(spark, src, ckpt, table, compact_every=2).collect()}
+    assert again["144"] == (10, 6) and again["133"] == got["133"]
