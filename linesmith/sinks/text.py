@@ -33,18 +33,20 @@ def write_routed(
     route: str,
     text: Column,
     path: str,
-    order: list[Column | str] | None = None,
+    order: list[str] | None = None,
     mode: str = "overwrite",
 ) -> None:
     """Each value of ``route`` to its own folder of text lines, optionally ordered inside the route.
 
-    With ``order``, rows are range-partitioned on (route, order...) and sorted
-    in each task, so a large route is written by many tasks, each file holding
-    a contiguous, sorted stretch of it.
+    With ``order`` (column names), rows are range-partitioned on (route,
+    order...) and sorted in each task, so a large route is written by many
+    tasks, each file holding a contiguous, sorted stretch of it.  The sort
+    already satisfies the writer's grouping by route, so it is kept.
     """
-    out = df.select(F.col(route), text.alias("value"), *([] if not order else [F.col(c) if isinstance(c, str) else c for c in order]))
+    order = list(order or [])
+    out = df.select(route, text.alias("value"), *order)
     if order:
-        keys = [F.col(route)] + [F.col(c) if isinstance(c, str) else c for c in order]
+        keys = [route, *order]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.select(route, "value").write.mode(mode).partitionBy(route).text(path)
 
