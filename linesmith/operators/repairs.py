@@ -297,3 +297,27 @@ def repairs_by_province(lines: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("repairs"), F.count("days").alias("dated"), F.sum("days").alias("_sum"))
         .select("province", "repairs", "dated", F.when(F.col("dated") > 0, _div(F.col("_sum"), F.col("dated"))).alias("mean_days"))
     )
+
+
+def engineer_workload(lines: DataFrame) -> DataFrame:
+    """Repairs per engineer (field 8, as written) and appointment month, with the dated ones' mean days.
+
+    Repairs need a real appointment date; ``mean_days`` is the truncated mean
+    over those that also have a brand and a real purchase date, NULL if none.
+    """
+    rep = repairs(lines).withColumn("engineer", field(split_fields(F.col("line"), SEP), 8))
+    dates = computed_once(
+        rep,
+        ["engineer", "brand"],
+        [calendar_date(F.col("purchase_date")).alias("p"), calendar_date(F.col("appointment_date")).alias("a")],
+    ).filter(F.col("a").isNotNull())
+    days = F.when((F.col("brand") != "") & F.col("p").isNotNull(), F.datediff("a", "p"))
+    return (
+        dates.select("engineer", F.trunc("a", "month").alias("month"), days.alias("days"))
+        .groupBy("engineer", "month")
+        .agg(F.count(F.lit(1)).alias("repairs"), F.count("days").alias("dated"), F.sum("days").alias("_sum"))
+        .select(
+            "engineer", "month", "repairs",
+            F.when(F.col("dated") > 0, _div(F.col("_sum"), F.col("dated"))).alias("mean_days"),
+        )
+    )

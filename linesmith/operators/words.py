@@ -122,3 +122,19 @@ def top_words_per_file(lines: DataFrame, k: int = 5) -> DataFrame:
     counts = words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k_per_group(counts, ["file_name"], [F.col("n").desc(), F.col("word").asc()], k)
     return ranked.select("file_name", "rank", "word", "n")
+
+
+def line_length_histogram(lines: DataFrame) -> DataFrame:
+    """Lines per text folder (``text/<kind>/...``) and UTF-8 byte-length band.
+
+    ``band`` is 0 for the empty line and otherwise the bit length of the byte
+    count, so band ``b`` holds lengths from 2^(b-1) to 2^b - 1.
+    """
+    size = F.octet_length("line")
+    band = F.when(size == 0, F.lit(0)).otherwise(F.floor(F.log2(size)).cast("int") + 1)
+    kind = F.coalesce(F.get(F.split(F.col("file_name"), "/"), 1), F.lit(""))
+    return (
+        lines.select(kind.alias("kind"), band.alias("band"), size.alias("bytes"))
+        .groupBy("kind", "band")
+        .agg(F.count(F.lit(1)).alias("lines"), F.max("bytes").alias("max_bytes"))
+    )

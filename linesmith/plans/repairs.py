@@ -191,6 +191,11 @@ def repairs_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.repairs_by_province(_lines(spark, tables_dir))
 
 
+def ticket_engineer_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repairs per engineer and appointment month with the mean days of the dated ones."""
+    return r.engineer_workload(_lines(spark, tables_dir))
+
+
 # DuckDB SQL that states each job's result over the ``ticket_lines`` table.
 
 TICKET_REJECT_COUNTS_SQL = f"""WITH {TICKET_FIELDS},
@@ -302,3 +307,14 @@ prov AS (
 SELECT province, count(*) AS repairs, count(i.days) AS dated,
        CASE WHEN count(i.days) > 0 THEN CAST(sum(i.days) // count(i.days) AS BIGINT) END AS mean_days
 FROM prov LEFT JOIN intervals i USING (file_name, line_no) GROUP BY province"""
+
+TICKET_ENGINEER_WORKLOAD_SQL = f"""WITH {TICKET_FIELDS},
+work AS (
+  SELECT s.f[9] AS engineer, r.brand, {calendar_sql('r.purchase_date')} AS p, {calendar_sql('r.appointment_date')} AS a
+  FROM repairs r JOIN ticket_split s USING (file_name, line_no)
+)
+SELECT engineer, CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS repairs,
+       CASE WHEN count(CASE WHEN brand <> '' AND p IS NOT NULL THEN 1 END) > 0 THEN
+         CAST(sum(CASE WHEN brand <> '' AND p IS NOT NULL THEN date_diff('day', p, a) END)
+              // count(CASE WHEN brand <> '' AND p IS NOT NULL THEN 1 END) AS BIGINT) END AS mean_days
+FROM work WHERE a IS NOT NULL GROUP BY 1, 2"""

@@ -125,6 +125,11 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.frequent_words(_lines(spark, tables_dir))
 
 
+def text_line_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per text folder and byte-length band."""
+    return w.line_length_histogram(_lines(spark, tables_dir))
+
+
 # DuckDB SQL that states each job's result over the ``text_lines`` table.
 
 WORD_COUNT_SQL = f"""WITH {TEXT_TOKENS}
@@ -167,3 +172,8 @@ TOP_WORDS_PER_FILE_SQL = f"""WITH {TEXT_TOKENS},
 counts AS (SELECT file_name, token AS word, count(*) AS n FROM text_tokens WHERE token <> '' GROUP BY 1, 2),
 ranked AS (SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM counts)
 SELECT * FROM ranked WHERE rank <= 5"""
+
+TEXT_LINE_LENGTH_HISTOGRAM_SQL = """SELECT coalesce(string_split(file_name, '/')[2], '') AS kind,
+       CAST(CASE WHEN octet_length(encode(line)) = 0 THEN 0 ELSE floor(log2(octet_length(encode(line)))) + 1 END AS INTEGER) AS band,
+       count(*) AS lines, max(octet_length(encode(line))) AS max_bytes
+FROM text_lines GROUP BY 1, 2"""

@@ -64,6 +64,8 @@ CASES = {
     "traffic_by_network": (traffic.traffic_by_network, traffic.TRAFFIC_BY_NETWORK_SQL),
     "flow_status_counts": (traffic.flow_status_counts, traffic.FLOW_STATUS_COUNTS_SQL),
     "repairs_by_province": (repairs.repairs_by_province, repairs.REPAIRS_BY_PROVINCE_SQL),
+    "ticket_engineer_workload": (repairs.ticket_engineer_workload, repairs.TICKET_ENGINEER_WORKLOAD_SQL),
+    "text_line_length_histogram": (words.text_line_length_histogram, words.TEXT_LINE_LENGTH_HISTOGRAM_SQL),
 }
 
 
