@@ -1,17 +1,17 @@
 """Input files on any Hadoop-compatible file system, read as line tables or listed as file tables.
 
 Lines end in a single ``\\n``; a ``\\r`` before it stays part of the line.
-Whole files are read at once so every line keeps its exact 0-based position in
-its file, which the header rule and byte offsets need; a file is one task, so
-this reader is meant for log and export files, not for multi-gigabyte single
-files.  ``file_name`` is the path below the folder that was read.
+Every line keeps its exact 0-based position in its file, which the header
+rule and byte offsets need.  Text files are read split by split; binary
+(GBK) files are read whole, one file per row.  ``file_name`` is the path
+below the folder that was read.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -49,14 +49,31 @@ def _explode_lines(df: DataFrame, text: Column) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` of UTF-8 text files under ``root`` (recursively)."""
+    """``(file_name, line_no, line)`` of UTF-8 text files under ``root`` (recursively).
+
+    Large files are split as usual; a line belongs to the split it starts in.
+    A row's position in its file is its index inside its split plus the lines
+    of the file's earlier splits, counted in a table of one row per split.
+    """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root, wholetext=True).select(
-        relative_path(F.col("_metadata.file_path"), root).alias("file_name"), F.col("value")
+    raw = reader.text(root, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
+    )
+    return raw.join(starts, ["_path", "_block"]).select(
+        relative_path(F.col("_path"), root).alias("file_name"),
+        (F.col("_before") + F.col("_row") - F.col("_first")).alias("line_no"),
+        "line",
     )
-    return _explode_lines(files, F.col("value"))
 
 
 def read_binary_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

@@ -167,3 +167,19 @@ def test_clean_tables_split_every_data_line(spark, medium):
     mem = members.run_member_records_clean(spark, medium, os.path.join(base, "mr"), os.path.join(base, "mq"))
     data = spark.read.parquet(os.path.join(medium, "member_lines.parquet")).filter("line_no <> 0").count()
     assert mem.count() + spark.read.parquet(os.path.join(base, "mq")).count() == data
+
+
+def test_text_lines_keep_positions_across_splits(spark):
+    root = _scratch()
+    lines = [f"line {i} " + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    _write(root, "big/a.txt", ("\n".join(lines) + "\n").encode("utf-8"))
+    _write(root, "big/b.txt", "short\nfile".encode("utf-8"))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, root)
+        got = sorted((r.file_name, r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = sorted([("big/a.txt", i, line) for i, line in enumerate(lines)] + [("big/b.txt", 0, "short"), ("big/b.txt", 1, "file")])
+    assert got == expected
