@@ -48,34 +48,44 @@ def _explode_lines(df: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """``(file_name, line_no, line)`` of UTF-8 text files under ``root`` (recursively).
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """``(file_name, line_no, line)`` from text-source rows with ``_path``, ``_block`` and ``line``.
 
-    Large files are split as usual; a line belongs to the split it starts in.
-    A row's position in its file is its index inside its split plus the lines
-    of the file's earlier splits, counted in a table of one row per split.
+    ``_path`` and ``_block`` are the row's ``_metadata.file_path`` and
+    ``file_block_start``.  A line belongs to the split it starts in; its
+    position in its file is its index inside its split plus the lines of the
+    file's earlier splits, counted in a table of one row per split.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    rows = raw.withColumn("_row", F.monotonically_increasing_id())
+    splits = rows.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")
     )
-    return raw.join(starts, ["_path", "_block"]).select(
+    return rows.join(starts, ["_path", "_block"]).select(
         relative_path(F.col("_path"), root).alias("file_name"),
         (F.col("_before") + F.col("_row") - F.col("_first")).alias("line_no"),
         "line",
     )
 
 
+def text_source_columns(text: DataFrame) -> DataFrame:
+    """The columns ``number_lines`` needs, from a text source (batch or stream)."""
+    return text.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """``(file_name, line_no, line)`` of UTF-8 text files under ``root`` (recursively), split as usual."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return number_lines(text_source_columns(reader.text(root, lineSep="\n")), root)
+
+
 def read_binary_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """``(file_name, line_no, raw)`` of files under ``root``, lines kept as raw bytes.
 

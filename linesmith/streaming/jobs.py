@@ -1,8 +1,9 @@
 """Streaming aggregations over arriving files.
 
-``traffic_totals_stream``, ``word_count_stream`` and ``ticket_reject_stream``
-keep running counts in Spark's state store (update mode) and publish the rows
-each batch changed.  ``hourly_traffic_stream`` keeps one state per (phone,
+``traffic_totals_stream`` and ``word_count_stream`` keep running counts in
+Spark's state store (update mode) and publish the rows each batch changed.
+``ticket_reject_stream`` writes each batch's outcome counts, which add up to
+the running counts.  ``hourly_traffic_stream`` keeps one state per (phone,
 hour) behind an event-time watermark: a line more than the lateness limit
 older than the latest time of earlier batches is dropped, and an hour whose
 last possible line is behind the watermark is emitted as final and its state
@@ -27,6 +28,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linesmith.functions import tokens
 from linesmith.operators import repairs as r
 from linesmith.operators import traffic as t
+from linesmith.sources.files import number_lines, text_source_columns
 from linesmith.streaming.changelog import latest_rows, write_batch
 
 # Functions of this module run inside Python workers; shipping them by value
@@ -36,12 +38,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _HOUR_MS = 3_600_000
 
 
-def _text_stream(spark: SparkSession, path: str, max_files: int | None, whole: bool = False) -> DataFrame:
-    """Lines (or whole files) of newly arrived files; ``max_files`` caps the files per micro-batch."""
+def _text_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
+    """Lines of newly arrived files; ``max_files`` caps the files per micro-batch."""
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    text = reader.text(path, wholetext=True) if whole else reader.text(path, lineSep="\n")
+    text = reader.text(path, lineSep="\n")
     return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
 
 
@@ -86,21 +88,40 @@ def word_count_stream(
     return latest_rows(spark, changelog, ["word"]).select("word", "n")
 
 
-def _whole_file_lines(files: DataFrame) -> DataFrame:
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return files.select("file_name", F.posexplode(lines).alias("line_no", "line"))
-
-
 def ticket_reject_stream(
-    spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    checkpoint: str,
+    changelog: str,
+    max_files: int | None = None,
+    relative_to: str | None = None,
 ) -> DataFrame:
-    """Running lines per validation outcome over whole ticket files; all four outcomes in the result."""
-    lines = _whole_file_lines(_text_stream(spark, path, max_files, whole=True))
-    counts = r.ticket_fields(lines).groupBy(r.outcome().alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, checkpoint, changelog)
-    latest = latest_rows(spark, changelog, ["outcome"])
-    wide = latest.groupBy().pivot("outcome", list(r.OUTCOMES)).agg(F.first("n"))
+    """Running lines per validation outcome over arriving ticket files; all four outcomes in the result.
+
+    Each micro-batch numbers its lines split by split (the header rule needs
+    line 0 of every file), counts the outcomes and writes them under its
+    batch id; the running counts are the sums over the batches.
+    """
+    reader = spark.readStream
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    rows = text_source_columns(reader.text(path, lineSep="\n"))
+    root = relative_to or path.split("*", 1)[0]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        write_batch(r.reject_counts(number_lines(batch, root)), changelog, batch_id)
+
+    query = (
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(count)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    totals = spark.read.parquet(changelog).groupBy("outcome").agg(F.sum("n").alias("n"))
+    wide = totals.groupBy().pivot("outcome", list(r.OUTCOMES)).agg(F.first("n"))
     filled = wide.select(*[F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias(o) for o in r.OUTCOMES])
     return filled.unpivot([], list(r.OUTCOMES), "outcome", "n")
 

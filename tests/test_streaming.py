@@ -127,3 +127,18 @@ def test_merges_fold_deltas_into_periodic_snapshots(spark):
     _write(src, "f5.log", _flow("144", 0, 0), 1_700_000_010)
     again = {r.phone: (r.total, r.files) for r in merge_traffic_files(spark, src, ckpt, table, compact_every=2).collect()}
     assert again["144"] == (10, 6) and again["133"] == got["133"]
+
+
+def test_ticket_stream_counts_one_header_per_file_across_splits(spark):
+    header = ",".join(f"h{i}" for i in range(25)) + "\n"
+    repair = ",".join(["2016/1/1"] + ["x" * 20] * 23 + ["维修"]) + "\n"
+    src, ckpt, log = _scratch("src"), _scratch("ckpt"), _scratch("log")
+    _write(src, "big.csv", header + repair * 400, 1_700_000_001)
+    _write(src, "small.csv", header + "a,b\n", 1_700_000_002)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        got = {r.outcome: r.n for r in ticket_reject_stream(spark, src, ckpt, log).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {"header": 2, "short": 1, "not_repair": 0, "accepted": 400}
