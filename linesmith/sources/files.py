@@ -2,9 +2,8 @@
 
 Lines end in a single ``\\n``; a ``\\r`` before it stays part of the line.
 Every line keeps its exact 0-based position in its file, which the header
-rule and byte offsets need.  Text files are read split by split; binary
-(GBK) files are read whole, one file per row.  ``file_name`` is the path
-below the folder that was read.
+rule and byte offsets need, and files are read split by split however large
+they are.  ``file_name`` is the path below the folder that was read.
 """
 
 from __future__ import annotations
@@ -38,16 +37,6 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.when(start > 0, file_path.substr(start + len(marker), F.lit(1 << 30))).otherwise(file_path)
 
 
-def _explode_lines(df: DataFrame, text: Column) -> DataFrame:
-    """One row per '\\n'-terminated line of ``text``; the empty piece after the last '\\n' is not a line."""
-    pieces = F.split(text, "\n", -1)
-    ended = text.endswith("\n")
-    lines = F.when(ended, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return df.select("file_name", F.posexplode(lines).alias("line_no", "line")).withColumn(
-        "line_no", F.col("line_no").cast("bigint")
-    )
-
-
 def number_lines(raw: DataFrame, root: str) -> DataFrame:
     """``(file_name, line_no, line)`` from text-source rows with ``_path``, ``_block`` and ``line``.
 
@@ -86,22 +75,22 @@ def read_text_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     return number_lines(text_source_columns(reader.text(root, lineSep="\n")), root)
 
 
-def read_binary_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """``(file_name, line_no, raw)`` of files under ``root``, lines kept as raw bytes.
+def binary_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, raw)`` from numbered text-source lines, each line's bytes as stored.
 
-    Bytes pass through ISO-8859-1, which maps each byte to one character and
-    back, so splitting on '\\n' never looks inside a multi-byte character of
-    another encoding (no GBK byte is 0x0A).
+    The text source does not decode lines: each row holds the line's bytes
+    as read, so casting back to binary gives them exactly, valid UTF-8 or
+    not.  No GBK byte is 0x0A, so splitting GBK files on '\\n' is safe.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    return lines.select("file_name", "line_no", F.col("line").cast("binary").alias("raw"))
+
+
+def read_binary_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """``(file_name, line_no, raw)`` of files under ``root``, lines kept as raw bytes, split as usual."""
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(root).select(
-        relative_path(F.col("path"), root).alias("file_name"),
-        F.decode(F.col("content"), "ISO-8859-1").alias("value"),
-    )
-    lines = _explode_lines(files, F.col("value"))
-    return lines.select("file_name", "line_no", F.encode(F.col("line"), "ISO-8859-1").alias("raw"))
+    return binary_lines(number_lines(text_source_columns(reader.text(root, lineSep="\n")), root))
 
 
 def file_inventory(spark: SparkSession, root: str, relative_to: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import traffic as t
 from linesmith.operators.members import MEMBER_TABLE_COLUMNS, latest_members, member_candidates
-from linesmith.sources.files import relative_path
+from linesmith.sources.files import binary_lines, number_lines, relative_path, text_source_columns
 from linesmith.streaming.changelog import commit_version, committed_versions, snapshot_path
 
 _TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint, files bigint"
@@ -132,18 +132,6 @@ def merge_traffic_files(
     return current_table(spark, table, _TOTALS_SCHEMA, _sum_totals)
 
 
-def _binary_lines(files: DataFrame, root: str) -> DataFrame:
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    pieces = F.split(text, "\n", -1)
-    lines = F.when(text.endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    exploded = files.select(
-        relative_path(F.col("path"), root).alias("file_name"), F.posexplode(lines).alias("line_no", "line")
-    )
-    return exploded.select(
-        "file_name", F.col("line_no").cast("bigint"), F.encode(F.col("line"), "ISO-8859-1").alias("raw")
-    )
-
-
 def merge_member_exports(
     spark: SparkSession,
     path: str,
@@ -158,21 +146,18 @@ def merge_member_exports(
     A member's row comes from its line with the greatest (file_name, line_no),
     so re-merging a file changes nothing and the merge order does not matter.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(path)
+    rows = text_source_columns(
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
     )
     root = relative_to or path.split("*", 1)[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = _binary_lines(batch, root)
+        lines = binary_lines(number_lines(batch, root))
         delta = latest_members(member_candidates(lines)).select(*MEMBER_TABLE_COLUMNS)
         _merge_batch(spark, table, batch_id, delta, _MEMBER_SCHEMA, _latest, compact_every)
         _record_files(lines, table, batch_id)
 
-    _merge_stream(files, checkpoint, merge)
+    _merge_stream(rows, checkpoint, merge)
     return current_table(spark, table, _MEMBER_SCHEMA, _latest)
 
 

@@ -183,3 +183,17 @@ def test_text_lines_keep_positions_across_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     expected = sorted([("big/a.txt", i, line) for i, line in enumerate(lines)] + [("big/b.txt", 0, "short"), ("big/b.txt", 1, "file")])
     assert got == expected
+
+
+def test_binary_lines_across_splits(spark):
+    root = _scratch()
+    # Made-up GBK export for the test, with some lines deliberately holding invalid bytes.
+    lines = [f"{i},男,{i % 7}".encode("gbk") + (b"\xff\x80" if i % 11 == 0 else b"") for i in range(2000)]
+    _write(root, "members/e.csv", b"\n".join(lines) + b"\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = sorted((r.line_no, bytes(r.raw)) for r in read_binary_lines(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(lines))
