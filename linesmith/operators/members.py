@@ -241,3 +241,22 @@ def latest_members(candidates: DataFrame) -> DataFrame:
         .agg(F.max_by(row, version).alias("r"))
         .select("member_id", *[F.col(f"r.{c}").alias(c) for c in MEMBER_TABLE_COLUMNS if c != "member_id"])
     )
+
+
+def tier_flight_summary(member_lines: DataFrame) -> DataFrame:
+    """Per tier of the current member table: members, mean flights in each year and the growth share.
+
+    Each member counts once, from its latest line (see ``latest_members``).
+    Means skip missing counts; ``growth_share`` is the share of members with
+    both counts whose second-year flights are higher.
+    """
+    current = latest_members(member_candidates(member_lines))
+    both = F.col("prev_flights").isNotNull() & F.col("last_flights").isNotNull()
+    return current.groupBy("tier").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg("prev_flights").alias("mean_prev_flights"),
+        F.avg("last_flights").alias("mean_last_flights"),
+        F.try_divide(
+            F.count_if(both & (F.col("last_flights") > F.col("prev_flights"))).cast("double"), F.count_if(both)
+        ).alias("growth_share"),
+    )

@@ -135,3 +135,8 @@ def member_value_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from linesmith.operators.clusters import value_clusters
 
     return value_clusters(_lines(spark, tables_dir))
+
+
+def member_tier_flight_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tier: current members, mean flights in each year and the share whose flights grew."""
+    return m.tier_flight_summary(_lines(spark, tables_dir))

@@ -83,3 +83,15 @@ def transcoded(members):
     return sorted(
         (bytes(raw).decode("gbk", errors="replace") for raw in members["raw"]), key=lambda s: s.encode("utf-8")
     )
+
+
+def current_members(members):
+    """member_id -> (tier, prev, last) from its greatest (file_name, line_no) line with 50 fields."""
+    best = {}
+    for file_name, line_no, _, f in data_lines(members):
+        if len(f) != 50:
+            continue
+        version = (file_name.encode("utf-8"), line_no)
+        if f[0] not in best or version > best[f[0]][0]:
+            best[f[0]] = (version, (f[4], int32(f[48]), int32(f[49])))
+    return {k: v[1] for k, v in best.items()}

@@ -74,3 +74,28 @@ def test_records_duplicates_and_transcode(spark, case):
     assert dups == b.duplicates(members)
     lines = [r.line for r in plans.member_file_transcode(spark, tables).orderBy("position").collect()]
     assert lines == b.transcoded(members)
+
+
+def test_tier_flight_summary(spark, case):
+    tables, members = case
+    tiers = {}
+    for tier, prev, last in b.current_members(members).values():
+        tiers.setdefault(tier, []).append((prev, last))
+    expected = {}
+    for tier, rows in tiers.items():
+        prevs = [p for p, _ in rows if p is not None]
+        lasts = [q for _, q in rows if q is not None]
+        both = [(p, q) for p, q in rows if p is not None and q is not None]
+        expected[tier] = (
+            len(rows),
+            round(sum(prevs) / len(prevs), 9) if prevs else None,
+            round(sum(lasts) / len(lasts), 9) if lasts else None,
+            round(sum(1 for p, q in both if q > p) / len(both), 9) if both else None,
+        )
+    got = {
+        r.tier: (r.members, None if r.mean_prev_flights is None else round(r.mean_prev_flights, 9),
+                 None if r.mean_last_flights is None else round(r.mean_last_flights, 9),
+                 None if r.growth_share is None else round(r.growth_share, 9))
+        for r in plans.member_tier_flight_summary(spark, tables).collect()
+    }
+    assert got == expected
