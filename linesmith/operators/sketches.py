@@ -11,7 +11,6 @@ memory per task is bounded by ``capacity`` whatever the input size.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd

@@ -3,11 +3,11 @@
 ``traffic_totals_stream`` and ``word_count_stream`` keep running counts in
 Spark's state store (update mode) and publish the rows each batch changed.
 ``ticket_reject_stream`` writes each batch's outcome counts, which add up to
-the running counts.  ``hourly_traffic_stream`` keeps one state per (phone,
-hour) behind an event-time watermark: a line more than the lateness limit
-older than the latest time of earlier batches is dropped, and an hour whose
-last possible line is behind the watermark is emitted as final and its state
-removed, so state stays bounded by the lateness limit.
+the running counts.  ``hourly_traffic_stream`` keeps per-phone sums for each
+(hour, phone bucket) behind an event-time watermark: a line more than the
+lateness limit older than the latest time of earlier batches is dropped, and
+an hour whose last possible line is behind the watermark is emitted as final
+and its state removed, so state stays bounded by the lateness limit.
 
 Each function runs until every file present has been processed
 (``availableNow``) and returns the current result.
@@ -16,7 +16,6 @@ Each function runs until every file present has been processed
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd
