@@ -66,3 +66,15 @@ def test_positions_window_only_over_partition_sizes(spark, small):
     # The only window runs over one row per partition: the partition sizes.
     assert re.search(r"Window \(\d+\)\s+\+- Sort \(\d+\)\s+\+- Exchange \(\d+\)\s+\+- HashAggregate", plan)
     assert "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [traffic.flow_records_clean, repairs.repair_intervals, repairs.ticket_records_clean, members.member_trend_labels]
+)
+def test_each_line_is_split_once(spark, small, job):
+    plan = _formatted(job(spark, small))
+    details = plan.split("\n\n")
+    filters = [d for d in details if re.match(r"\(\d+\) Filter", d)]
+    assert filters
+    assert all("split(" not in d for d in filters)
+    assert sum(d.count("split(") for d in details if re.match(r"\(\d+\) Project", d)) == 1
