@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, language, packing, quality
+from linesmith.llm import decontaminate, language, minhash, packing, quality, rules, secrets, urls
+from linesmith.session import checkpoint
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +60,57 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify_languages(docs, ~in_fold("doc_id", 3, 1), keep=["doc_id"])
     return found.select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts by kind, a checksum of the certain ones and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"), keep=["doc_id"])
+    base = [kind[0] for kind in secrets.BASE_KINDS]
+    span = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+    certain, kinds = F.filter("secrets", lambda x: x["kind"].isin(base)), F.col("secrets.kind")
+    return found.select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in base),
+        F.sha2(F.array_join(F.transform(certain, span), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("secrets", span), ",").alias("spans"),
+    )
+
+
+#: Sites that are let in or kept out whatever their URLs look like.
+SITE_RULES = [
+    urls.UrlRule("allow", "com", "/"),
+    urls.UrlRule("block", "example.com", "/en/"),
+    urls.UrlRule("allow", "www.example.com", "/en/"),
+    urls.UrlRule("block", "net", "/es/"),
+    urls.UrlRule("block", "net", "/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``SITE_RULES`` and the rules mined from what those decide."""
+    judged = urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of each document's words and lines, and whether the quality rules keep it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = rules.prose_rules()
+    order = rules.cascade_order(docs, found)
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    measured = rules.measure(docs).withColumn("base_failed", failed)
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        F.when(F.col("base_failed"), False).otherwise(rules.keep_prose(found, order)).alias("kept"),
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of each document and whether it is the one to keep."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    grouped = checkpoint(minhash.group_near_duplicates(docs, similarity=0.85), "groups")
+    first = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
+    component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
+    return grouped.join(first, "group", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
+    )
