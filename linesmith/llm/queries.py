@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, language, minhash, packing, quality, rules, secrets, urls
+from linesmith.llm import decontaminate, interpolation, language, minhash, packing, quality, rules, secrets, urls
 from linesmith.session import checkpoint
 
 
@@ -114,3 +114,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.join(first, "group", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
     )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under an interpolated n-gram model and under plain word frequencies."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 7, 2)
+    scored = interpolation.score_texts(docs, ~held_out, in_fold("doc_id", 11, 5))
+    return scored.withColumn("held_out", held_out)
