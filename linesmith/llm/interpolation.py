@@ -1,7 +1,8 @@
 """Text probabilities by deleted interpolation of n-grams.
 
-Words are spelled out, and each byte's probability mixes the maximum-likelihood
-estimates of all context lengths.  How much a longer context counts depends on
+A word's probability mixes its own frequency with the probability of its
+spelling, and there each byte's mixes the maximum-likelihood estimates of all
+context lengths.  How much a longer context counts depends on
 how often it was seen: contexts are put into frequency buckets, and each
 bucket's weight is learned by expectation-maximisation on counts that were held
 out of the estimates.
@@ -29,6 +30,8 @@ from linesmith.session import checkpoint
 ORDER = 5
 #: N-grams rarer than this share of all bytes are left out, so a model has at most its inverse of each length.
 RATE = 1e-6
+#: Words on which the weight of a word's own frequency is learned, at most.
+SAMPLE = 1 << 16
 _PIECE = 4 << 20
 _GAP = np.uint8(32)
 
@@ -135,6 +138,15 @@ def fit_weights(estimates: list[_Estimates], grams: np.ndarray, counts: np.ndarr
     return weights
 
 
+def fit_word_weight(own: np.ndarray, spelled: np.ndarray, counts: np.ndarray, rounds: int = 50) -> float:
+    """How much a word's own frequency counts beside its spelling, learned on held-out ``counts``."""
+    weight = 0.5
+    for _ in range(rounds if counts.sum() else 0):
+        taken = weight * own / (weight * own + (1 - weight) * spelled)
+        weight = float(np.clip(taken @ counts / counts.sum(), 1e-6, 1 - 1e-6))
+    return weight
+
+
 def _send_words(owners: int, kind: pa.DataType):
     """Rows for each piece of text: one with its documents, and one for each owner of some of its words."""
 
@@ -188,8 +200,22 @@ def _gathered(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
     return sent.dictionary.to_pylist(), sent.indices.to_numpy()
 
 
-def _count_grams(table: pa.Table) -> pa.Table:
-    """N-grams of one owner's learned words; size 0 stands for tokens, size -1 for distinct words."""
+def _sample(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``size`` words, the most frequent half of them and some others, and how many words each stands for."""
+    order = np.argsort(-counts, kind="stable")
+    if len(order) <= size:
+        return order, np.ones(len(order), np.int64)
+    top, rest = np.split(order, [size // 2])
+    step = -(-len(rest) // (size - size // 2))
+    return np.append(top, rest[::step]), np.append(np.ones(len(top), np.int64), np.full(len(rest[::step]), step))
+
+
+def _count_grams(table: pa.Table, sample: int) -> pa.Table:
+    """N-grams of one owner's learned words.
+
+    Size 0 stands for tokens and -1 for distinct words.  Rows of size -2 are a
+    ``sample`` of words, and their ``gram`` says how many words each stands for.
+    """
     words, of = _gathered(table)
     learned, held = (np.bincount(of, _unpacked(table.column(c)), len(words)) for c in ("learned", "held"))
     known = np.flatnonzero(learned)
@@ -198,8 +224,12 @@ def _count_grams(table: pa.Table) -> pa.Table:
     distinct, at = np.unique(grams, return_inverse=True)
     sums = [np.bincount(at, n[known][word], len(distinct)) for n in (learned, held)]
     out.append((ORDER, distinct, *sums))
+    some, each = _sample(learned[known], sample)
+    out.append((-2, each.view(np.uint64), learned[known][some], held[known][some]))
+    spelled = [None] * (2 + len(distinct)) + [words[i] for i in known[some]]
     return pa.table(
         {
+            "word": pa.array(spelled, pa.binary()),
             "size": np.concatenate([np.full(len(g), size) for size, g, *_ in out]),
             "gram": np.concatenate([g for _, g, *_ in out]).view(np.int64),
             "learned": np.concatenate([n for *_, n, _ in out]).astype(np.int64),
@@ -230,8 +260,9 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
     for which ``holds`` holds are held out to learn the weights.  Returns for
     each row ``doc_id``, ``n_tokens``, ``n_known`` (tokens that were learned),
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``.
-    Null and empty texts are an end alone.  With nothing to learn from, all
-    bytes are equally likely.
+    In both scores, all words that were not learned are one event.
+    Null and empty texts are an end alone.  Nothing needs to be learned: every
+    word is then unknown.
     """
     kind = docs.schema["doc_id"].dataType
     owners = owners or max(16, 2 * docs.rdd.getNumPartitions())
@@ -246,11 +277,12 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
     )
     owned = sent.where("owner >= 0")
     counted = owned.select("owner", "words", "learned", "held").groupBy("owner").applyInArrow(
-        _count_grams, "size bigint, gram bigint, learned bigint, held bigint"
+        lambda table: _count_grams(table, max(2, SAMPLE // owners)),
+        "word binary, size bigint, gram bigint, learned bigint, held bigint",
     )
-    grams = checkpoint(counted.groupBy("size", "gram").agg(F.sum("learned").alias("learned"), F.sum("held").alias("held")), "grams")
+    grams = checkpoint(counted.groupBy("size", "gram", "word").agg(F.sum("learned").alias("learned"), F.sum("held").alias("held")), "grams")
     texts = rows.where("learns").agg(F.count(F.lit(1)), F.count_if("holds")).first()
-    totals = {r["size"]: r for r in grams.where("size <= 0").collect()}
+    totals = {r["size"]: r for r in grams.where("size in (0, -1)").collect()}
     tokens = texts[0] + (totals[0]["learned"] if 0 in totals else 0)
     distinct = (1 if texts[0] else 0) + (totals[-1]["learned"] if -1 in totals else 0)
     spelled = grams.where("size > 0")
@@ -262,12 +294,31 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
         np.append(found["learned"].to_numpy(), texts[0]),
         np.append(found["held"].to_numpy(), texts[1]),
     )
+    words = grams.where("size = -2").toPandas()
+    learned, held = np.append(words["learned"], texts[0]), np.append(words["held"], texts[1])
+    each, spelled = np.append(words["gram"], 1), 10 ** model.log10([*map(bytes, words["word"]), b""])
+
+    def unknown(counts: np.ndarray) -> float:
+        """What the spellings leave for words that were not counted, which are one event."""
+        return max(1 - float((each * spelled)[counts > 0].sum()), 1e-3)
+
+    others = learned - held
+    weight = fit_word_weight(
+        others / max(tokens - texts[1] - (totals[0]["held"] if 0 in totals else 0), 1),
+        np.where(others > 0, np.maximum(spelled, 1e-300), unknown(others)),
+        held * each,
+    )
+    rest = unknown(learned)
+
+    def log10(words: list[bytes], counts: np.ndarray) -> np.ndarray:
+        spelled = np.where(counts > 0, 10 ** model.log10(words), rest)
+        return np.log10(weight * counts / max(tokens, 1) + (1 - weight) * spelled)
 
     def score(table: pa.Table) -> pa.Table:
         """Sums over one owner's words for each document of each piece."""
         words, of = _gathered(table)
         count = np.bincount(of, _unpacked(table.column("learned")), len(words))
-        values = np.stack([count > 0, np.log10(count + 1), model.log10(words)])
+        values = np.stack([count > 0, np.log10(count + 1), log10(words, count)])
         out, at = [], 0
         for row in range(table.num_rows):
             part = table.slice(row, 1)
@@ -279,7 +330,7 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
             {"piece": table.column("piece"), **{c: pa.array(x, pa.binary()) for c, x in zip(("known", "base", "own"), zip(*out))}}
         )
 
-    last = float(model.log10([b""])[0])
+    last = float(log10([b""], np.array([texts[0]]))[0])
 
     def add_up(table: pa.Table) -> pa.Table:
         """One row for each document of a piece from the sums that the owners of its words sent."""
