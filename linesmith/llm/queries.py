@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, interpolation, language, minhash, packing, quality, rules, secrets, urls
+from linesmith.llm import decontaminate, interpolation, language, minhash, packing, quality, repeats, rules, secrets, urls
 from linesmith.session import checkpoint
 
 
@@ -122,3 +122,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     scored = interpolation.score_texts(docs, ~held_out, in_fold("doc_id", 11, 5))
     return scored.withColumn("held_out", held_out)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when every passage of 200 bytes that occurs elsewhere is removed."""
+    cut = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
