@@ -1,8 +1,8 @@
 """Connected components of a table of links.
 
 Each task first unites the links it has, so a chain inside a task becomes a
-star.  Then every node's neighbours are linked to the least node around it, by
-turns for larger and smaller neighbours, until nothing changes.  No task needs
+star.  Then every node and its neighbours are linked to the least node among
+them, until nothing changes.  No task needs
 the whole of a component and none reaches the driver.
 """
 
@@ -37,12 +37,6 @@ def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array([top(n) for n in nodes], kind)], ["a", "b"])
 
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    """``links`` with ``least``: the least ``b`` among those of the same ``a``, or ``a`` if it is less."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    return links.join(least.withColumn("least", F.least("a", "least")), "a")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node of its component, for every node of the links ``a``, ``b``.
 
@@ -53,13 +47,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.mapInArrow(_united, links.schema)
-        both = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _neighbours(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        smaller = _neighbours(larger.where("a != b"))
-        step = smaller.select("a", F.col("least").alias("b")).unionByName(
-            smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-        )
-        links = checkpoint(step.where("a != b").distinct(), "links")
+        both = checkpoint(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))), "both")
+        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        linked = both.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = linked.unionByName(least.select("a", F.col("least").alias("b"))).where("a != b").distinct()
+        links = checkpoint(links, "links")
         now = links.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break

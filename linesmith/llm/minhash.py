@@ -115,38 +115,34 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Pairs of classes that share a band, are not in one component and have signatures that look alike.
+    """Pairs of classes that share a band, are in different components and have signatures that look alike.
 
-    ``members`` has a row for each class and band.  With ``nearest``, a class is
-    paired only with the most alike one of those before it in its block.  Bands
-    that many classes share are cut into blocks, and each two blocks meet in a
-    cell of their own, so no task gets a whole group.
+    With ``nearest``, a class is paired only with the most alike one of those
+    before it in its cell.  ``members`` has a row for each class and band, and
+    the ``size`` of that band's group.  Bands that many classes
+    share are cut into blocks, and each two blocks meet in a cell of their own,
+    so no task gets a whole group.
     """
-    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = (
-        members.join(sizes.where("size > 1"), "band")
-        .withColumn("blocks", blocks)
-        .withColumn("block", block)
-        .withColumn("other", other)
+        members.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            *members.columns,
+            "node", "band", "nth", "n_shingles", "slots", "component",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("upper"),
         )
     )
-    groups = 16 + members.count() // 2000
+    groups = 16 + members.count() // 2_000
 
     def compare(table: pa.Table) -> pa.Table:
         keys = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in ("band", "low", "high")])
         order = np.lexsort(keys.T[::-1])
         keys, nodes = keys[order], table.column("node").take(pa.array(order))
         slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(order), -1)[order]
-        size, upper = table.column("n_shingles").to_numpy()[order], table.column("upper").to_numpy()[order]
-        group = table.column("component").to_pandas().factorize()[0][order]
+        size, upper, nth = (table.column(c).to_numpy()[order] for c in ("n_shingles", "upper", "nth"))
+        group = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()[order]
         found = [np.empty((2, 0), np.int64)]
         for first, after in _runs(keys):
             across = keys[first, 1] != keys[first, 2]
@@ -155,11 +151,17 @@ def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
                 fits = (group[rest] != group[i]) & (size[rest] >= similarity * size[i]) & (similarity * size[rest] <= size[i])
                 if across:
                     fits &= upper[rest] != upper[i]
-                if not fits.any():
+                near = np.flatnonzero(fits)
+                if not len(near):
                     continue
-                like = np.where(fits, (slots[rest] == slots[i]).mean(axis=1), 0)
-                near = np.array([like.argmax()]) if nearest else np.arange(i - first)
-                near = near[like[near] >= similarity - SLACK]
+                same = slots[near + first] == slots[i]
+                like = same.mean(axis=1)
+                if nearest:
+                    best = like.argmax()
+                    near = near[[best]] if like[best] >= similarity - SLACK else near[:0]
+                else:
+                    shared = same.reshape(len(near), BANDS, ROWS).all(axis=2).argmax(axis=1)
+                    near = near[(like >= similarity - SLACK) & (shared == nth[i])]
                 found.append(np.stack([near + first, np.full(len(near), i)]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
@@ -198,21 +200,17 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     fields = "n_shingles bigint, node binary, bands array<bigint>, slots binary"
     signed = checkpoint(map_texts(keyed, fields, _signed, keep=["doc_id", "text_hash"]), "signatures")
     classes = checkpoint(signed.where("node is not null").dropDuplicates(["node"]), "classes")
-    shared = classes.select("node", F.explode("bands").alias("band"))
-    often = shared.groupBy("band").count().where("count > 1").select("band")
-    members = checkpoint(
-        shared.join(often, "band").join(classes.select("node", "n_shingles", "slots"), "node"), "members"
-    )
-    compared = members.select("node").distinct().join(classes.select("node", "doc_id", "text_hash"), "node")
-    texts = keyed.join(
-        compared.withColumnRenamed("doc_id", "known_id"),
-        ["text_hash"],
-    ).where(F.col("doc_id").eqNullSafe(F.col("known_id")))
+    banded = classes.select("node", F.posexplode("bands").alias("nth", "band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = checkpoint(banded.join(sizes, "band").join(classes.select("node", "n_shingles", "slots"), "node"), "members")
+    compared = members.select("node").distinct()
+    chosen = classes.join(compared, "node").select("node", F.col("doc_id").alias("known_id"), "text_hash")
+    texts = keyed.join(chosen, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("known_id")))
     texts = checkpoint(texts.select("node", "text").dropDuplicates(["node"]), "texts")
     near = _linked(_alike(members.withColumn("component", F.col("node")), similarity, True), texts, similarity)
     near = checkpoint(near, "nearest")
-    joined = connected_components(near)
-    labelled = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = members.join(connected_components(near), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     apart = _linked(_alike(labelled, similarity, False), texts, similarity)
     groups = connected_components(near.unionByName(apart))
     return signed.join(groups, "node", "left").select(
