@@ -286,11 +286,11 @@ def approx_days_quantiles(intervals: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def repairs_by_province(lines: DataFrame) -> DataFrame:
-    """Repairs per province (field 2) and the truncated mean days of those with a brand and two real dates."""
+    """Repairs per province (field 2) and the truncated mean days of those with two real dates."""
     rep = repairs(lines).withColumn("province", field(split_fields(F.col("line"), SEP), 2))
     purchase = calendar_date(F.col("purchase_date"))
     appointment = calendar_date(F.col("appointment_date"))
-    days = F.when(F.col("brand") != "", F.datediff(appointment, purchase))
+    days = F.datediff(appointment, purchase)
     return (
         rep.select("province", days.alias("days"))
         .groupBy("province")
@@ -303,15 +303,15 @@ def engineer_workload(lines: DataFrame) -> DataFrame:
     """Repairs per engineer (field 8, as written) and appointment month, with the dated ones' mean days.
 
     Repairs need a real appointment date; ``mean_days`` is the truncated mean
-    over those that also have a brand and a real purchase date, NULL if none.
+    over those that also have a real purchase date, NULL if none.
     """
     rep = repairs(lines).withColumn("engineer", field(split_fields(F.col("line"), SEP), 8))
     dates = computed_once(
         rep,
-        ["engineer", "brand"],
+        ["engineer"],
         [calendar_date(F.col("purchase_date")).alias("p"), calendar_date(F.col("appointment_date")).alias("a")],
     ).filter(F.col("a").isNotNull())
-    days = F.when((F.col("brand") != "") & F.col("p").isNotNull(), F.datediff("a", "p"))
+    days = F.datediff("a", "p")
     return (
         dates.select("engineer", F.trunc("a", "month").alias("month"), days.alias("days"))
         .groupBy("engineer", "month")

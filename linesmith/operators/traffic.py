@@ -5,7 +5,8 @@ counts are read from the end of the row, down at ``n-3`` and up at ``n-2``.
 A line is *usable* when it has at least five fields and both byte counts are
 an optional sign and digits within 64 bits; the phone is kept exactly as
 written, so ``''`` and ``' 138...'`` are phones of their own.  Field 0 is the
-event time in epoch milliseconds when it is only digits.
+event time in epoch milliseconds when it is only digits and a timestamp can
+hold it.  A sum that exceeds 64 bits is NULL for its own group only.
 
 Sums are plain ``groupBy().agg()``: Spark adds a partial aggregate before each
 shuffle, so the hot phone is combined inside every map task first.
@@ -32,6 +33,8 @@ SEP = "\t"
 MIN_FIELDS = 5
 _HOUR_MS = 3_600_000
 _DAY_MS = 86_400_000
+#: The latest time a timestamp can hold; greater numbers are no event times.
+_LAST_MS = 9_223_372_036_854_775
 
 # Parse outcomes of a flow line, in the order the rules are tried.
 OUTCOMES = ("blank", "short", "bad_number", "accepted")
@@ -41,7 +44,8 @@ def flow_fields(lines: DataFrame) -> DataFrame:
     """Lines plus their field count ``n``, phone, byte counts and event time."""
     f = F.col("f")
     ts = field(f, 0)
-    event_ms = F.when(only_digits(ts), ts.try_cast("bigint"))
+    event_ms = ts.try_cast("bigint")
+    event_ms = F.when(only_digits(ts) & (event_ms <= _LAST_MS), event_ms)
     return parsed_rows(
         lines,
         ["file_name", "line_no", "line"],
@@ -84,7 +88,7 @@ def flow_records(lines: DataFrame, on_error: str = "drop") -> DataFrame:
         "event_ms",
         "down",
         "up",
-        (F.col("up") + F.col("down")).alias("total"),
+        F.try_add("up", "down").alias("total"),
     )
 
 
@@ -104,19 +108,19 @@ def parse_outcome_counts(lines: DataFrame) -> DataFrame:
 def traffic_per_phone(records: DataFrame) -> DataFrame:
     """``(phone, up, down, total)`` summed per phone."""
     return records.groupBy("phone").agg(
-        F.sum("up").alias("up"), F.sum("down").alias("down"), F.sum("total").alias("total")
+        F.try_sum("up").alias("up"), F.try_sum("down").alias("down"), F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total")
     )
 
 
 def traffic_total(records: DataFrame) -> DataFrame:
     """``(phone, total, position)``, position being the phone's rank in byte order."""
-    totals = records.groupBy("phone").agg(F.sum("total").alias("total"))
+    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
     return with_position(totals, [F.col("phone").asc()]).select("phone", "total", "position")
 
 
 def top_phones(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` phones with the most traffic, ties by phone."""
-    totals = records.groupBy("phone").agg(F.sum("total").alias("total"))
+    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
     return top_k(totals, [F.col("total").desc(), F.col("phone").asc()], k).select("position", "phone", "total")
 
 
@@ -128,9 +132,9 @@ def traffic_by_bucket(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            F.sum("total").alias("total"),
+            F.try_sum("up").alias("up"),
+            F.try_sum("down").alias("down"),
+            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
         )
     )
 
@@ -147,9 +151,9 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
         .groupBy("phone", "hour")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            F.sum("total").alias("total"),
+            F.try_sum("up").alias("up"),
+            F.try_sum("down").alias("down"),
+            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
         )
     )
 
@@ -164,9 +168,9 @@ def daily_summary(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            F.sum("total").alias("total"),
+            F.try_sum("up").alias("up"),
+            F.try_sum("down").alias("down"),
+            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
         )
     )
 
@@ -254,7 +258,7 @@ def approx_traffic_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a mergeable summary per task; with
     ``accuracy`` 10,000 its rank error is at most 1/10,000.
     """
-    totals = records.groupBy("phone").agg(F.sum("total").alias("total"))
+    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
     return totals.agg(F.count(F.lit(1)).alias("phones"), q.alias("q")).select(
         "phones",
@@ -290,9 +294,9 @@ def traffic_by_network(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            (F.sum("up") + F.sum("down")).alias("total"),
+            F.try_sum("up").alias("up"),
+            F.try_sum("down").alias("down"),
+            (F.try_sum("up") + F.try_sum("down")).alias("total"),
         )
     )
 
@@ -313,5 +317,5 @@ def status_counts(lines: DataFrame) -> DataFrame:
     return (
         parsed.filter(_usable(parsed))
         .groupBy("status")
-        .agg(F.count(F.lit(1)).alias("lines"), (F.sum("up") + F.sum("down")).alias("total"))
+        .agg(F.count(F.lit(1)).alias("lines"), (F.try_sum("up") + F.try_sum("down")).alias("total"))
     )

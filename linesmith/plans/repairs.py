@@ -302,19 +302,20 @@ FROM ticket_parsed WHERE line_no <> 0 AND n = 25"""
 
 REPAIRS_BY_PROVINCE_SQL = f"""WITH {TICKET_FIELDS},
 prov AS (
-  SELECT r.file_name, r.line_no, s.f[3] AS province FROM repairs r JOIN ticket_split s USING (file_name, line_no)
+  SELECT s.f[3] AS province, date_diff('day', {calendar_sql('r.purchase_date')}, {calendar_sql('r.appointment_date')}) AS days
+  FROM repairs r JOIN ticket_split s USING (file_name, line_no)
 )
-SELECT province, count(*) AS repairs, count(i.days) AS dated,
-       CASE WHEN count(i.days) > 0 THEN CAST(sum(i.days) // count(i.days) AS BIGINT) END AS mean_days
-FROM prov LEFT JOIN intervals i USING (file_name, line_no) GROUP BY province"""
+SELECT province, count(*) AS repairs, count(days) AS dated,
+       CASE WHEN count(days) > 0 THEN CAST(sum(days) // count(days) AS BIGINT) END AS mean_days
+FROM prov GROUP BY province"""
 
 TICKET_ENGINEER_WORKLOAD_SQL = f"""WITH {TICKET_FIELDS},
 work AS (
-  SELECT s.f[9] AS engineer, r.brand, {calendar_sql('r.purchase_date')} AS p, {calendar_sql('r.appointment_date')} AS a
+  SELECT s.f[9] AS engineer, {calendar_sql('r.purchase_date')} AS p, {calendar_sql('r.appointment_date')} AS a
   FROM repairs r JOIN ticket_split s USING (file_name, line_no)
 )
 SELECT engineer, CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS repairs,
-       CASE WHEN count(CASE WHEN brand <> '' AND p IS NOT NULL THEN 1 END) > 0 THEN
-         CAST(sum(CASE WHEN brand <> '' AND p IS NOT NULL THEN date_diff('day', p, a) END)
-              // count(CASE WHEN brand <> '' AND p IS NOT NULL THEN 1 END) AS BIGINT) END AS mean_days
+       CASE WHEN count(CASE WHEN p IS NOT NULL THEN 1 END) > 0 THEN
+         CAST(sum(CASE WHEN p IS NOT NULL THEN date_diff('day', p, a) END)
+              // count(CASE WHEN p IS NOT NULL THEN 1 END) AS BIGINT) END AS mean_days
 FROM work WHERE a IS NOT NULL GROUP BY 1, 2"""

@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: File streams skip files much older than the newest one unless told otherwise;
+#: files that were moved or restored with their old times must not be lost.
+ANY_AGE = "36500d"
+
 def _root_marker(root: str) -> str:
     """The path part of ``root`` as it appears in Spark's qualified file paths, ending in '/'.
 

@@ -32,8 +32,16 @@ def _decode(value):
 
 
 def _decode_series(raw: pd.Series) -> pd.Series:
-    """GBK bytes to text, one U+FFFD per byte that does not start a character."""
-    return raw.map(_decode)
+    """GBK bytes to text, one U+FFFD per byte that does not start a character.
+
+    A line end is no part of any character, so lines are decoded together.
+    Values that hold line ends themselves are decoded one by one.
+    """
+    known = raw[raw.notna()]
+    lines = _decode(b"\n".join(map(bytes, known))).split("\n")
+    if len(lines) != len(known):
+        return raw.map(_decode)
+    return pd.Series(lines, known.index, dtype=object).reindex(raw.index, fill_value=None)
 
 
 # Marked non-deterministic only so that Catalyst never copies the call into a

@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linesmith.functions import tokens
 from linesmith.operators import repairs as r
 from linesmith.operators import traffic as t
-from linesmith.sources.files import number_lines, text_source_columns
+from linesmith.sources.files import ANY_AGE, number_lines, text_source_columns
 from linesmith.streaming.changelog import latest_rows, write_batch
 
 # Functions of this module run inside Python workers; shipping them by value
@@ -39,7 +39,7 @@ _HOUR_MS = 3_600_000
 
 def _text_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
     """Lines of newly arrived files; ``max_files`` caps the files per micro-batch."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     text = reader.text(path, lineSep="\n")
@@ -101,7 +101,7 @@ def ticket_reject_stream(
     line 0 of every file), counts the outcomes and writes them under its
     batch id; the running counts are the sums over the batches.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = text_source_columns(reader.text(path, lineSep="\n"))

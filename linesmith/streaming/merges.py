@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linesmith.operators import traffic as t
 from linesmith.operators.members import MEMBER_TABLE_COLUMNS, latest_members, member_candidates
-from linesmith.sources.files import binary_lines, number_lines, relative_path, text_source_columns
+from linesmith.sources.files import ANY_AGE, binary_lines, number_lines, relative_path, text_source_columns
 from linesmith.streaming.changelog import commit_version, committed_versions, snapshot_path
 
 _TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint, files bigint"
@@ -108,7 +108,7 @@ def merge_traffic_files(
     lies wholly in one batch, so the per-batch counts add up.
     """
     lines = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch)
         .text(path, lineSep="\n")
         .select(
             relative_path(F.col("_metadata.file_path"), relative_to or path.split("*", 1)[0]).alias("file_name"),
@@ -147,7 +147,7 @@ def merge_member_exports(
     so re-merging a file changes nothing and the merge order does not matter.
     """
     rows = text_source_columns(
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
+        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
     )
     root = relative_to or path.split("*", 1)[0]
 

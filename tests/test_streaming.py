@@ -142,3 +142,13 @@ def test_ticket_stream_counts_one_header_per_file_across_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {"header": 2, "short": 1, "not_repair": 0, "accepted": 400}
+
+
+def test_files_older_than_those_seen_are_not_lost(spark):
+    new, old = 1_772_000_000, 1_772_000_000 - 8 * 86_400
+    for job in (traffic_totals_stream, merge_traffic_files):
+        src, ckpt, out = _scratch("src"), _scratch("ckpt"), _scratch("out")
+        _write(src, "a.log", _flow("133", 1, 2), new)
+        assert job(spark, src, ckpt, out).count() == 1
+        _write(src, "b.log", _flow("144", 10, 20), old)
+        assert {r.phone for r in job(spark, src, ckpt, out).collect()} == {"133", "144"}
