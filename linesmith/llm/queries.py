@@ -66,7 +66,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document: counts by kind, a checksum of the certain ones and all spans."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents"), keep=["doc_id"])
     base = [kind[0] for kind in secrets.BASE_KINDS]
-    span = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+
+    def span(x: Column) -> Column:
+        return F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+
     certain, kinds = F.filter("secrets", lambda x: x["kind"].isin(base)), F.col("secrets.kind")
     return found.select(
         "doc_id",

@@ -51,7 +51,10 @@ def measure(docs: DataFrame, window: int = 5) -> DataFrame:
         lambda i: F.xxhash64(*(F.get("_ls_words", i + k) for k in range(window))),
     )
     placed = F.transform("_ls_hashes", lambda h, i: h.bitwiseAND(F.bitwise_not(F.col("_ls_mask"))).bitwiseOR(i.cast("bigint")))
-    same = lambda a, b: a.bitwiseXOR(b).between(F.lit(0), F.col("_ls_mask"))
+
+    def same(a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b).between(F.lit(0), F.col("_ls_mask"))
+
     neighbours = F.zip_with(
         "_ls_sorted",
         F.slice("_ls_sorted", F.lit(2), F.size("_ls_sorted")),

@@ -46,13 +46,16 @@ def _matches(order: int, pattern: str, group: int, least: int) -> Column:
     parts = F.arrays_zip(
         hits.alias("hit"), values.alias("value"), F.slice(F.split("text", pattern, -1), F.lit(1), F.size(hits)).alias("gap")
     )
-    match = lambda x, i: F.struct(
-        F.lit(order).alias("kind"),
-        i.alias("nth"),
-        F.length(x["gap"]).cast("bigint").alias("gap"),
-        F.length(x["hit"]).cast("bigint").alias("size"),
-        F.when(F.length(x["value"]) >= least, F.sha2(x["value"], 256)).alias("value"),
-    )
+
+    def match(x: Column, i: Column) -> Column:
+        return F.struct(
+            F.lit(order).alias("kind"),
+            i.alias("nth"),
+            F.length(x["gap"]).cast("bigint").alias("gap"),
+            F.length(x["hit"]).cast("bigint").alias("size"),
+            F.when(F.length(x["value"]) >= least, F.sha2(x["value"], 256)).alias("value"),
+        )
+
     none = F.array().cast("array<struct<kind: int, nth: int, gap: bigint, size: bigint, value: string>>")
     return F.when(F.col("text").rlike(pattern), F.transform(parts, match)).otherwise(none)
 
@@ -90,9 +93,10 @@ def find_secrets(
     finding = F.struct("start", "kind", "end", "owners", "repositories")
     by_row = spans.join(holders, "value").groupBy(_ROW).agg(F.sort_array(F.collect_list(finding)).alias("all"))
     owned = len(BASE_KINDS)
-    covered = lambda x: F.exists(
-        "base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])
-    )
+
+    def covered(x: Column) -> Column:
+        return F.exists("base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+
     by_row = by_row.withColumn("base", F.filter("all", lambda x: x["kind"] < owned)).select(
         _ROW, F.filter("all", lambda x: (x["kind"] < owned) | ((x["owners"] <= few) & ~covered(x))).alias("kept")
     )
@@ -117,16 +121,17 @@ def redact(text: Column, secrets: Column, few: int = 5, mark: str = "[SECRET]")
     examples and stay.
     """
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("bigint").alias("at"))
-    step = lambda done, x: F.when(x["end"] <= done["at"], done).otherwise(
-        F.struct(
-            F.when(x["start"] < done["at"], done["out"])
-            .otherwise(
-                F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (x["start"] - done["at"]).cast("int")), F.lit(mark))
-            )
-            .alias("out"),
-            x["end"].alias("at"),
-        )
-    )
+
+    def after(done: Column, length: Column) -> Column:
+        return F.substring(text, (done["at"] + 1).cast("int"), length.cast("int"))
+
+    def step(done: Column, x: Column) -> Column:
+        marked = F.concat(done["out"], after(done, x["start"] - done["at"]), F.lit(mark))
+        out = F.when(x["start"] < done["at"], done["out"]).otherwise(marked)
+        return F.when(x["end"] <= done["at"], done).otherwise(F.struct(out.alias("out"), x["end"].alias("at")))
+
+    def rest(done: Column) -> Column:
+        return F.concat(done["out"], after(done, F.lit(2**31 - 1)))
+
     live = F.filter(secrets, lambda x: x["owners"] <= few)
-    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.lit(2**31 - 1)))
     return F.when(F.size(live) > 0, F.aggregate(live, start, step, rest)).otherwise(text)

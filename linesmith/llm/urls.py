@@ -85,7 +85,10 @@ def _blocked(tokens: str, rules: list[tuple[list[str], float]]) -> Column:
             for column in (F.lit(token), F.array(*(F.array(*map(F.lit, c)) for c in combinations)))
         )
     )
-    fires = lambda rule: F.size(F.array_except(rule, F.col(tokens))) == 0
+
+    def fires(rule: Column) -> Column:
+        return F.size(F.array_except(rule, F.col(tokens))) == 0
+
     return F.exists(tokens, lambda t: F.coalesce(F.exists(F.try_element_at(entries, t), fires), F.lit(False)))
 
 
