@@ -34,7 +34,7 @@ MIN_FIELDS = 5
 _HOUR_MS = 3_600_000
 _DAY_MS = 86_400_000
 #: The latest time a timestamp can hold; greater numbers are no event times.
-_LAST_MS = 9_223_372_036_854_775
+LAST_MS = 9_223_372_036_854_775
 
 # Parse outcomes of a flow line, in the order the rules are tried.
 OUTCOMES = ("blank", "short", "bad_number", "accepted")
@@ -45,7 +45,7 @@ def flow_fields(lines: DataFrame) -> DataFrame:
     f = F.col("f")
     ts = field(f, 0)
     event_ms = ts.try_cast("bigint")
-    event_ms = F.when(only_digits(ts) & (event_ms <= _LAST_MS), event_ms)
+    event_ms = F.when(only_digits(ts) & (event_ms <= LAST_MS), event_ms)
     return parsed_rows(
         lines,
         ["file_name", "line_no", "line"],

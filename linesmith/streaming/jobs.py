@@ -165,9 +165,9 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             yield _hourly_rows(table, hour_ms, version + 1, True)
         return
     # Spark's own late-row filter runs one batch behind; the state's watermark
-    # is the latest time of all earlier batches minus the delay.
+    # is the latest time of all earlier batches minus the lateness limit.
     watermark = state.getCurrentWatermarkMs()
-    kept = [b[b["event_ms"] > watermark] for b in batches]
+    kept = [b[b["event_ms"] >= watermark] for b in batches]
     kept = pd.concat(kept, ignore_index=True) if kept else pd.DataFrame()
     if kept.empty:
         return
@@ -181,9 +181,9 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             version,
         )
     )
-    # Accepted lines are newer than the watermark; once the watermark reaches
-    # the hour's last millisecond no line of this hour can arrive any more.
-    state.setTimeoutTimestamp(hour_ms + _HOUR_MS - 2)
+    # Accepted lines are not older than the watermark; once it has passed the
+    # hour's last millisecond no line of this hour can arrive any more.
+    state.setTimeoutTimestamp(hour_ms + _HOUR_MS - 1)
     yield _hourly_rows(table.loc[added.index], hour_ms, version, False)
 
 
@@ -198,9 +198,10 @@ def hourly_traffic_stream(
 ) -> DataFrame:
     """Per-phone traffic per event-time hour, dropping lines more than ``lateness_hours`` late.
 
-    A line is kept when its event time is after the watermark; the extra
-    millisecond of delay makes a dropped line one that is more than the limit
-    before the latest earlier time.  With one file per batch (the default)
+    Spark drops rows that are not after the watermark, which starts at 0.  The
+    watermark's column is therefore one millisecond later than the line, with as
+    much more delay: a line timed 0 counts, and a dropped line is more than the
+    limit before the latest earlier time.  With one file per batch (the default)
     the watermark of a batch is exactly the latest time of the earlier files
     minus the limit.  State is keyed by (hour, phone bucket) so one Python
     call sums many phones at once; ``phone_buckets`` bounds the size of each
@@ -211,7 +212,7 @@ def hourly_traffic_stream(
     keyed = records.select(
         "phone",
         (F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(_HOUR_MS))).alias("hour_ms"),
-        "event_time",
+        F.timestamp_millis(F.least(F.col("event_ms") + 1, F.lit(t.LAST_MS))).alias("event_time"),
         "event_ms",
         "up",
         "down",

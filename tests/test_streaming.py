@@ -112,6 +112,14 @@ def test_hourly_stream_drops_late_lines_and_resumes(spark):
     }
 
 
+def test_hourly_stream_counts_lines_timed_zero(spark):
+    from linesmith.streaming import hourly_traffic_stream
+
+    src, ckpt, log = _scratch("src"), _scratch("ckpt"), _scratch("log")
+    _write(src, "a.log", _flow("133", 1, 1, "0") + _flow("133", 2, 2, "5"), 1_700_000_001)
+    assert [(r.lines, r.total) for r in hourly_traffic_stream(spark, src, ckpt, log).collect()] == [(2, 6)]
+
+
 def test_merges_fold_deltas_into_periodic_snapshots(spark):
     src, ckpt, table = _scratch("src"), _scratch("ckpt"), _scratch("table")
     expected = {}
