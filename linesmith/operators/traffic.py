@@ -296,7 +296,7 @@ def traffic_by_network(lines: DataFrame) -> DataFrame:
             F.countDistinct("phone").alias("phones"),
             F.try_sum("up").alias("up"),
             F.try_sum("down").alias("down"),
-            (F.try_sum("up") + F.try_sum("down")).alias("total"),
+            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
         )
     )
 
@@ -317,5 +317,5 @@ def status_counts(lines: DataFrame) -> DataFrame:
     return (
         parsed.filter(_usable(parsed))
         .groupBy("status")
-        .agg(F.count(F.lit(1)).alias("lines"), (F.try_sum("up") + F.try_sum("down")).alias("total"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
     )

@@ -28,3 +28,12 @@ def test_mean_days_count_tickets_without_a_brand(spark):
     province = repairs.repairs_by_province(lines).collect()
     assert [tuple(r) for r in province] == [("P", 3, 2, 15)]
     assert [(r.engineer, r.repairs, r.mean_days) for r in repairs.engineer_workload(lines).collect()] == [("E", 3, 15)]
+
+
+def test_network_and_status_totals_past_64_bits_are_null(spark):
+    # Made-up log lines: the sums of the first network and status exceed 64 bits, the others do not.
+    big = str(2**63 - 1)
+    rows = [["1", "133", "m:4G", "ip", "1", "1", big, big, "200"], ["1", "133", "m:5G", "ip", "1", "1", "2", "3", "404"]]
+    lines = lines_df(spark, ["\t".join(row) for row in rows])
+    assert {r.network: r.total for r in traffic.traffic_by_network(lines).collect()} == {"4G": None, "5G": 5}
+    assert {r.status: r.total for r in traffic.status_counts(lines).collect()} == {"200": None, "404": 5}
