@@ -1,257 +1,241 @@
-"""Text probabilities by deleted interpolation of n-grams.
-
-A word's probability mixes its own frequency with the probability of its
-spelling, and there each byte's mixes the maximum-likelihood estimates of all
-context lengths.  How much a longer context counts depends on
-how often it was seen: contexts are put into frequency buckets, and each
-bucket's weight is learned by expectation-maximisation on counts that were held
-out of the estimates.
-
-Words meet once for the whole corpus: each piece of text sends its distinct
-words, with the documents that have them, to the task that owns them.  There
-they are counted and scored, and only sums for each document travel back.
+"""Text probabilities by deleted interpolation of word n-grams.
+
+A word's probability after the two words before it mixes the maximum-likelihood
+estimates of all context lengths, down to a uniform one.  How much a longer
+context counts depends on how often it was seen: contexts are put into
+frequency buckets, and each bucket's weight is learned by
+expectation-maximisation on counts that were held out of the estimates.
+
+N-grams meet once for the whole corpus: each piece of text sends its distinct
+ones with partial counts to the tasks that own them, and gets the corpus counts
+back in the same order.  No n-gram is left out, however rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linesmith.llm.textbytes import LOWER, SPACED, pieces, ranges, texts_of, words_of
+from linesmith.llm.textbytes import SPACED, mixed, pieces, ranges, texts_of, words_of
 from linesmith.session import checkpoint
 
-#: Longest n-gram in bytes.
-ORDER = 5
-#: N-grams rarer than this share of all bytes are left out, so a model has at most its inverse of each length.
-RATE = 1e-6
-#: Words on which the weight of a word's own frequency is learned, at most.
-SAMPLE = 1 << 16
+#: Longest n-gram in words.
+ORDER = 3
+#: Frequency buckets of contexts: 0 for those never seen, then one for each power of two.
+BUCKETS = 66
 _PIECE = 4 << 20
-_GAP = np.uint8(32)
+#: Bytes of text whose n-grams one task counts, on average.
+_OWNED = 32 << 20
+_START, _END, _ODD = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F), np.uint64(0x9E3779B97F4A7C15)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Small integers as planes of equal-weight bytes, whose zeros compress well."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Integers as planes of equal-weight bytes, as many as the largest needs."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+    return bytes([width]) + planes.T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view("<u8").ravel()
+
 
+def _joined(parts: list[bytes]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *map(_unpacked, parts)])
 
-def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
-    arrays = [np.frombuffer(x, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel() for x in column.to_pylist()]
-    return np.concatenate(arrays).astype(np.int64)
+
+def word_grams(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keys of the n-grams that end at each word of each text and at the text's end; one row for each length.
+
+    ``sizes`` has the tokens of each text: its words and its end.  Before a text
+    there are only starts.  The two lowest bits of a key are the length.
+    """
+    first = np.cumsum(sizes + ORDER - 1) - sizes
+    line = np.full(int(sizes.sum()) + (ORDER - 1) * len(sizes), _START)
+    line[ranges(first, sizes - 1)] = hashes
+    line[first + sizes - 1] = _END
+    at = ranges(first, sizes)
+    out, key = np.empty((ORDER, len(at)), np.uint64), np.zeros(len(at), np.uint64)
+    for back in range(ORDER):
+        key = mixed(key * _ODD + line[at - back])
+        out[back] = key & ~np.uint64(3) | np.uint64(back + 1)
+    return out
+
+
+def estimates(counts: np.ndarray, sizes: np.ndarray, tokens: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each n-gram after its context, and the context's frequency bucket, from the counts of n-grams.
+
+    A context was seen as often as the shorter n-gram that it is; the starts
+    before a text were seen once for each of ``texts``.
+    """
+    contexts = np.empty_like(counts)
+    contexts[0] = tokens
+    contexts[1:, 1:] = counts[:-1, :-1]
+    contexts[1:, np.cumsum(sizes) - sizes] = texts
+    known = np.maximum(contexts, 1)
+    return counts / known, np.where(contexts > 0, np.log2(known).astype(int) + 1, 0)
 
 
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word and the gap after it, the run of ``ORDER`` bytes that ends there; and its word.
+def chances(share: np.ndarray, bucket: np.ndarray, weights: np.ndarray, words: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each length, what its own estimate and what the shorter ones add to each token's probability.
 
-    Before a word there are only gaps, so what comes first depends on nothing else.
+    Below single words all ``words`` known ones and the event of any other are equally likely.
     """
-    pad = b" " * (ORDER - 1)
-    data = np.frombuffer(pad + pad.join(words) + pad, np.uint8).astype(np.uint64)
-    size = np.array([len(w) for w in words], np.int64)
-    first = np.cumsum(size + len(pad)) - size
-    at = ranges(first, size + 1)
-    key = np.zeros(len(at), np.uint64)
-    for back in range(ORDER - 1, -1, -1):
-        key = (key << np.uint64(8)) | data[at - back]
-    return key, np.repeat(np.arange(len(words)), size + 1)
-
-
-def _last(grams: np.ndarray, size: int) -> np.ndarray:
-    """The last ``size`` bytes of each n-gram."""
-    return grams & np.uint64((1 << 8 * size) - 1)
-
-
-class _Estimates(NamedTuple):
-    """Maximum-likelihood estimates of one n-gram length and how often each context was seen."""
-
-    grams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    seen: np.ndarray
-
-    @classmethod
-    def of(cls, grams: np.ndarray, counts: np.ndarray) -> _Estimates:
-        """From ascending ``grams``; those that were not counted are left out."""
-        grams, counts = grams[counts > 0], counts[counts > 0]
-        contexts, of = np.unique(grams >> np.uint64(8), return_inverse=True)
-        seen = np.bincount(of, counts, len(contexts))
-        return cls(grams, counts / seen[of] if len(grams) else counts, contexts, seen)
-
-    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Share of each n-gram after its context, and the context's frequency bucket (0: never seen)."""
-        out = []
-        for keys, values, wanted in (
-            (self.grams, self.shares, grams),
-            (self.contexts, self.seen, grams >> np.uint64(8)),
-        ):
-            at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-            out.append(np.where(keys[at] == wanted, values[at], 0) if len(keys) else np.zeros(len(wanted)))
-        return out[0], np.where(out[1] > 0, np.log2(np.maximum(out[1], 1)).astype(int) + 1, 0)
-
-
-class InterpolatedModel(NamedTuple):
-    """Estimates for lengths 1 to ``ORDER`` and ``weights[length - 1, bucket]`` of each."""
-
-    estimates: list[_Estimates]
-    weights: np.ndarray
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log probability of each word with the gap that ends it; the empty word is the end of a text."""
-        grams, word = word_grams(words)
-        distinct, of = np.unique(grams, return_inverse=True)
-        chance = np.full(len(distinct), 1 / 256)
-        for size, (estimates, weights) in enumerate(zip(self.estimates, self.weights), 1):
-            share, bucket = estimates.look_up(_last(distinct, size))
-            chance = weights[bucket] * share + (1 - weights[bucket]) * chance
-        return np.bincount(word, np.log10(chance)[of], len(words))
-
-
-def fit_weights(estimates: list[_Estimates], grams: np.ndarray, counts: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Weight of each length's estimate for each frequency bucket, learned on held-out n-grams of full length.
-
-    A bucket without held-out n-grams keeps the weight it starts with; contexts
+    own, lower = [], []
+    chance = np.full(share.shape[1], 1 / (words + 1))
+    for n in range(ORDER):
+        weight = weights[n][bucket[n]]
+        own.append(weight * share[n])
+        lower.append((1 - weight) * chance)
+        chance = own[n] + lower[n]
+    return own, lower
+
+
+def expected_uses(share: np.ndarray, bucket: np.ndarray, weights: np.ndarray, words: int) -> np.ndarray:
+    """For each length and bucket, how many tokens got as far down as it and how many of them it explains."""
+    own, lower = chances(share, bucket, weights, words)
+    out, reach = np.zeros((2, ORDER, BUCKETS)), np.ones(share.shape[1])
+    for n in range(ORDER - 1, -1, -1):
+        taken = reach * own[n] / (own[n] + lower[n])
+        out[0, n] = np.bincount(bucket[n], reach, BUCKETS)
+        out[1, n] = np.bincount(bucket[n], taken, BUCKETS)
+        reach = reach - taken
+    return out
+
+
+def fit_weights(seen: DataFrame, tokens: int, texts: int, words: int, rounds: int = 20) -> np.ndarray:
+    """Weight of each length's estimate for each frequency bucket, learned on all held-out tokens.
+
+    A bucket without held-out tokens keeps the weight it starts with; contexts
     that were never seen have none.
     """
-    looked = [e.look_up(_last(grams, size)) for size, e in enumerate(estimates, 1)]
-    weights = np.full((len(estimates), 66), 0.5)
+    weights = np.full((ORDER, BUCKETS), 0.5)
     weights[:, 0] = 0
-    for _ in range(rounds):
-        chance, parts = np.full(len(grams), 1 / 256), []
-        for (share, bucket), weight in zip(looked, weights):
-            parts.append((weight[bucket] * share, (1 - weight[bucket]) * chance))
-            chance = parts[-1][0] + parts[-1][1]
-        reach = counts.astype(float)
-        for size in range(len(estimates) - 1, -1, -1):
-            own, lower = parts[size]
-            taken = reach * own / (own + lower)
-            bucket = looked[size][1]
-            tried, used = np.bincount(bucket, reach, 66), np.bincount(bucket, taken, 66)
-            known = (tried > 0) & (np.arange(66) > 0)
-            weights[size, known] = np.clip(used[known] / tried[known], 1e-6, 1 - 1e-6)
-            reach = reach - taken
-    return weights
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, ORDER, BUCKETS))
+        for batch in batches:
+            for sizes, counts in zip(*(batch.column(c).to_pylist() for c in ("held_sizes", "others"))):
+                sizes = _unpacked(sizes).astype(np.int64)
+                share, bucket = estimates(_unpacked(counts).reshape(ORDER, -1), sizes, tokens, texts)
+                total += expected_uses(share, bucket, weights, words)
+        yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
-def fit_word_weight(own: np.ndarray, spelled: np.ndarray, counts: np.ndarray, rounds: int = 50) -> float:
-    """How much a word's own frequency counts beside its spelling, learned on held-out ``counts``."""
-    weight = 0.5
-    for _ in range(rounds if counts.sum() else 0):
-        taken = weight * own / (weight * own + (1 - weight) * spelled)
-        weight = float(np.clip(taken @ counts / counts.sum(), 1e-6, 1 - 1e-6))
-    return weight
+    held = seen.where("n_held > 0").select("held_sizes", "others")
+    for _ in range(rounds):
+        parts = held.mapInArrow(add_up, "sums binary").collect()
+        tried, used = sum((np.frombuffer(r["sums"]) for r in parts), np.zeros(weights.size * 2)).reshape(2, ORDER, BUCKETS)
+        known = tried > 0
+        known[:, 0] = False
+        before = weights.copy()
+        weights[known] = np.clip(used[known] / tried[known], 1e-6, 1 - 1e-6)
+        if (np.abs(weights - before) * tried).sum() <= 1e-3 * tried[-1].sum():
+            break
+    return weights
 
 
-def _send_words(owners: int, kind: pa.DataType):
-    """Rows for each piece of text: one with its documents, and one for each owner of some of its words."""
+def _send_grams(owners: int, kind: pa.DataType):
+    """Rows for each piece of text: one with its words, and one for each owner of some of its n-grams."""
+    blobs = ("flags", "sizes", "names", "words", "grams", "learned", "held")
+    schema = pa.schema(
+        [("piece", pa.int64()), ("owner", pa.int64()), ("doc_id", pa.list_(kind)), *((c, pa.binary()) for c in blobs)]
+    )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text", _PIECE):
-            texts = texts_of(piece.column("text"))
-            words = words_of(texts, SPACED)
+        part = TaskContext.get().partitionId() << 32
+        for number, piece in enumerate(pieces(batches, "text", _PIECE), part):
+            words = words_of(texts_of(piece.column("text")), SPACED)
+            sizes = np.diff(words.bounds) + 1
             learns, holds = (piece.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("learns", "holds"))
-            hashes, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-            pairs, times = np.unique(of * texts.count + words.text, return_counts=True)
-            word, doc = np.divmod(pairs, max(texts.count, 1))
-            counts = {
-                "learned": np.bincount(word, times * learns[doc], len(hashes)),
-                "held": np.bincount(word, times * learns[doc] * holds[doc], len(hashes)),
-                "holders": np.bincount(word, minlength=len(hashes)),
-            }
-            size = words.end[first] - words.start[first] + 1
-            spelled = np.append(LOWER[texts.data], _GAP)[ranges(words.start[first], size)] if len(size) else texts.data
-            ends = np.cumsum(size)
-            spelled[ends - 1] = _GAP
-            owner = ((hashes >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
-            name = int.from_bytes(np.random.default_rng().bytes(8), "little", signed=True)
-            rows = [{"piece": name, "owner": -1, "doc_id": piece.column("doc_id").to_pylist(), "words": np.diff(words.bounds).astype("<i8").tobytes()}]
+            holds = holds * learns
+            grams, of = np.unique(word_grams(words.hashes, sizes).ravel(), return_inverse=True)
+            learned, held = (np.bincount(of, np.tile(np.repeat(x, sizes), ORDER), len(grams)) for x in (learns, holds))
+            names, word = np.unique(words.hashes, return_inverse=True)
+            rows = [
+                {
+                    "piece": number,
+                    "owner": number % owners,
+                    "doc_id": piece.column("doc_id").to_pylist(),
+                    "flags": (learns + holds).astype(np.uint8).tobytes(),
+                    "sizes": _packed(sizes),
+                    "names": names.tobytes(),
+                    "words": _packed(word),
+                }
+            ]
+            owner = ((grams >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
             edges = np.searchsorted(owner, np.arange(owners + 1))
-            bytes_at, pairs_at = np.append(0, ends), np.searchsorted(word, np.arange(len(hashes) + 1))
             for i in np.flatnonzero(np.diff(edges)):
-                a, b = edges[i], edges[i + 1]
-                held = slice(pairs_at[a], pairs_at[b])
+                own = slice(edges[i], edges[i + 1])
                 rows.append(
                     {
-                        "piece": name,
+                        "piece": number,
                         "owner": int(i),
-                        "words": spelled[bytes_at[a] : bytes_at[b] - 1].tobytes(),
-                        **{c: _packed(n[a:b]) for c, n in counts.items()},
-                        "docs": _packed(doc[held]),
-                        "times": _packed(times[held]),
+                        "grams": _packed(np.diff(grams[own], prepend=np.uint64(0))),
+                        "learned": _packed(learned[own]),
+                        "held": _packed(held[own]),
                     }
                 )
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    blobs = ("words", "learned", "held", "holders", "docs", "times")
-    schema = pa.schema(
-        [("piece", pa.int64()), ("owner", pa.int64()), ("doc_id", pa.list_(kind)), *((c, pa.binary()) for c in blobs)]
-    )
     return send
 
 
-def _gathered(table: pa.Table) -> tuple[list[bytes], np.ndarray]:
-    """The distinct words that were sent to one owner, and which of them each sent word is."""
-    sent = pa.array(b" ".join(table.column("words").to_pylist()).split(b" "), pa.binary()).dictionary_encode()
-    return sent.dictionary.to_pylist(), sent.indices.to_numpy()
-
-
-def _sample(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` words, the most frequent half of them and some others, and how many words each stands for."""
-    order = np.argsort(-counts, kind="stable")
-    if len(order) <= size:
-        return order, np.ones(len(order), np.int64)
-    top, rest = np.split(order, [size // 2])
-    step = -(-len(rest) // (size - size // 2))
-    return np.append(top, rest[::step]), np.append(np.ones(len(top), np.int64), np.full(len(rest[::step]), step))
+def _count_grams(table: pa.Table) -> pa.Table:
+    """The rows of one owner with the counts of the whole corpus in place of each piece's.
 
-
-def _count_grams(table: pa.Table, sample: int) -> pa.Table:
-    """N-grams of one owner's learned words.
-
-    Size 0 stands for tokens and -1 for distinct words.  Rows of size -2 are a
-    ``sample`` of words, and their ``gram`` says how many words each stands for.
+    The first row also has how many distinct words were learned, and how many without the held-out texts.
     """
-    words, of = _gathered(table)
-    learned, held = (np.bincount(of, _unpacked(table.column(c)), len(words)) for c in ("learned", "held"))
-    known = np.flatnonzero(learned)
-    grams, word = word_grams([words[i] for i in known])
-    out = [(0, np.zeros(1, np.uint64), [learned.sum()], [held.sum()]), (-1, np.zeros(1, np.uint64), [len(known)], [0])]
-    distinct, at = np.unique(grams, return_inverse=True)
-    sums = [np.bincount(at, n[known][word], len(distinct)) for n in (learned, held)]
-    out.append((ORDER, distinct, *sums))
-    some, each = _sample(learned[known], sample)
-    out.append((-2, each.view(np.uint64), learned[known][some], held[known][some]))
-    spelled = [None] * (2 + len(distinct)) + [words[i] for i in known[some]]
+    sent = [x if x is None else np.cumsum(_unpacked(x), dtype=np.uint64) for x in table.column("grams").to_pylist()]
+    grams, of = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for x in sent if x is not None)]), return_inverse=True)
+    edges = np.cumsum([0, *(0 if x is None else len(x) for x in sent)])
+    totals = []
+    for name in ("learned", "held"):
+        counts = _joined([x for x in table.column(name).to_pylist() if x is not None])
+        totals.append(np.bincount(of, counts, len(grams)).astype(np.uint64))
+        back = [None if x is None else _packed(totals[-1][of[a:b]]) for x, a, b in zip(sent, edges, edges[1:])]
+        table = table.set_column(table.column_names.index(name), name, pa.array(back, pa.binary()))
+    word = grams & np.uint64(3) == 1
+    for name, counts in (("n_words", totals[0]), ("n_others", totals[0] - totals[1])):
+        first = np.zeros(table.num_rows, np.int64)
+        first[0] = np.count_nonzero(counts[word])
+        table = table.append_column(name, pa.array(first))
+    return table.drop_columns(["grams"])
+
+
+def _line_up(table: pa.Table) -> pa.Table:
+    """One row for a piece: the corpus counts of the n-grams that end at each of its tokens."""
+    table = table.sort_by("owner")
+    head = next(r for r in table.select(["flags", "sizes", "names", "words"]).to_pylist() if r["sizes"] is not None)
+    sizes, flags = _unpacked(head["sizes"]).astype(np.int64), np.frombuffer(head["flags"], np.uint8)
+    held = flags == 2
+    hashes = np.frombuffer(head["names"], np.uint64)[_unpacked(head["words"]).astype(np.int64)]
+    _, of = np.unique(word_grams(hashes, sizes).ravel(), return_inverse=True)
+    learned, kept_back = (_joined([x for x in table.column(c).to_pylist() if x is not None]) for c in ("learned", "held"))
+    tested = of.reshape(ORDER, -1)[:, np.repeat(held, sizes)]
     return pa.table(
         {
-            "word": pa.array(spelled, pa.binary()),
-            "size": np.concatenate([np.full(len(g), size) for size, g, *_ in out]),
-            "gram": np.concatenate([g for _, g, *_ in out]).view(np.int64),
-            "learned": np.concatenate([n for *_, n, _ in out]).astype(np.int64),
-            "held": np.concatenate([n for *_, n in out]).astype(np.int64),
+            "doc_id": table.column("doc_id").filter(table.column("doc_id").is_valid()),
+            "sizes": [_packed(sizes)],
+            "counts": [_packed(learned[of])],
+            "n_learned": [int(sizes[flags > 0].sum())],
+            "n_held": [int(sizes[held].sum())],
+            "held_sizes": [_packed(sizes[held])],
+            "others": [_packed((learned - kept_back)[tested].ravel())],
+            "n_words": [sum(table.column("n_words").to_pylist())],
+            "n_others": [sum(table.column("n_others").to_pylist())],
         }
     )
 
 
-def fit(grams: np.ndarray, learned: np.ndarray, held: np.ndarray) -> InterpolatedModel:
-    """A model of n-grams of full length: weights from what was ``held`` out of the estimates, then estimates from all."""
-
-    def estimates(counts: np.ndarray) -> list[_Estimates]:
-        out = []
-        for size in range(1, ORDER + 1):
-            short, of = np.unique(_last(grams, size), return_inverse=True)
-            out.append(_Estimates.of(short, np.bincount(of, counts, len(short))))
-        return out
-
-    tested = held > 0
-    return InterpolatedModel(estimates(learned), fit_weights(estimates(learned - held), grams[tested], held[tested]))
-
-
 def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | None = None) -> DataFrame:
     """The log10 probability of every whole text of ``docs``, by itself and under a plain word model.
 
@@ -265,98 +249,46 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
     word is then unknown.
     """
     kind = docs.schema["doc_id"].dataType
-    owners = owners or max(16, 2 * docs.rdd.getNumPartitions())
     rows = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns"), F.coalesce(holds, F.lit(False)).alias("holds"))
-    blobs = "words binary, learned binary, held binary, holders binary, docs binary, times binary"
-    sent = checkpoint(
-        rows.mapInArrow(
-            _send_words(owners, to_arrow_type(kind)),
-            f"piece bigint, owner bigint, doc_id array<{kind.simpleString()}>, {blobs}",
-        ),
-        "words",
-    )
-    owned = sent.where("owner >= 0")
-    counted = owned.select("owner", "words", "learned", "held").groupBy("owner").applyInArrow(
-        lambda table: _count_grams(table, max(2, SAMPLE // owners)),
-        "word binary, size bigint, gram bigint, learned bigint, held bigint",
-    )
-    grams = checkpoint(counted.groupBy("size", "gram", "word").agg(F.sum("learned").alias("learned"), F.sum("held").alias("held")), "grams")
-    texts = rows.where("learns").agg(F.count(F.lit(1)), F.count_if("holds")).first()
-    totals = {r["size"]: r for r in grams.where("size in (0, -1)").collect()}
-    tokens = texts[0] + (totals[0]["learned"] if 0 in totals else 0)
-    distinct = (1 if texts[0] else 0) + (totals[-1]["learned"] if -1 in totals else 0)
-    spelled = grams.where("size > 0")
-    least = RATE * (spelled.agg(F.sum("learned")).first()[0] or 0)
-    found = spelled.where(F.col("learned") >= least).orderBy("gram").toPandas()
-    end = np.uint64(int.from_bytes(b" " * ORDER, "big"))
-    model = fit(
-        np.append(found["gram"].to_numpy().astype(np.uint64), end),
-        np.append(found["learned"].to_numpy(), texts[0]),
-        np.append(found["held"].to_numpy(), texts[1]),
+    texts, held_texts, size = rows.agg(
+        F.count_if("learns"), F.count_if(F.col("learns") & F.col("holds")), F.sum(F.octet_length("text"))
+    ).first()
+    owners = owners or max(16, (size or 0) // _OWNED)
+    ids = f"doc_id array<{kind.simpleString()}>"
+    head = f"piece bigint, owner bigint, {ids}, flags binary, sizes binary, names binary, words binary"
+    sent = rows.mapInArrow(_send_grams(owners, to_arrow_type(kind)), f"{head}, grams binary, learned binary, held binary")
+    counted = sent.groupBy("owner").applyInArrow(
+        _count_grams, f"{head}, learned binary, held binary, n_words bigint, n_others bigint"
     )
-    words = grams.where("size = -2").toPandas()
-    learned, held = np.append(words["learned"], texts[0]), np.append(words["held"], texts[1])
-    each, spelled = np.append(words["gram"], 1), 10 ** model.log10([*map(bytes, words["word"]), b""])
-
-    def unknown(counts: np.ndarray) -> float:
-        """What the spellings leave for words that were not counted, which are one event."""
-        return max(1 - float((each * spelled)[counts > 0].sum()), 1e-3)
-
-    others = learned - held
-    weight = fit_word_weight(
-        others / max(tokens - texts[1] - (totals[0]["held"] if 0 in totals else 0), 1),
-        np.where(others > 0, np.maximum(spelled, 1e-300), unknown(others)),
-        held * each,
+    lined_up = counted.groupBy("piece").applyInArrow(
+        _line_up,
+        f"{ids}, sizes binary, counts binary, n_learned bigint, n_held bigint, held_sizes binary, others binary, n_words bigint, n_others bigint",
     )
-    rest = unknown(learned)
-
-    def log10(words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        spelled = np.where(counts > 0, 10 ** model.log10(words), rest)
-        return np.log10(weight * counts / max(tokens, 1) + (1 - weight) * spelled)
-
-    def score(table: pa.Table) -> pa.Table:
-        """Sums over one owner's words for each document of each piece."""
-        words, of = _gathered(table)
-        count = np.bincount(of, _unpacked(table.column("learned")), len(words))
-        values = np.stack([count > 0, np.log10(count + 1), log10(words, count)])
-        out, at = [], 0
-        for row in range(table.num_rows):
-            part = table.slice(row, 1)
-            holders, doc, times = (_unpacked(part.column(c)) for c in ("holders", "docs", "times"))
-            word = np.repeat(of[at : at + len(holders)], holders)
-            at += len(holders)
-            out.append([np.bincount(doc, v * times).astype("<f8").tobytes() for v in values[:, word]])
-        return pa.table(
-            {"piece": table.column("piece"), **{c: pa.array(x, pa.binary()) for c, x in zip(("known", "base", "own"), zip(*out))}}
-        )
-
-    last = float(log10([b""], np.array([texts[0]]))[0])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        """One row for each document of a piece from the sums that the owners of its words sent."""
-        ids = next(x for x in table.column("doc_id") if x.is_valid).values
-        words = np.frombuffer(next(x for x in table.column("words").to_pylist() if x is not None), "<i8")
-        sums = np.zeros((3, len(ids)))
-        for total, column in zip(sums, ("known", "base", "own")):
-            for part in table.column(column).to_pylist():
-                part = np.frombuffer(part or b"", "<f8")
-                total[: len(part)] += part
-        n = words + 1
-        base = sums[1] + np.log10(texts[0] + 1) - n * np.log10(tokens + distinct + 1)
-        return pa.table(
-            {
-                "doc_id": ids,
-                "n_tokens": n,
-                "n_known": np.rint(sums[0]).astype(np.int64) + int(texts[0] > 0),
-                "train_tokens": np.full(len(n), tokens),
-                "base_score": base,
-                "score": sums[2] + last,
-            }
-        )
-
-    sums = owned.drop("doc_id").groupBy("owner").applyInArrow(score, "piece bigint, known binary, base binary, own binary")
-    whole = sent.where("owner < 0").select("piece", "doc_id", "words").unionByName(sums, allowMissingColumns=True)
-    return whole.groupBy("piece").applyInArrow(
-        add_up,
+    seen = checkpoint(lined_up, "seen")
+    totals = seen.agg(*(F.sum(c) for c in ("n_learned", "n_held", "n_words", "n_others"))).first()
+    tokens, held_tokens, words, other_words = (x or 0 for x in totals)
+    weights = fit_weights(seen, tokens - held_tokens, texts - held_texts, other_words)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sizes, counts = (_unpacked(batch.column(c)[row].as_py()) for c in ("sizes", "counts"))
+                sizes, counts = sizes.astype(np.int64), counts.reshape(ORDER, -1)
+                own, lower = chances(*estimates(counts, sizes, tokens, texts), weights, words)
+                first = np.cumsum(sizes) - sizes
+                base = np.log10((counts[0] + 1.0) / (tokens + words + 1))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch.column("doc_id")[row].values,
+                        "n_tokens": sizes,
+                        "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first),
+                        "train_tokens": np.full(len(sizes), tokens),
+                        "base_score": np.add.reduceat(base, first),
+                        "score": np.add.reduceat(np.log10(own[-1] + lower[-1]), first),
+                    }
+                )
+
+    return seen.select("doc_id", "sizes", "counts").mapInArrow(
+        score,
         f"doc_id {kind.simpleString()}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
