@@ -3,6 +3,9 @@
 Stated rules fit a host, its subdomains and a path.  URLs they decide are the
 labels: FP-growth mines the token combinations that go with blocked ones, and
 pruned by support and confidence they judge the URLs that no stated rule fits.
+What the stated rules are made of is not mined, as it would repeat them without
+their limits, and a mined rule has to hold on several hosts that have both
+verdicts.
 """
 
 from __future__ import annotations
@@ -71,6 +74,33 @@ def mine_block_rules(labelled: DataFrame, support: float, confidence: float, lif
     return kept
 
 
+def stated_tokens(rules: Sequence[UrlRule]) -> list[str]:
+    """The tokens that ``rules`` consist of: their hosts with the domains above, and their path segments."""
+    domains = {r.host.split(".", n)[-1] for r in rules for n in range(r.host.count(".") + 1)}
+    segments = {x for r in rules for x in r.path.split("/") if x}
+    return sorted([f"host:{x}" for x in domains] + [f"path:{x}" for x in segments])
+
+
+def confirmed_rules(
+    labelled: DataFrame, rules: list[tuple[list[str], float]], confidence: float
+) -> list[tuple[list[str], float]]:
+    """Those of ``rules`` that are as sure on hosts with both verdicts, whichever one of these is left out.
+
+    A host with one verdict alone says nothing about what its URLs are made of.
+    """
+    if not rules:
+        return []
+    block = F.col("verdict") == BLOCK
+    both = labelled.groupBy("host").agg(F.bool_or(block).alias("some"), F.bool_and(block).alias("all"))
+    fits = F.array(*(F.when(F.size(F.array_except(F.array(*map(F.lit, c)), "tokens")) == 0, i) for i, (c, _) in enumerate(rules)))
+    each = labelled.select("host", "verdict", F.explode(F.array_compact(fits)).alias("rule"))
+    counts = each.groupBy("rule", "host").agg(F.count(F.lit(1)).alias("n"), F.count_if(block).alias("n_blocked"))
+    counts = counts.join(both.where("some and not all"), "host")
+    above = F.col("n_blocked") - confidence * F.col("n")
+    sure = counts.groupBy("rule").agg(F.count(F.lit(1)).alias("hosts"), (F.sum(above) - F.max(above)).alias("least"))
+    return [rules[r["rule"]] for r in sure.where("hosts > 1 and least >= -1e-9").orderBy("rule").collect()]
+
+
 def _blocked(tokens: str, rules: list[tuple[list[str], float]]) -> Column:
     """Whether all tokens of a mined rule are there; rules are looked up by their most telling token."""
     index = defaultdict(list)
@@ -110,6 +140,8 @@ def judge_urls(
     rule = F.coalesce(*(F.when(fit, F.lit(r.host + r.path)) for fit, r in zip(fits, stated)), F.lit(None).cast("string"))
     verdict = F.coalesce(*(F.when(fit, F.lit(r.verdict)) for fit, r in zip(fits, stated)), F.lit(None).cast("string"))
     judged = rows.withColumns({"rule": rule, "verdict": verdict, "tokens": url_tokens("host", "path")})
-    labelled = checkpoint(judged.where("verdict is not null").select("tokens", "verdict"), "labelled-urls")
-    mined = F.when(_blocked("tokens", mine_block_rules(labelled, support, confidence)), BLOCK).otherwise(ALLOW)
+    telling = F.array_except("tokens", F.array(*map(F.lit, stated_tokens(rules))).cast("array<string>")).alias("tokens")
+    labelled = checkpoint(judged.where("verdict is not null").select("host", telling, "verdict"), "labelled-urls")
+    found = confirmed_rules(labelled, mine_block_rules(labelled, support, confidence), confidence)
+    mined = F.when(_blocked("tokens", found), BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", mined)).drop("tokens")
