@@ -121,14 +121,15 @@ def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     before it in its cell.  ``members`` has a row for each class and band, and
     the ``size`` of that band's group.  Bands that many classes
     share are cut into blocks, and each two blocks meet in a cell of their own,
-    so no task gets a whole group.
+    so no task gets a whole group.  Pairs that share several bands are found in
+    each and returned once.
     """
     cells = (
         members.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "node", "band", "nth", "n_shingles", "slots", "component",
+            "node", "band", "n_shingles", "slots", "component",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("upper"),
@@ -141,7 +142,7 @@ def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
         order = np.lexsort(keys.T[::-1])
         keys, nodes = keys[order], table.column("node").take(pa.array(order))
         slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(order), -1)[order]
-        size, upper, nth = (table.column(c).to_numpy()[order] for c in ("n_shingles", "upper", "nth"))
+        size, upper = (table.column(c).to_numpy()[order] for c in ("n_shingles", "upper"))
         group = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()[order]
         found = [np.empty((2, 0), np.int64)]
         for first, after in _runs(keys):
@@ -154,14 +155,11 @@ def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
                 near = np.flatnonzero(fits)
                 if not len(near):
                     continue
-                same = slots[near + first] == slots[i]
-                like = same.mean(axis=1)
+                like = (slots[near + first] == slots[i]).mean(axis=1)
                 if nearest:
                     best = like.argmax()
-                    near = near[[best]] if like[best] >= similarity - SLACK else near[:0]
-                else:
-                    shared = same.reshape(len(near), BANDS, ROWS).all(axis=2).argmax(axis=1)
-                    near = near[(like >= similarity - SLACK) & (shared == nth[i])]
+                    near, like = near[[best]], like[[best]]
+                near = near[like >= similarity - SLACK]
                 found.append(np.stack([near + first, np.full(len(near), i)]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
@@ -200,7 +198,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     fields = "n_shingles bigint, node binary, bands array<bigint>, slots binary"
     signed = checkpoint(map_texts(keyed, fields, _signed, keep=["doc_id", "text_hash"]), "signatures")
     classes = checkpoint(signed.where("node is not null").dropDuplicates(["node"]), "classes")
-    banded = classes.select("node", F.posexplode("bands").alias("nth", "band"))
+    banded = classes.select("node", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = checkpoint(banded.join(sizes, "band").join(classes.select("node", "n_shingles", "slots"), "node"), "members")
     compared = members.select("node").distinct()
