@@ -42,10 +42,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 4096; returns the pieces with a checksum of their ids."""
+    """Place every token in a sequence of 4096; returns the pieces with their ids."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.token_pieces(docs, tokenizer, end_id=2).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(pieces)
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer, end_id=2))
 
 
 STAGES = [
