@@ -5,9 +5,9 @@ Equal strings pick equal anchors, though: the least hash among the short runs
 inside them.  So the starts that share an anchor form one stretch, stretches are
 counted by their hashes first, and only those whose anchor also occurs in other
 surroundings are sent, once each, to the task that owns the anchor.  There the
-suffixes are sorted: a multikey quicksort orders them to a shallow depth, and
-what still agrees is told apart as in a blind trie, which skips all that a group
-has in common and branches where its members differ.
+suffixes are grouped by eight bytes at a time: each step sorts the groups that
+are left by their next bytes and drops suffixes that are alone.  Past a shallow
+depth, groups whose next bytes all agree are not sorted again.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from linesmith.session import checkpoint
 
 #: Bytes of the runs whose least hash is the anchor.
 ANCHOR = 64
-#: Bytes to which suffixes are ordered by quicksort before groups are split as a trie.
+#: Bytes after which groups are sorted only where their members differ.
 SHALLOW = 16
 _GROUP_BYTES = 4 << 20
 _HIGH = np.uint64(0xFFFFFFFF << 32)
