@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, interpolation, language, minhash, packing, quality, repeats, rules, secrets, urls
+from linesmith.llm import decontaminate, interpolation, language, lines, minhash, packing, quality, repeats, rules, secrets, urls
 from linesmith.session import checkpoint
 
 
@@ -131,3 +131,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses when every passage of 200 bytes that occurs elsewhere is removed."""
     cut = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when lines that ten or more documents have are removed everywhere."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = lines.find_shared_lines(docs, least_docs=10, keep_first=False)
+    kept = lines.kept_text(F.col("text"), F.col("kept_lines"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
