@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, interpolation, language, lines, minhash, packing, quality, repeats, rules, secrets, urls
+from linesmith.llm import decontaminate, divergence, interpolation, language, lines, minhash, packing, quality, repeats, rules, secrets, urls
 from linesmith.session import checkpoint
 
 
@@ -139,3 +139,9 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = lines.find_shared_lines(docs, least_docs=10, keep_first=False)
     kept = lines.kept_text(F.col("text"), F.col("kept_lines"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language in ``documents`` differ from each other and from the language, by their terms."""
+    docs = _table(spark, tables_dir, "documents").select("text", "lang", "source")
+    return divergence.compare_sources(docs, top_terms=200)
