@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.llm import decontaminate, divergence, interpolation, language, lines, minhash, packing, quality, repeats, rules, secrets, urls
+from linesmith.llm import (
+    collocations,
+    decontaminate,
+    divergence,
+    interpolation,
+    language,
+    lines,
+    minhash,
+    packing,
+    quality,
+    repeats,
+    rules,
+    secrets,
+    urls,
+)
 from linesmith.session import checkpoint
 
 
@@ -145,3 +159,9 @@ def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the sources of each language in ``documents`` differ from each other and from the language, by their terms."""
     docs = _table(spark, tables_dir, "documents").select("text", "lang", "source")
     return divergence.compare_sources(docs, top_terms=200)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 2,000 phrases of two or three words of each language in ``documents``, by how firmly they belong together."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return collocations.find_collocations(docs, longest=3, least=10, contained=50, top=2000)
