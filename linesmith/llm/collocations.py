@@ -27,6 +27,8 @@ from linesmith.session import checkpoint
 
 #: Bits of the table that marks frequent fingerprints, as a power of two: 16 MB.
 TABLE_BITS = 27
+#: Tasks add up this many fingerprints before they send them.
+HELD = 1 << 22
 
 #: Bytes that end a phrase, and those inside words.
 STOPS = np.zeros(256, dtype=bool)
@@ -112,6 +114,27 @@ def _counted(piece: pa.RecordBatch, size: int, frequent: np.ndarray | None) -> I
         )
 
 
+def _added(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """``rows`` with neighbours of the same fingerprint added up; the first keeps its pointer."""
+    table = pa.Table.from_batches(rows).combine_chunks()
+    key, proof, n = (table.column(c).to_numpy() for c in ("key", "proof", "n"))
+    first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])))
+    return table.take(pa.array(first)).set_column(2, "n", pa.array(np.add.reduceat(n, first))).combine_chunks().to_batches()[0]
+
+
+def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What a task sends: counts of ``HELD`` rows at a time added up."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        held += [] if batch is None else [batch]
+        count = sum(b.num_rows for b in held)
+        if count > (0 if batch is None else HELD):
+            rows = pa.Table.from_batches(held).combine_chunks()
+            order = np.argsort(rows.column("key").to_numpy())
+            yield _added(rows.take(pa.array(order)).combine_chunks().to_batches())
+            held = []
+
+
 def _summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Rows of ``least`` occurrences or more from batches sorted by fingerprint; an open sum goes on to the next batch."""
     held = None
@@ -119,13 +142,9 @@ def _summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
         rows = [b for b in (held, batch) if b is not None and b.num_rows]
         if not rows:
             continue
-        table = pa.Table.from_batches(rows).combine_chunks()
-        key, proof, n = (table.column(c).to_numpy() for c in ("key", "proof", "n"))
-        first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])))
-        total = pa.array(np.add.reduceat(n, first))
-        done = table.take(pa.array(first)).set_column(2, "n", total).combine_chunks().to_batches()[0]
+        done = _added(rows)
         if batch is not None:
-            held, done = done.slice(len(first) - 1), done.slice(0, len(first) - 1)
+            held, done = done.slice(done.num_rows - 1), done.slice(0, done.num_rows - 1)
         yield done.filter(pa.array(done.column("n").to_numpy() >= least))
 
 
@@ -156,7 +175,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     for size in range(1, longest + 1):
 
         def count(batches: Iterator[pa.RecordBatch], size: int = size, marked: np.ndarray | None = marked):
-            return chain.from_iterable(_counted(piece, size, marked) for piece in pieces(batches, "text", 4 << 20))
+            return _combined(chain.from_iterable(_counted(p, size, marked) for p in pieces(batches, "text", 4 << 20)))
 
         counted = rows.mapInArrow(count, _FOUND).repartition("key").sortWithinPartitions("key", "proof")
         frequent = checkpoint(counted.mapInArrow(lambda batches: _summed(batches, least), _FOUND), "fingerprints")
