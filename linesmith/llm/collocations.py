@@ -28,7 +28,7 @@ from linesmith.session import checkpoint
 #: Bits of the table that marks frequent fingerprints, as a power of two: 16 MB.
 TABLE_BITS = 27
 #: Tasks add up this many fingerprints before they send them.
-HELD = 1 << 22
+HELD = 1 << 21
 
 #: Bytes that end a phrase, and those inside words.
 STOPS = np.zeros(256, dtype=bool)
@@ -114,12 +114,15 @@ def _counted(piece: pa.RecordBatch, size: int, frequent: np.ndarray | None) -> I
         )
 
 
-def _added(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """``rows`` with neighbours of the same fingerprint added up; the first keeps its pointer."""
-    table = pa.Table.from_batches(rows).combine_chunks()
+def _added(rows: list[pa.RecordBatch], ordered: bool = True) -> pa.RecordBatch:
+    """``rows`` by fingerprint, equal ones added up; the first keeps its pointer.  ``ordered`` rows are so already."""
+    table = pa.Table.from_batches(rows)
     key, proof, n = (table.column(c).to_numpy() for c in ("key", "proof", "n"))
+    order = np.arange(len(key)) if ordered else np.argsort(key)
+    key, proof = key[order], proof[order]
     first = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (proof[1:] != proof[:-1])))
-    return table.take(pa.array(first)).set_column(2, "n", pa.array(np.add.reduceat(n, first))).combine_chunks().to_batches()[0]
+    kept = table.take(pa.array(order[first])).set_column(2, "n", pa.array(np.add.reduceat(n[order], first)))
+    return kept.combine_chunks().to_batches()[0]
 
 
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,11 +130,8 @@ def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
         held += [] if batch is None else [batch]
-        count = sum(b.num_rows for b in held)
-        if count > (0 if batch is None else HELD):
-            rows = pa.Table.from_batches(held).combine_chunks()
-            order = np.argsort(rows.column("key").to_numpy())
-            yield _added(rows.take(pa.array(order)).combine_chunks().to_batches())
+        if sum(b.num_rows for b in held) > (0 if batch is None else HELD):
+            yield _added(held, ordered=False)
             held = []
 
 
@@ -175,7 +175,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     for size in range(1, longest + 1):
 
         def count(batches: Iterator[pa.RecordBatch], size: int = size, marked: np.ndarray | None = marked):
-            return _combined(chain.from_iterable(_counted(p, size, marked) for p in pieces(batches, "text", 4 << 20)))
+            return _combined(chain.from_iterable(_counted(p, size, marked) for p in pieces(batches, "text", 2 << 20)))
 
         counted = rows.mapInArrow(count, _FOUND).repartition("key").sortWithinPartitions("key", "proof")
         frequent = checkpoint(counted.mapInArrow(lambda batches: _summed(batches, least), _FOUND), "fingerprints")
