@@ -5,13 +5,14 @@ cost nothing further.  Signatures of the classes are cut into bands; classes
 that share a band are compared in blocks of bounded size, and pairs whose
 signatures look alike are checked on their full shingle sets.  A first round
 checks only the most alike partner of each class, which joins dense groups into
-one component; the second checks all pairs that are still apart.
+one component.  The second gathers the classes that look alike and are still
+apart: their texts meet in blocks, are compared there, and only links leave.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from linesmith.session import checkpoint
 BANDS, ROWS = 25, 5
 #: How far an estimated similarity may fall short of the true one: four standard errors.
 SLACK = 0.13
-#: Classes that share a band are compared in blocks of this many.
-BLOCK = 256
+#: The first round looks for the most alike class among this many that share a band.
+NEAR_BLOCK = 256
+#: Later, signatures are compared in blocks of this many and whole texts in smaller ones.
+BLOCK, TEXT_BLOCK = 4096, 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.uint64(2**64 - 1)
@@ -114,59 +117,132 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *edges.tolist()], [*edges.tolist(), len(values)])
 
 
-def _alike(members: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Pairs of classes that share a band, are in different components and have signatures that look alike.
+def _cells(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """``rows`` dealt to cells in which every two of the same ``group`` meet; ``members`` says how many a group has.
 
-    With ``nearest``, a class is paired only with the most alike one of those
-    before it in its cell.  ``members`` has a row for each class and band, and
-    the ``size`` of that band's group.  Bands that many classes
-    share are cut into blocks, and each two blocks meet in a cell of their own,
-    so no task gets a whole group.  Pairs that share several bands are found in
-    each and returned once.
+    A group is cut into blocks of about ``size`` rows, and each two blocks meet
+    in a cell of their own, ``low`` and ``high``, so no task gets a whole group.
+    ``upper`` tells the two apart.
     """
-    cells = (
-        members.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    blocked = (
+        rows.withColumn("blocks", F.ceil(F.col("members") / size).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "node", "band", "n_shingles", "slots", "component",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            (F.col("block") > F.col("other")).alias("upper"),
+        .withColumns(
+            {
+                "low": F.least("block", "other"),
+                "high": F.greatest("block", "other"),
+                "upper": F.col("block") > F.col("other"),
+            }
         )
     )
-    groups = 16 + members.count() // 2_000
+    return blocked.withColumnRenamed(group, "band").drop("members", "blocks", "block", "other")
+
+
+def _candidates(table: pa.Table, similarity: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row of some cells, the earlier rows it may be linked with and how alike their signatures are.
+
+    Rows are numbered in the order of the table, whose cells must lie together.
+    Rows of one component, and those whose sizes differ too much, are no candidates.
+    """
+    keys = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in ("band", "low", "high")])
+    slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(keys), -1)
+    size, upper = (table.column(c).to_numpy() for c in ("n_shingles", "upper"))
+    group = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+    for first, after in _runs(keys):
+        across = keys[first, 1] != keys[first, 2]
+        for i in range(first + 1, after):
+            rest = slice(first, i)
+            fits = (group[rest] != group[i]) & (size[rest] >= similarity * size[i]) & (similarity * size[rest] <= size[i])
+            if across:
+                fits &= upper[rest] != upper[i]
+            near = np.flatnonzero(fits) + first
+            if len(near):
+                like = (slots[near] == slots[i]).mean(axis=1)
+                alike = like >= similarity - SLACK
+                if alike.any():
+                    yield i, near[alike], like[alike]
+
+
+class _Sets:
+    """Which rows of a table are connected so far."""
+
+    def __init__(self, count: int):
+        self.top = np.arange(count)
+
+    def root(self, i: int) -> int:
+        while self.top[i] != i:
+            self.top[i] = i = self.top[self.top[i]]
+        return int(i)
+
+    def join(self, i: int, j: int) -> bool:
+        """Connect two rows; false if they were connected before."""
+        i, j = self.root(i), self.root(j)
+        self.top[max(i, j)] = min(i, j)
+        return i != j
+
+
+def _compared(cells: DataFrame, choose: Callable[[pa.Table], Iterator[tuple[int, int, float]]]) -> DataFrame:
+    """The pairs of nodes that ``choose`` finds among the rows of each cell: ``a`` below ``b``, and how alike they look."""
+    count = 16 + cells.count() // 2_000
 
     def compare(table: pa.Table) -> pa.Table:
-        keys = np.column_stack([table.column(c).to_numpy().astype(np.int64) for c in ("band", "low", "high")])
-        order = np.lexsort(keys.T[::-1])
-        keys, nodes = keys[order], table.column("node").take(pa.array(order))
-        slots = np.frombuffer(b"".join(table.column("slots").to_pylist()), np.uint8).reshape(len(order), -1)[order]
-        size, upper = (table.column(c).to_numpy()[order] for c in ("n_shingles", "upper"))
-        group = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()[order]
-        found = [np.empty((2, 0), np.int64)]
-        for first, after in _runs(keys):
-            across = keys[first, 1] != keys[first, 2]
-            for i in range(first + 1, after):
-                rest = slice(first, i)
-                fits = (group[rest] != group[i]) & (size[rest] >= similarity * size[i]) & (similarity * size[rest] <= size[i])
-                if across:
-                    fits &= upper[rest] != upper[i]
-                near = np.flatnonzero(fits)
-                if not len(near):
-                    continue
-                like = (slots[near + first] == slots[i]).mean(axis=1)
-                if nearest:
-                    best = like.argmax()
-                    near, like = near[[best]], like[[best]]
-                near = near[like >= similarity - SLACK]
-                found.append(np.stack([near + first, np.full(len(near), i)]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": nodes.take(pa.array(a)), "b": nodes.take(pa.array(b))})
-
-    cell = F.pmod(F.xxhash64("band", "low", "high"), F.lit(groups))
-    pairs = cells.withColumn("cell", cell).groupBy("cell").applyInArrow(compare, "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        table = table.sort_by([(c, "ascending") for c in ("band", "low", "high", "node")])
+        pairs, nodes = np.array(list(choose(table)), float).reshape(-1, 3), table.column("node")
+        a, b = (nodes.take(pa.array(pairs[:, i].astype(np.int64))) for i in (0, 1))
+        return pa.table({"a": a, "b": b, "like": pairs[:, 2]})
+
+    cell = F.pmod(F.xxhash64("band", "low", "high"), F.lit(count))
+    return cells.withColumn("cell", cell).groupBy("cell").applyInArrow(compare, "a binary, b binary, like double")
+
+
+def _nearest(members: DataFrame, similarity: float) -> DataFrame:
+    """Each class with the most alike of the lesser ones that it meets.
+
+    It meets one block of each of its bands.  The blocks of a large group are
+    dealt anew for each band, so that its pairs connect nearly all of it.
+    """
+
+    def choose(table: pa.Table) -> Iterator[tuple[int, int, float]]:
+        return ((int(near[like.argmax()]), i, like.max()) for i, near, like in _candidates(table, similarity))
+
+    block = F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("members") / NEAR_BLOCK)).cast("int")
+    cells = members.withColumns({"low": block, "high": block, "upper": F.lit(False)})
+    return _compared(cells, choose).groupBy("b").agg(F.max_by("a", "like").alias("a"))
+
+
+def _suspects(members: DataFrame, similarity: float) -> DataFrame:
+    """Links that connect all classes of different components that look alike, as few as do so in each cell."""
+
+    def choose(table: pa.Table) -> Iterator[tuple[int, int, float]]:
+        sets = _Sets(table.num_rows)
+        for i, near, like in _candidates(table, similarity):
+            yield from ((j, i, x) for j, x in zip(near.tolist(), like) if sets.join(j, i))
+
+    mixed_bands = members.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+    apart = members.join(mixed_bands.where("least != greatest").select("band"), "band")
+    return _compared(_cells(apart, "band", BLOCK), choose)
+
+
+def _still_linked(classes: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components of each group of suspects, found on full shingle sets.
+
+    ``classes`` has their texts.  What a cell has connected is not compared
+    again, so it returns fewer links than it has classes.
+    """
+    percent = round(100 * similarity)
+
+    def choose(table: pa.Table) -> Iterator[tuple[int, int, float]]:
+        shingles, sets = shingle_sets(texts_of(table.column("text"))), _Sets(table.num_rows)
+        for i, near, like in _candidates(table, similarity):
+            for j in near[np.argsort(-like)].tolist():
+                if sets.root(i) != sets.root(j):
+                    common = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+                    if 100 * common >= percent * (len(shingles[i]) + len(shingles[j]) - common):
+                        sets.join(i, j)
+                        yield j, i, 1.0
+
+    return _compared(_cells(classes, "suspects", TEXT_BLOCK), choose)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -199,18 +275,23 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     signed = checkpoint(map_texts(keyed, fields, _signed, keep=["doc_id", "text_hash"]), "signatures")
     classes = checkpoint(signed.where("node is not null").dropDuplicates(["node"]), "classes")
     banded = classes.select("node", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = checkpoint(banded.join(sizes, "band").join(classes.select("node", "n_shingles", "slots"), "node"), "members")
-    compared = members.select("node").distinct()
-    chosen = classes.join(compared, "node").select("node", F.col("doc_id").alias("known_id"), "text_hash")
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    compared = ["node", "n_shingles", "slots"]
+    members = checkpoint(banded.join(sizes, "band").join(classes.select(*compared), "node"), "members")
+    chosen = classes.join(members.select("node").distinct(), "node").select("node", F.col("doc_id").alias("known_id"), "text_hash")
     texts = keyed.join(chosen, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("known_id")))
     texts = checkpoint(texts.select("node", "text").dropDuplicates(["node"]), "texts")
-    near = _linked(_alike(members.withColumn("component", F.col("node")), similarity, True), texts, similarity)
+    near = _linked(_nearest(members.withColumn("component", F.col("node")), similarity), texts, similarity)
     near = checkpoint(near, "nearest")
+
     labelled = members.join(connected_components(near), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    apart = _linked(_alike(labelled, similarity, False), texts, similarity)
-    groups = connected_components(near.unionByName(apart))
+    suspects = connected_components(_suspects(labelled, similarity)).withColumnRenamed("component", "suspects")
+    suspects = suspects.withColumn("suspects", F.xxhash64("suspects"))
+    sizes = suspects.groupBy("suspects").agg(F.count(F.lit(1)).alias("members"))
+    rows = labelled.select(*compared, "component").dropDuplicates(["node"]).join(suspects, "node").join(sizes, "suspects")
+    apart = _still_linked(checkpoint(rows.join(texts, "node"), "suspects"), similarity)
+    groups = connected_components(near.unionByName(apart.select("a", "b")))
     return signed.join(groups, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group")
     )
