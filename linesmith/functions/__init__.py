@@ -2,6 +2,7 @@
 
 from linesmith.functions.fields import (
     computed_once,
+    exact_sum,
     field,
     field_from_end,
     int32,
@@ -10,6 +11,7 @@ from linesmith.functions.fields import (
     only_digits,
     parsed_rows,
     split_fields,
+    wide_sum,
 )
 from linesmith.functions.dates import (
     calendar_date,
@@ -21,6 +23,7 @@ from linesmith.functions.buckets import phone_bucket, segment_bucket
 
 __all__ = [
     "computed_once",
+    "exact_sum",
     "field",
     "field_from_end",
     "int32",
@@ -29,6 +32,7 @@ __all__ = [
     "only_digits",
     "parsed_rows",
     "split_fields",
+    "wide_sum",
     "calendar_date",
     "minutes_month_as_minute",
     "days_365_30",

@@ -95,3 +95,22 @@ def keep_or_fail(df: DataFrame, usable: Column, on_error: str, what: str) -> Dat
         check = F.when(usable, F.lit(True)).otherwise(F.raise_error(F.lit(f"unusable {what} line")))
         return df.filter(check)
     raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+
+
+def wide_sum(value: Column | str) -> Column:
+    """The exact sum of 64-bit integers as a decimal, however large it gets on the way.
+
+    High and low bits are summed apart as plain integers, which stays inside
+    generated code; a decimal sum of each row would not.
+    """
+    value = _col(value)
+    high = F.try_sum(F.shiftright(value, 24)).cast("decimal(20,0)")
+    return high * F.lit(1 << 24).cast("decimal(9,0)") + F.try_sum(value.bitwiseAND(F.lit((1 << 24) - 1).cast("bigint")))
+
+
+def exact_sum(*values: Column | str) -> Column:
+    """The sum of one or more integer columns over all rows, or NULL where it does not fit in 64 bits."""
+    total = wide_sum(values[0])
+    for value in values[1:]:
+        total = total + wide_sum(value)
+    return total.try_cast("bigint")

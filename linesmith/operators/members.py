@@ -260,3 +260,36 @@ def tier_flight_summary(member_lines: DataFrame) -> DataFrame:
             F.count_if(both & (F.col("last_flights") > F.col("prev_flights"))).cast("double"), F.count_if(both)
         ).alias("growth_share"),
     )
+
+
+MEMBER_STATE = ("gender", "tier", "prev_flights", "last_flights")
+
+
+def export_states(candidates: DataFrame) -> DataFrame:
+    """The state of each member in each export file: its last line there.
+
+    Taking the greatest line number is free of order and repeats, so states of
+    the same file can be combined with themselves any number of times.
+    """
+    row = F.struct(*MEMBER_STATE, "line_no")
+    latest = candidates.groupBy("member_id", "file_name").agg(F.max_by(row, "line_no").alias("r"))
+    return latest.select("member_id", "r.*", "file_name").select(*MEMBER_TABLE_COLUMNS)
+
+
+def member_versions(states: DataFrame) -> DataFrame:
+    """Every version of each member: what held, from which export file, and to which one.
+
+    Exports follow each other by file name.  A state that differs from the one
+    before in any value starts a version; nulls are equal.  A member has at most
+    one state for each file, so its history is small however large the exports are.
+    """
+    exports = Window.partitionBy("member_id").orderBy("file_name")
+    state = F.struct(*MEMBER_STATE)
+    started = states.withColumn("changed", ~F.lag(state).over(exports).eqNullSafe(state)).where("changed")
+    return started.select(
+        "member_id",
+        F.row_number().over(exports).alias("version"),
+        *MEMBER_STATE,
+        F.col("file_name").alias("from_file"),
+        F.lead("file_name").over(exports).alias("to_file"),
+    )

@@ -110,3 +110,43 @@ def top_k_per_group(
 def collapse_ties(df: DataFrame, value: str, label: str) -> DataFrame:
     """One row per distinct ``value``, naming the smallest ``label`` (UTF-8 byte order)."""
     return df.groupBy(value).agg(F.min(label).alias(label))
+
+
+def stretched(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` sorted by ``order`` over all partitions and stored, for ``with_previous`` and ``with_running_count``.
+
+    Rows of a hot key fill as many partitions as they need, so a rule about
+    neighbouring rows must look across partition borders.
+    """
+    numbered = df.orderBy(*_cols(order)).withColumns(
+        {_PID: F.spark_partition_id(), _MID: F.monotonically_increasing_id()}
+    )
+    return checkpoint(numbered, "stretches")
+
+
+def _within() -> Window:
+    return Window.partitionBy(_PID).orderBy(_MID)
+
+
+def with_previous(rows: DataFrame, columns: Sequence[str], name: str = "previous") -> DataFrame:
+    """``rows`` of ``stretched`` plus ``name``, a struct of ``columns`` of the row before; null for the very first.
+
+    Inside a partition that is a window; the first row of a partition gets the
+    last one of the partition before, from a table with a row per partition.
+    """
+    values = F.struct(*columns)
+    last = rows.groupBy(_PID).agg(F.max_by(values, _MID).alias("_ls_last"))
+    before = last.select(_PID, F.lag("_ls_last").over(Window.orderBy(_PID)).alias("_ls_before"))
+    joined = rows.withColumn(name, F.lag(values).over(_within())).join(F.broadcast(before), _PID)
+    return joined.withColumn(name, F.coalesce(name, "_ls_before")).drop("_ls_before")
+
+
+def with_running_count(rows: DataFrame, counted: Column, name: str) -> DataFrame:
+    """``rows`` of ``stretched`` plus ``name``, how many rows up to and with this one are ``counted``."""
+    flagged = rows.withColumn("_ls_flag", F.coalesce(counted, F.lit(False)).cast("int"))
+    sums = flagged.groupBy(_PID).agg(F.sum("_ls_flag").alias("_ls_sum"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(_PID, F.coalesce(F.sum("_ls_sum").over(earlier), F.lit(0)).alias(_OFFSET))
+    running = F.sum("_ls_flag").over(_within().rowsBetween(Window.unboundedPreceding, 0))
+    joined = flagged.withColumn(name, running).join(F.broadcast(offsets), _PID)
+    return joined.withColumn(name, F.col(name) + F.col(_OFFSET)).drop("_ls_flag", _OFFSET)

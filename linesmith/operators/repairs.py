@@ -8,7 +8,7 @@ field 23, purchase date field 0 and appointment date field 6.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions import (
@@ -321,3 +321,35 @@ def engineer_workload(lines: DataFrame) -> DataFrame:
             F.when(F.col("dated") > 0, _div(F.col("_sum"), F.col("dated"))).alias("mean_days"),
         )
     )
+
+
+def open_tickets_per_day(lines: DataFrame) -> DataFrame:
+    """Tickets opened, closed and still open on each calendar day, none left out.
+
+    Field 19 is the day a ticket was created and field 20 the day it was closed,
+    empty or ``NULL`` while it is open.  Data lines with at least 25 fields count
+    whatever their service type, replayed ones once; tickets without a usable
+    creation date, or closed before it or on no real date, are skipped.  Days
+    are summed before they are put in order, so the running total has one row a day.
+    """
+    fields = F.col("f")
+    parsed = parsed_rows(
+        lines.where("line_no != 0"), ["line"], split_fields(F.col("line"), SEP),
+        [F.size(fields).alias("n"), field(fields, 19).alias("created"), field(fields, 20).alias("closed")],
+    )
+    tickets = parsed.where(F.col("n") >= MIN_FIELDS).select(
+        F.sha2("line", 256).alias("copy"), calendar_date(F.col("created")).alias("created"),
+        calendar_date(F.col("closed")).alias("closed"), F.col("closed").isin("", "NULL").alias("still_open"),
+    )
+    kept = tickets.where("created is not null and (still_open or closed >= created)").dropDuplicates(["copy"])
+    events = F.array(
+        F.struct(F.col("created").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+        F.struct(F.when(~F.col("still_open"), F.col("closed")).alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")),
+    )
+    daily = kept.select(F.inline(events)).where("day is not null").groupBy("day")
+    daily = daily.agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    days = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = days.select(F.explode(F.sequence("first", "last")).alias("day"))
+    filled = calendar.join(daily, "day", "left").fillna(0, ["opened", "closed"])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.withColumn("still_open", F.sum(F.col("opened") - F.col("closed")).over(so_far))

@@ -6,7 +6,8 @@ A line is *usable* when it has at least five fields and both byte counts are
 an optional sign and digits within 64 bits; the phone is kept exactly as
 written, so ``''`` and ``' 138...'`` are phones of their own.  Field 0 is the
 event time in epoch milliseconds when it is only digits and a timestamp can
-hold it.  A sum that exceeds 64 bits is NULL for its own group only.
+hold it.  Sums are exact whatever the order of the lines; one that exceeds
+64 bits is NULL for its own group only.
 
 Sums are plain ``groupBy().agg()``: Spark adds a partial aggregate before each
 shuffle, so the hot phone is combined inside every map task first.
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.functions import (
+    exact_sum,
     field,
     field_from_end,
     int64,
@@ -108,19 +110,19 @@ def parse_outcome_counts(lines: DataFrame) -> DataFrame:
 def traffic_per_phone(records: DataFrame) -> DataFrame:
     """``(phone, up, down, total)`` summed per phone."""
     return records.groupBy("phone").agg(
-        F.try_sum("up").alias("up"), F.try_sum("down").alias("down"), F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total")
+        exact_sum("up").alias("up"), exact_sum("down").alias("down"), exact_sum("up", "down").alias("total")
     )
 
 
 def traffic_total(records: DataFrame) -> DataFrame:
     """``(phone, total, position)``, position being the phone's rank in byte order."""
-    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
+    totals = records.groupBy("phone").agg(exact_sum("up", "down").alias("total"))
     return with_position(totals, [F.col("phone").asc()]).select("phone", "total", "position")
 
 
 def top_phones(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` phones with the most traffic, ties by phone."""
-    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
+    totals = records.groupBy("phone").agg(exact_sum("up", "down").alias("total"))
     return top_k(totals, [F.col("total").desc(), F.col("phone").asc()], k).select("position", "phone", "total")
 
 
@@ -132,9 +134,9 @@ def traffic_by_bucket(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.try_sum("up").alias("up"),
-            F.try_sum("down").alias("down"),
-            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
+            exact_sum("up").alias("up"),
+            exact_sum("down").alias("down"),
+            exact_sum("up", "down").alias("total"),
         )
     )
 
@@ -151,9 +153,9 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
         .groupBy("phone", "hour")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.try_sum("up").alias("up"),
-            F.try_sum("down").alias("down"),
-            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
+            exact_sum("up").alias("up"),
+            exact_sum("down").alias("down"),
+            exact_sum("up", "down").alias("total"),
         )
     )
 
@@ -168,9 +170,9 @@ def daily_summary(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.try_sum("up").alias("up"),
-            F.try_sum("down").alias("down"),
-            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
+            exact_sum("up").alias("up"),
+            exact_sum("down").alias("down"),
+            exact_sum("up", "down").alias("total"),
         )
     )
 
@@ -258,7 +260,7 @@ def approx_traffic_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
     ``percentile_approx`` keeps a mergeable summary per task; with
     ``accuracy`` 10,000 its rank error is at most 1/10,000.
     """
-    totals = records.groupBy("phone").agg(F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
+    totals = records.groupBy("phone").agg(exact_sum("up", "down").alias("total"))
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
     return totals.agg(F.count(F.lit(1)).alias("phones"), q.alias("q")).select(
         "phones",
@@ -294,9 +296,9 @@ def traffic_by_network(lines: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("phone").alias("phones"),
-            F.try_sum("up").alias("up"),
-            F.try_sum("down").alias("down"),
-            F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"),
+            exact_sum("up").alias("up"),
+            exact_sum("down").alias("down"),
+            exact_sum("up", "down").alias("total"),
         )
     )
 
@@ -317,5 +319,5 @@ def status_counts(lines: DataFrame) -> DataFrame:
     return (
         parsed.filter(_usable(parsed))
         .groupBy("status")
-        .agg(F.count(F.lit(1)).alias("lines"), F.try_add(F.try_sum("up"), F.try_sum("down")).alias("total"))
+        .agg(F.count(F.lit(1)).alias("lines"), exact_sum("up", "down").alias("total"))
     )

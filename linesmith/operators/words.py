@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions import tokens
@@ -138,3 +138,38 @@ def line_length_histogram(lines: DataFrame) -> DataFrame:
         .groupBy("kind", "band")
         .agg(F.count(F.lit(1)).alias("lines"), F.max("bytes").alias("max_bytes"))
     )
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """For each ``word`` and ``file_name``: ``n`` occurrences and ``line_nos``, the lines that hold it, ascending.
+
+    Occurrences are first counted by line, so the list of a file is never longer
+    than its lines, and a word that every file has is spread by file.
+    """
+    by_line = token_rows(lines).where("token != ''").groupBy(F.col("token").alias("word"), "file_name", "line_no")
+    by_line = by_line.agg(F.count(F.lit(1)).alias("n"))
+    return by_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("line_nos")
+    )
+
+
+def index_bucket(word: Column, buckets: int) -> Column:
+    """The folder of a stored search index that holds ``word``."""
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_search_index(index: DataFrame, path: str, buckets: int = 64) -> None:
+    """Store a search index, replacing ``path``: a folder for each bucket of words, sorted by word and file inside.
+
+    The rows are dealt by range, so a very frequent word fills several files of its folder.
+    """
+    placed = index.withColumn("bucket", index_bucket(F.col("word"), buckets))
+    order = ["bucket", "word", "file_name"]
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def find_word(spark: SparkSession, path: str, word: str, buckets: int = 64) -> DataFrame:
+    """The rows of one word in a stored index; only its bucket is read, and there only the row groups around it."""
+    stored = spark.read.parquet(path)
+    bucket = spark.range(1).select(index_bucket(F.lit(word), buckets)).first()[0]
+    return stored.where((F.col("bucket") == bucket) & (F.col("word") == word)).drop("bucket")

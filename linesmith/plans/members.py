@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesmith.operators import decline
 from linesmith.operators import members as m
+from linesmith.session import checkpoint
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
 from linesmith.sources import read_binary_lines, read_member_lines
 
@@ -140,3 +143,30 @@ def member_value_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_tier_flight_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tier: current members, mean flights in each year and the share whose flights grew."""
     return m.tier_flight_summary(_lines(spark, tables_dir))
+
+
+def member_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each member across the exports: what held, from which file, to which."""
+    return m.member_versions(m.export_states(m.member_candidates(_lines(spark, tables_dir))))
+
+
+def member_decline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each member is to fly less in the second year, learned from four fifths of the members."""
+    outcomes = checkpoint(decline.flight_outcomes(_lines(spark, tables_dir)), "flight-outcomes")
+    return decline.score_decline(decline.fit_decline(outcomes), outcomes)
+
+
+def run_member_decline_scores(spark: SparkSession, tables_dir: str, model_out: str, scores_out: str) -> DataFrame:
+    """Fit the model, save it to ``model_out`` (which must not exist) and write the scores; returns the held-out loss."""
+    outcomes = checkpoint(decline.flight_outcomes(_lines(spark, tables_dir)), "flight-outcomes")
+    model = decline.fit_decline(outcomes)
+    model.save(model_out)
+    write_table(decline.score_decline(model, outcomes), scores_out)
+    return decline.held_out_loss(spark.read.parquet(scores_out))
+
+
+def run_member_scores_of_new_exports(spark: SparkSession, tables_dir: str, model_path: str, out: str) -> DataFrame:
+    """Score the members of other exports with a saved model and write the scores, replacing ``out``."""
+    result = decline.score_decline(PipelineModel.load(model_path), decline.flight_outcomes(_lines(spark, tables_dir)))
+    write_table(result, out)
+    return result

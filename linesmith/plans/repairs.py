@@ -196,6 +196,11 @@ def ticket_engineer_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.engineer_workload(_lines(spark, tables_dir))
 
 
+def open_tickets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets opened, closed and still open on each calendar day."""
+    return r.open_tickets_per_day(_lines(spark, tables_dir))
+
+
 # DuckDB SQL that states each job's result over the ``ticket_lines`` table.
 
 TICKET_REJECT_COUNTS_SQL = f"""WITH {TICKET_FIELDS},
@@ -319,3 +324,20 @@ SELECT engineer, CAST(date_trunc('month', a) AS DATE) AS month, count(*) AS repa
          CAST(sum(CASE WHEN p IS NOT NULL THEN date_diff('day', p, a) END)
               // count(CASE WHEN p IS NOT NULL THEN 1 END) AS BIGINT) END AS mean_days
 FROM work WHERE a IS NOT NULL GROUP BY 1, 2"""
+
+OPEN_TICKETS_SQL = f"""WITH {TICKET_FIELDS},
+tickets AS (
+  SELECT {calendar_sql('f[20]')} AS created, {calendar_sql('f[21]')} AS closed, f[21] IN ('', 'NULL') AS still_open
+  FROM (SELECT DISTINCT line, f FROM ticket_split WHERE line_no <> 0 AND len(f) >= 25)
+),
+kept AS (SELECT * FROM tickets WHERE created IS NOT NULL AND (still_open OR closed >= created)),
+events AS (
+  SELECT created AS day, 1 AS opened, 0 AS closed FROM kept
+  UNION ALL SELECT closed, 0, 1 FROM kept WHERE NOT still_open
+),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM events),
+daily AS (
+  SELECT day, CAST(coalesce(sum(opened), 0) AS BIGINT) AS opened, CAST(coalesce(sum(closed), 0) AS BIGINT) AS closed
+  FROM days LEFT JOIN events USING (day) GROUP BY day
+)
+SELECT day, opened, closed, CAST(sum(opened - closed) OVER (ORDER BY day) AS BIGINT) AS still_open FROM daily"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesmith.operators import sessions
 from linesmith.operators import traffic as t
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
 from linesmith.sources import read_line_table, read_text_lines
@@ -141,6 +142,28 @@ def flow_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.status_counts(read_line_table(spark, tables_dir, "flow_lines"))
 
 
+def flow_sessions_per_phone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each phone, split where it is silent for 30 minutes, with lines and traffic."""
+    return sessions.phone_sessions(read_line_table(spark, tables_dir, "flow_lines"))
+
+
+def run_flow_sessions_per_phone(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Write the sessions as a table, replacing ``out``."""
+    result = flow_sessions_per_phone(spark, tables_dir)
+    write_table(result, out)
+    return result
+
+
+def gateway_phone_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often phones move from one gateway to another, and how many phones do."""
+    return sessions.gateway_moves(read_line_table(spark, tables_dir, "flow_lines"))
+
+
+def related_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sites whose visitors overlap most with those of each site."""
+    return sessions.related_sites(read_line_table(spark, tables_dir, "flow_lines"), 10)
+
+
 # DuckDB SQL that states each job's result over the ``flow_lines`` table.
 
 TRAFFIC_PER_PHONE_SQL = f"""WITH {FLOW_FIELDS}
@@ -229,3 +252,46 @@ FLOW_STATUS_COUNTS_SQL = f"""WITH {FLOW_FIELDS}
 SELECT s.f[len(s.f)] AS status, count(*) AS lines, CAST(sum(p.up) + sum(p.down) AS BIGINT) AS total
 FROM flow_parsed p JOIN flow_split s USING (file_name, line_no)
 WHERE p.n >= 5 AND p.down IS NOT NULL AND p.up IS NOT NULL GROUP BY 1"""
+
+FLOW_SESSIONS_SQL = f"""WITH {FLOW_FIELDS},
+timed AS (
+  SELECT *, lag(event_ms) OVER (PARTITION BY phone ORDER BY event_ms) AS before FROM flow_records WHERE event_ms IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN event_ms - before < 1800000 THEN 0 ELSE 1 END) OVER (PARTITION BY phone ORDER BY event_ms) AS session
+  FROM timed
+)
+SELECT phone, make_timestamp(min(event_ms) * 1000) AS session_start, make_timestamp(max(event_ms) * 1000) AS session_end,
+       count(*) AS lines, CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(total) AS BIGINT) AS total
+FROM numbered GROUP BY phone, session"""
+
+GATEWAY_MOVES_SQL = f"""WITH {FLOW_FIELDS},
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) AS copy FROM flow_parsed
+),
+ordered AS (
+  SELECT phone, split_part(split_part(file_name, '/', -1), '-', 1) AS to_gateway,
+         lag(split_part(split_part(file_name, '/', -1), '-', 1))
+           OVER (PARTITION BY phone ORDER BY event_ms, file_name, line_no) AS from_gateway
+  FROM firsts WHERE copy = 1 AND n >= 5 AND event_ms IS NOT NULL AND phone <> ''
+)
+SELECT from_gateway, to_gateway, count(*) AS moves, count(DISTINCT phone) AS phones
+FROM ordered WHERE from_gateway <> to_gateway GROUP BY from_gateway, to_gateway"""
+
+RELATED_SITES_SQL = f"""WITH {FLOW_FIELDS},
+visits AS (
+  SELECT DISTINCT f[2] AS phone, split_part(f[5], '/', 1) AS site FROM flow_split
+  WHERE len(f) >= 10 AND contains(f[5], '.') AND f[2] <> '' AND split_part(f[5], '/', 1) <> ''
+),
+phones AS (SELECT site, count(*) AS n FROM visits GROUP BY site),
+pairs AS (
+  SELECT a.site, b.site AS related_site, count(*) AS shared
+  FROM visits a JOIN visits b ON a.phone = b.phone AND a.site <> b.site GROUP BY 1, 2
+),
+scored AS (
+  SELECT pairs.*, shared / (a.n + b.n - shared) AS overlap
+  FROM pairs JOIN phones a ON a.site = pairs.site JOIN phones b ON b.site = related_site
+)
+SELECT site, CAST(row_number() OVER (PARTITION BY site ORDER BY overlap DESC, related_site) AS INTEGER) AS rank,
+       related_site, shared, overlap
+FROM scored QUALIFY rank <= 10"""

@@ -130,6 +130,18 @@ def text_line_length_histogram(spark: SparkSession, tables_dir: str) -> DataFram
     return w.line_length_histogram(_lines(spark, tables_dir))
 
 
+def text_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word and file: how often it occurs, and in which lines."""
+    return w.search_index(_lines(spark, tables_dir))
+
+
+def run_text_search_index(spark: SparkSession, tables_dir: str, out: str, buckets: int = 64) -> DataFrame:
+    """Write the index for ``linesmith.operators.words.find_word``, replacing ``out``."""
+    result = text_search_index(spark, tables_dir)
+    w.write_search_index(result, out, buckets)
+    return result
+
+
 # DuckDB SQL that states each job's result over the ``text_lines`` table.
 
 WORD_COUNT_SQL = f"""WITH {TEXT_TOKENS}
@@ -177,3 +189,7 @@ TEXT_LINE_LENGTH_HISTOGRAM_SQL = """SELECT coalesce(string_split(file_name, '/')
        CAST(CASE WHEN octet_length(encode(line)) = 0 THEN 0 ELSE floor(log2(octet_length(encode(line)))) + 1 END AS INTEGER) AS band,
        count(*) AS lines, max(octet_length(encode(line))) AS max_bytes
 FROM text_lines GROUP BY 1, 2"""
+
+TEXT_SEARCH_INDEX_SQL = f"""WITH {TEXT_TOKENS}
+SELECT token AS word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM text_tokens WHERE token <> '' GROUP BY token, file_name"""

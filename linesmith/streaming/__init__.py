@@ -15,7 +15,7 @@ from linesmith.streaming.jobs import (
     traffic_totals_stream,
     word_count_stream,
 )
-from linesmith.streaming.merges import merge_member_exports, merge_traffic_files
+from linesmith.streaming.merges import merge_member_exports, merge_member_history, merge_traffic_files
 
 __all__ = [
     "latest_rows",
@@ -25,5 +25,6 @@ __all__ = [
     "traffic_totals_stream",
     "word_count_stream",
     "merge_member_exports",
+    "merge_member_history",
     "merge_traffic_files",
 ]

@@ -15,17 +15,25 @@ counted twice.  The files of each batch are recorded under ``_merged_files/``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from linesmith.functions import wide_sum
 from linesmith.operators import traffic as t
-from linesmith.operators.members import MEMBER_TABLE_COLUMNS, latest_members, member_candidates
+from linesmith.operators.members import (
+    MEMBER_TABLE_COLUMNS,
+    export_states,
+    latest_members,
+    member_candidates,
+    member_versions,
+)
 from linesmith.sources.files import ANY_AGE, binary_lines, number_lines, relative_path, text_source_columns
 from linesmith.streaming.changelog import commit_version, committed_versions, snapshot_path
 
-_TOTALS_SCHEMA = "phone string, up bigint, down bigint, total bigint, files bigint"
+_TOTALS_SCHEMA = "phone string, up decimal(38,0), down decimal(38,0), files bigint"
 _MEMBER_SCHEMA = (
     "member_id string, gender string, tier string, prev_flights int, last_flights int, "
     "file_name string, line_no bigint"
@@ -72,7 +80,8 @@ def _merge_batch(spark, table, batch_id, delta: DataFrame, schema: str, combine,
 
 
 def _sum_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("phone").agg(*[F.sum(c).alias(c) for c in ("up", "down", "total", "files")])
+    sums = [F.sum(c).cast("decimal(38,0)").alias(c) for c in ("up", "down")]
+    return rows.groupBy("phone").agg(*sums, F.sum("files").alias("files"))
 
 
 def _record_files(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -105,7 +114,8 @@ def merge_traffic_files(
     """Fold per-phone sums of new log files into the totals table; return the current totals.
 
     ``files`` counts the distinct files with a usable line of the phone; a file
-    lies wholly in one batch, so the per-batch counts add up.
+    lies wholly in one batch, so the per-batch counts add up.  Sums are stored
+    as decimals; one that does not fit in 64 bits in the end is null.
     """
     lines = (
         spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch)
@@ -120,16 +130,35 @@ def merge_traffic_files(
     def merge(batch: DataFrame, batch_id: int) -> None:
         records = t.flow_records(batch)
         sums = records.groupBy("phone").agg(
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            F.sum("total").alias("total"),
+            wide_sum("up").cast("decimal(38,0)").alias("up"),
+            wide_sum("down").cast("decimal(38,0)").alias("down"),
             F.countDistinct("file_name").alias("files"),
         )
         _merge_batch(spark, table, batch_id, sums, _TOTALS_SCHEMA, _sum_totals, compact_every)
         _record_files(batch, table, batch_id)
 
     _merge_stream(lines, checkpoint, merge)
-    return current_table(spark, table, _TOTALS_SCHEMA, _sum_totals)
+    totals = current_table(spark, table, _TOTALS_SCHEMA, _sum_totals).withColumn("total", F.col("up") + F.col("down"))
+    return totals.select("phone", *(F.col(c).try_cast("bigint").alias(c) for c in ("up", "down", "total")), "files")
+
+
+def _merge_members(
+    spark: SparkSession, path: str, checkpoint: str, table: str, files_per_batch: int, relative_to: str | None,
+    compact_every: int, combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge the rows that ``combine`` keeps of new member exports into a table; return the table."""
+    rows = text_source_columns(
+        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
+    )
+    root = relative_to or path.split("*", 1)[0]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = binary_lines(number_lines(batch, root))
+        _merge_batch(spark, table, batch_id, combine(member_candidates(lines)), _MEMBER_SCHEMA, combine, compact_every)
+        _record_files(lines, table, batch_id)
+
+    _merge_stream(rows, checkpoint, merge)
+    return current_table(spark, table, _MEMBER_SCHEMA, combine)
 
 
 def merge_member_exports(
@@ -146,19 +175,27 @@ def merge_member_exports(
     A member's row comes from its line with the greatest (file_name, line_no),
     so re-merging a file changes nothing and the merge order does not matter.
     """
-    rows = text_source_columns(
-        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
-    )
-    root = relative_to or path.split("*", 1)[0]
+    return _merge_members(spark, path, checkpoint, table, files_per_batch, relative_to, compact_every, _latest)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = binary_lines(number_lines(batch, root))
-        delta = latest_members(member_candidates(lines)).select(*MEMBER_TABLE_COLUMNS)
-        _merge_batch(spark, table, batch_id, delta, _MEMBER_SCHEMA, _latest, compact_every)
-        _record_files(lines, table, batch_id)
 
-    _merge_stream(rows, checkpoint, merge)
-    return current_table(spark, table, _MEMBER_SCHEMA, _latest)
+def merge_member_history(
+    spark: SparkSession,
+    path: str,
+    checkpoint: str,
+    table: str,
+    files_per_batch: int = 1,
+    relative_to: str | None = None,
+    compact_every: int = 8,
+) -> DataFrame:
+    """Merge member exports into a history table and return every version of each member.
+
+    The table keeps one state per member and file.  An export that arrives late
+    therefore splits or starts the right version, and merging one again changes
+    nothing.
+    """
+    return member_versions(
+        _merge_members(spark, path, checkpoint, table, files_per_batch, relative_to, compact_every, export_states)
+    )
 
 
 def _latest(rows: DataFrame) -> DataFrame:

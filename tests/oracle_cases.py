@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from linesmith.plans import inputs, pairs, repairs, traffic, words
@@ -65,6 +66,11 @@ CASES = {
     "flow_status_counts": (traffic.flow_status_counts, traffic.FLOW_STATUS_COUNTS_SQL),
     "repairs_by_province": (repairs.repairs_by_province, repairs.REPAIRS_BY_PROVINCE_SQL),
     "ticket_engineer_workload": (repairs.ticket_engineer_workload, repairs.TICKET_ENGINEER_WORKLOAD_SQL),
+    "flow_sessions_per_phone": (traffic.flow_sessions_per_phone, traffic.FLOW_SESSIONS_SQL),
+    "gateway_phone_moves": (traffic.gateway_phone_moves, traffic.GATEWAY_MOVES_SQL),
+    "related_sites": (traffic.related_sites, traffic.RELATED_SITES_SQL),
+    "open_tickets_per_day": (repairs.open_tickets_per_day, repairs.OPEN_TICKETS_SQL),
+    "text_search_index": (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
     "text_line_length_histogram": (words.text_line_length_histogram, words.TEXT_LINE_LENGTH_HISTOGRAM_SQL),
 }
 
@@ -81,6 +87,8 @@ def _normal(value):
     """A comparable form: floats rounded, dates and times as 'YYYY-MM-DD HH:MM:SS'."""
     if value is None or value is pd.NaT:
         return None
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(_normal(v) for v in value)
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime().replace(tzinfo=None)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
