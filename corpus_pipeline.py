@@ -17,36 +17,47 @@ from linesmith.session import checkpoint
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, learned from ``labels``, scores below 0.3."""
+    """Drop documents that the quality classifier, learned from ``labels``, scores below 0.3.
+
+    Null and empty texts are scored like all others, repeated rows alike.  This
+    and all later stages use batches of ``BATCH_ROWS`` rows.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_quality(docs, labels, ~in_fold("doc_id", 5, 0))
     return scored.where("score >= 0.3").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the least id; texts without words all stay."""
     return minhash.drop_near_duplicates(docs, similarity=0.8)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of ``benchmark``."""
+    """Drop documents that hold a passage of ``benchmark``; null and empty texts hold none."""
     found = decontaminate.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where(F.size("hits") == 0).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials that few sources have by a mark."""
+    """Replace credentials that few sources have by a mark; null and empty texts stay as they are."""
     found = secrets.find_secrets(docs)
     text = secrets.redact(F.col("text"), F.col("secrets"))
     return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence of 4096; returns the pieces with their ids."""
+    """Place every token in a sequence of 4096; returns the pieces with their ids.
+
+    A null or empty text is only an end token; repeated rows are packed each.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_pieces(packing.token_pieces(docs, tokenizer, end_id=2))
 
 
+#: Rows that Spark hands to Python at once.  Whole texts pass through, so its default of 10,000 takes too much memory.
+BATCH_ROWS = 1_000
+
 STAGES = [
     ("quality classifier", keep_good_texts),
     ("near-duplicates", drop_near_duplicates),
