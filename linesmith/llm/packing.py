@@ -169,15 +169,17 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: floa
 def pack_pieces(pieces: DataFrame, size: int = 4096, grain: int = 16) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``: where each piece lies, gapless from 0.
 
-    ``pieces`` needs ``length`` (1 to ``size``), ``doc_id`` and ``start``; other
-    columns ride along.  Lengths are rounded up to multiples of ``grain`` for
-    the plan alone, so a piece wastes less than ``grain`` tokens.  An empty
-    table gives an empty one.
+    ``pieces`` needs ``length`` (1 to ``size``).  Only lengths are ranked and
+    placed; the other columns are joined on in the end, so ids travel once.
+    Lengths are rounded up to multiples of ``grain`` for the plan alone, so a
+    piece wastes less than ``grain`` tokens.  An empty table gives an empty one.
     """
-    classed = checkpoint(pieces.withColumn("size_class", F.ceil(F.col("length") / grain).cast("int")), "pieces")
-    ranked = checkpoint(
-        with_group_position(classed, ["size_class"], ["length"], ["doc_id", "start"], "class_rank"), "ranked"
+    numbered = pieces.withColumns(
+        {"size_class": F.ceil(F.col("length") / grain).cast("int"), "_ls_piece": F.monotonically_increasing_id()}
     )
+    classed = checkpoint(numbered, "pieces")
+    lengths = classed.select("_ls_piece", "size_class", "length")
+    ranked = checkpoint(with_group_position(lengths, ["size_class"], ["length"], ["_ls_piece"], "class_rank"), "ranked")
     histogram = ranked.groupBy("size_class").count().orderBy("size_class").collect()
     sizes = np.array([r["size_class"] for r in histogram], int)
     plan = cutting_plan(sizes, np.array([r["count"] for r in histogram], float), size // grain)
@@ -200,6 +202,6 @@ def pack_pieces(pieces: DataFrame, size: int = 4096, grain: int = 16) -> DataFra
     before = Window.partitionBy("sequence_id").orderBy(F.desc("size_class"), "class_rank").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return placed.select(
-        *pieces.columns, "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
-    )
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
+    places = placed.select("_ls_piece", "sequence_id", offset)
+    return classed.join(places, "_ls_piece").select(*pieces.columns, "sequence_id", "offset")
