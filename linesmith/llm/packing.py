@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from linesmith.operators.ordering import with_group_position
 from linesmith.session import checkpoint
 
-#: Words whose ids a worker remembers at once; past this it starts anew, so its memory is bounded.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers at most; those not met for the longest time are forgotten.
+REMEMBERED_WORDS = 500_000
 
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -34,7 +34,7 @@ def _encoder(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_str(definition), {}
+    tokenizer, known, older = Tokenizer.from_str(definition), {}, {}
 
     def stem(word: bytes) -> bytes:
         """The word without full stops and commas at its end, which are always tokens of their own."""
@@ -42,11 +42,13 @@ def _encoder(definition: str):
         return short if short[-1:].isalnum() else word
 
     def learn(words: set[bytes]) -> dict[bytes, bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
+        nonlocal known, older
+        if len(known) > REMEMBERED_WORDS // 2:
+            known, older = {}, known
         words = {w for w in words if w not in known}
         parts = words | {stem(w) for w in words} | {w[len(stem(w)) :] for w in words}
-        ends = {w for w in words if stem(w) != w}
+        known.update((w, older[w]) for w in parts if w in older)
+        ends = {w for w in words if w not in known and stem(w) != w}
         new = [w for w in parts - ends if w not in known]
         for word, code in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
             known[word] = np.array(code.ids, "<u4").tobytes()
