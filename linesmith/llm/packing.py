@@ -10,9 +10,12 @@ the histogram, never a document, reaches the driver.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,43 +31,83 @@ REMEMBERED_WORDS = 500_000
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint"
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies write for each byte."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 @cache
 def _encoder(definition: str):
-    """A function from lower-cased words to their ids as little-endian 32-bit bytes, remembering words."""
+    """A function from words to their ids as little-endian 32-bit bytes, remembering words.
+
+    The tokenizer cuts a word into runs of letters, digits and signs and encodes
+    each alone.  Words that its normaliser leaves as they are get cut here by
+    the pattern in ``definition``, so a run that many words share is encoded
+    once; all others, and those that may hold a special token, go through the
+    whole tokenizer.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    import regex
     from tokenizers import Tokenizer
 
-    tokenizer, known, older = Tokenizer.from_str(definition), {}, {}
-
-    def stem(word: bytes) -> bytes:
-        """The word without full stops and commas at its end, which are always tokens of their own."""
-        short = word.rstrip(b".,")
-        return short if short[-1:].isalnum() else word
+    tokenizer = Tokenizer.from_str(definition)
+    model, letters = tokenizer.model, _byte_letters()
+    split = json.loads(definition)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    runs_of = regex.compile(split).findall
+    known, older = {}, {}
+
+    def is_plain(word: str) -> bool:
+        return word.isprintable() and word.lower() == word and "<|" not in word and is_normalized("NFC", word)
+
+    def runs(word: str) -> list[str]:
+        stem = word.rstrip(punctuation)
+        if not stem.isalpha():
+            return runs_of(word)
+        return [stem, word[len(stem) :]] if len(stem) < len(word) else [stem]
+
+    def encoded(run: str) -> bytes:
+        key = run.encode()
+        ids = known.get(key) or older.get(key)
+        if ids is None:
+            shown = run if run.isascii() else key.decode("latin-1").translate(letters)
+            ids = np.array([token.id for token in model.tokenize(shown)], "<u4").tobytes()
+        known[key] = ids
+        return ids
 
     def learn(words: set[bytes]) -> dict[bytes, bytes]:
         nonlocal known, older
         if len(known) > REMEMBERED_WORDS // 2:
             known, older = {}, known
-        words = {w for w in words if w not in known}
-        parts = words | {stem(w) for w in words} | {w[len(stem(w)) :] for w in words}
-        known.update((w, older[w]) for w in parts if w in older)
-        ends = {w for w in words if w not in known and stem(w) != w}
-        new = [w for w in parts - ends if w not in known]
-        for word, code in zip(new, tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            known[word] = np.array(code.ids, "<u4").tobytes()
-        for word in ends:
-            known[word] = known[stem(word)] + known[word[len(stem(word)) :]]
+        whole = []
+        for key in words:
+            if key in known:
+                continue
+            if key in older:
+                known[key] = older[key]
+            elif is_plain(word := key.decode()):
+                known[key] = b"".join([encoded(run) for run in runs(word)])
+            else:
+                whole.append(key)
+        for key, code in zip(whole, tokenizer.encode_batch([w.decode() for w in whole], add_special_tokens=False)):
+            known[key] = np.array(code.ids, "<u4").tobytes()
         return known
 
     return learn
 
 
+def _words(text: str) -> list[bytes]:
+    """The words of a text, A-Z lower-cased unless it may hold a special token, whose case counts."""
+    return text.encode().split() if "<|" in text else text.encode().lower().split()
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096) -> DataFrame:
     """The token ids of every whole text and ``end_id``, cut into pieces of at most ``size`` ids.
 
-    ``tokenizer`` is the path of a ``tokenizers`` JSON file that lower-cases,
-    drops white space and never joins words across it; it is read once here and
-    sent along.  Returns ``doc_id``, ``start`` (ids of the document before the
+    ``tokenizer`` is the path of a byte-level ``tokenizers`` JSON file that
+    lower-cases, drops white space and cuts the rest by one pattern first; it is
+    read once here and sent along.  Returns ``doc_id``, ``start`` (ids of the document before the
     piece), ``length``, ``ids`` (unsigned little-endian 32-bit) and
     ``doc_tokens``.  A null or empty text is ``end_id`` alone.  Rows that share
     a ``doc_id`` are cut apart from each other; other columns are ignored.
@@ -78,11 +121,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096)
 
         learn = _encoder(definition)
         for piece in pieces(batches, "text"):
-            texts = [(t or "").encode().lower().split() for t in piece.column("text").to_pylist()]
+            texts = [_words(t or "") for t in piece.column("text").to_pylist()]
             known = learn(set().union(*texts))
             rows: list[tuple[int, int, int, bytes, int]] = []
             for row, words in enumerate(texts):
-                ids = b"".join([known[w] for w in words]) + end
+                ids = b"".join([known[word] for word in words]) + end
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     part = ids[4 * start : 4 * (start + size)]
