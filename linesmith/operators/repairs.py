@@ -22,6 +22,7 @@ from linesmith.functions import (
     split_fields,
 )
 from linesmith.operators.ordering import collapse_ties, top_k, top_k_per_group, with_position
+from linesmith.session import checkpoint
 
 SEP = ","
 MIN_FIELDS = 25
@@ -353,3 +354,42 @@ def open_tickets_per_day(lines: DataFrame) -> DataFrame:
     filled = calendar.join(daily, "day", "left").fillna(0, ["opened", "closed"])
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return filled.withColumn("still_open", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+def repair_rate_by_age(lines: DataFrame, years: int = 10) -> DataFrame:
+    """Share of each brand's appliances that were repaired by each age, per purchase year.
+
+    An appliance is a brand, serial number and purchase date on any ticket; its
+    age at a repair counts years of 365 days, and a repair dated before the
+    purchase belongs to the first.  Ages that the youngest appliances of a year
+    had not reached by the last ticket's creation date (field 19) are left out,
+    as their repairs are still to come; without any such date there are no rows.
+    """
+    fields = F.col("f")
+    parsed = parsed_rows(
+        lines.where("line_no != 0"), [], split_fields(F.col("line"), SEP),
+        [F.size(fields).alias("n"), *[field(fields, i).alias(name) for name, i in
+         {"purchase": 0, "appointment": 6, "serial": 11, "brand": 13, "created": 19, "service_type": 24}.items()]],
+    ).where((F.col("n") >= MIN_FIELDS) & (F.col("brand") != "") & (F.col("serial") != ""))
+    repaired = F.when(F.col("service_type") == REPAIR, calendar_date(F.col("appointment")))
+    tickets = computed_once(
+        parsed, ["brand", "serial"],
+        [calendar_date(F.col("purchase")).alias("bought"), repaired.alias("repaired"), calendar_date(F.col("created")).alias("created")],
+    ).where("bought is not null")
+    appliances = tickets.groupBy("brand", "serial", "bought").agg(
+        F.min(F.datediff("repaired", "bought")).alias("days"), F.max("created").alias("created")
+    )
+    by_age = [F.count_if(F.col("days") < 365 * age) for age in range(1, years + 1)]
+    counts = appliances.groupBy("brand", F.year("bought").alias("purchase_year")).agg(
+        F.count(F.lit(1)).alias("appliances"), F.array(*by_age).alias("by_age"), F.max("created").alias("created")
+    )
+    counts = checkpoint(counts, "ages")
+    latest = counts.agg(F.max("created").alias("latest"))
+    ages = counts.crossJoin(F.broadcast(latest)).select(
+        "brand", "purchase_year", "appliances", "latest", F.posexplode("by_age").alias("position", "repaired")
+    )
+    age = F.col("position") + 1
+    reached = F.date_add(F.make_date("purchase_year", F.lit(12), F.lit(31)), 365 * age) <= F.col("latest")
+    return ages.where(reached).select(
+        "brand", "purchase_year", age.alias("age"), "appliances", "repaired", (F.col("repaired") / F.col("appliances")).alias("share")
+    )

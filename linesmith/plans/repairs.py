@@ -201,6 +201,11 @@ def open_tickets_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.open_tickets_per_day(_lines(spark, tables_dir))
 
 
+def repair_rate_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each brand's appliances that were repaired by each age, per purchase year."""
+    return r.repair_rate_by_age(_lines(spark, tables_dir))
+
+
 # DuckDB SQL that states each job's result over the ``ticket_lines`` table.
 
 TICKET_REJECT_COUNTS_SQL = f"""WITH {TICKET_FIELDS},
@@ -341,3 +346,20 @@ daily AS (
   FROM days LEFT JOIN events USING (day) GROUP BY day
 )
 SELECT day, opened, closed, CAST(sum(opened - closed) OVER (ORDER BY day) AS BIGINT) AS still_open FROM daily"""
+
+REPAIR_RATE_BY_AGE_SQL = f"""WITH {TICKET_FIELDS},
+tickets AS (
+  SELECT f[14] AS brand, f[12] AS serial, {calendar_sql('f[1]')} AS bought, {calendar_sql('f[20]')} AS created,
+         CASE WHEN f[25] = '维修' THEN {calendar_sql('f[7]')} END AS repaired
+  FROM ticket_split WHERE line_no <> 0 AND len(f) >= 25 AND f[14] <> '' AND f[12] <> ''
+),
+appliances AS (
+  SELECT brand, serial, bought, min(date_diff('day', bought, repaired)) AS days
+  FROM tickets WHERE bought IS NOT NULL GROUP BY ALL
+)
+SELECT brand, CAST(year(bought) AS INTEGER) AS purchase_year, CAST(age AS INTEGER) AS age, count(*) AS appliances,
+       count(CASE WHEN days < 365 * age THEN 1 END) AS repaired,
+       count(CASE WHEN days < 365 * age THEN 1 END) / count(*) AS share
+FROM appliances, range(1, 11) AS ages(age)
+WHERE make_date(year(bought), 12, 31) + CAST(365 * age AS INTEGER) <= (SELECT max(created) FROM tickets WHERE bought IS NOT NULL)
+GROUP BY brand, year(bought), age"""

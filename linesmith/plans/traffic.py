@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesmith.operators import sessions
+from linesmith.operators import reach, sessions
 from linesmith.operators import traffic as t
+from linesmith.session import checkpoint
 from linesmith.sinks import delimited, write_lines, write_ordered_lines, write_routed, write_table
 from linesmith.sources import read_line_table, read_text_lines
 from linesmith.plans.sql import FLOW_FIELDS
@@ -164,6 +165,17 @@ def related_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.related_sites(read_line_table(spark, tables_dir, "flow_lines"), 10)
 
 
+def hourly_phone_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct phones of each hour, of the last 24 hours and so far, from one stored summary per hour."""
+    summaries = reach.hourly_summaries(read_line_table(spark, tables_dir, "flow_lines"))
+    return reach.phone_reach(checkpoint(summaries, "hours"))
+
+
+def run_hourly_phone_summaries(spark: SparkSession, tables_dir: str, out: str) -> None:
+    """Add the hourly summaries to the table ``out``, where ``reach.phones_between`` answers any range of hours."""
+    reach.add_summaries(read_line_table(spark, tables_dir, "flow_lines"), out)
+
+
 # DuckDB SQL that states each job's result over the ``flow_lines`` table.
 
 TRAFFIC_PER_PHONE_SQL = f"""WITH {FLOW_FIELDS}

@@ -71,6 +71,7 @@ CASES = {
     "related_sites": (traffic.related_sites, traffic.RELATED_SITES_SQL),
     "open_tickets_per_day": (repairs.open_tickets_per_day, repairs.OPEN_TICKETS_SQL),
     "text_search_index": (words.text_search_index, words.TEXT_SEARCH_INDEX_SQL),
+    "repair_rate_by_age": (repairs.repair_rate_by_age, repairs.REPAIR_RATE_BY_AGE_SQL),
     "text_line_length_histogram": (words.text_line_length_histogram, words.TEXT_LINE_LENGTH_HISTOGRAM_SQL),
 }
 
