@@ -18,6 +18,17 @@ from pyspark.sql import functions as F
 #: files that were moved or restored with their old times must not be lost.
 ANY_AGE = "36500d"
 
+#: Bytes of new files that a stream takes into one micro-batch.  Each batch has a fixed
+#: cost, so their number must follow the amount of text and not the number of files.
+BATCH_BYTES = 1 << 30
+
+
+def arriving_text(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The text source over files as they arrive: ``BATCH_BYTES`` of files a micro-batch, or at most ``max_files``."""
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.option("maxFileAge", ANY_AGE).option(*limit).text(path, lineSep="\n")
+
+
 def _root_marker(root: str) -> str:
     """The path part of ``root`` as it appears in Spark's qualified file paths, ending in '/'.
 

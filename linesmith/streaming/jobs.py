@@ -3,60 +3,49 @@
 ``traffic_totals_stream`` and ``word_count_stream`` keep running counts in
 Spark's state store (update mode) and publish the rows each batch changed.
 ``ticket_reject_stream`` writes each batch's outcome counts, which add up to
-the running counts.  ``hourly_traffic_stream`` keeps per-phone sums for each
-(hour, phone bucket) behind an event-time watermark: a line more than the
-lateness limit older than the latest time of earlier batches is dropped, and
-an hour whose last possible line is behind the watermark is emitted as final
-and its state removed, so state stays bounded by the lateness limit.
+the running counts.  ``hourly_traffic_stream`` adds up the hours that are
+still open: a line more than the lateness limit older than the latest time of
+the files before its own is dropped, and an hour that no later line can reach
+is written as final and no longer kept, so what is kept stays bounded by the
+lateness limit.
 
 Each function runs until every file present has been processed
-(``availableNow``) and returns the current result.
+(``availableNow``) and returns the current result.  A micro-batch takes files
+up to a number of bytes, so a backlog of many small files needs few batches;
+``max_files`` limits their number instead.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from linesmith.functions import tokens
+from linesmith.functions import tokens, wide_sum
 from linesmith.operators import repairs as r
 from linesmith.operators import traffic as t
-from linesmith.sources.files import ANY_AGE, number_lines, text_source_columns
+from linesmith.sources.files import arriving_text, number_lines, text_source_columns
 from linesmith.streaming.changelog import latest_rows, write_batch
 
-# Functions of this module run inside Python workers; shipping them by value
-# means executors need not have the package installed to run them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _HOUR_MS = 3_600_000
 
 
-def _text_stream(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    """Lines of newly arrived files; ``max_files`` caps the files per micro-batch."""
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    text = reader.text(path, lineSep="\n")
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-
-
 def _flow_lines(spark: SparkSession, path: str, max_files: int | None) -> DataFrame:
-    return _text_stream(spark, path, max_files).select(
-        "file_name", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    return arriving_text(spark, path, max_files).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
     )
 
 
-def _run(stream: DataFrame, checkpoint: str, changelog: str, mode: str = "update") -> None:
+def _run_batches(stream: DataFrame, checkpoint: str, add: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hand every micro-batch of the files present to ``add``."""
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_batch(df, changelog, batch_id))
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
@@ -65,6 +54,10 @@ def _run(stream: DataFrame, checkpoint: str, changelog: str, mode: str = "update
         raise query.exception()
 
 
+def _run(stream: DataFrame, checkpoint: str, changelog: str) -> None:
+    _run_batches(stream, checkpoint, lambda df, batch_id: write_batch(df, changelog, batch_id), mode="update")
+
+
 def traffic_totals_stream(
     spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
 ) -> DataFrame:
@@ -79,7 +72,7 @@ def word_count_stream(
     spark: SparkSession, path: str, checkpoint: str, changelog: str, max_files: int | None = None
 ) -> DataFrame:
     """Running counts of tokens (punctuation , . : as spaces) over the text files below ``path``."""
-    lines = _text_stream(spark, path, max_files)
+    lines = arriving_text(spark, path, max_files)
     counts = lines.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -101,90 +94,60 @@ def ticket_reject_stream(
     line 0 of every file), counts the outcomes and writes them under its
     batch id; the running counts are the sums over the batches.
     """
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = text_source_columns(reader.text(path, lineSep="\n"))
+    rows = text_source_columns(arriving_text(spark, path, max_files))
     root = relative_to or path.split("*", 1)[0]
 
     def count(batch: DataFrame, batch_id: int) -> None:
         write_batch(r.reject_counts(number_lines(batch, root)), changelog, batch_id)
 
-    query = (
-        rows.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(count)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _run_batches(rows, checkpoint, count)
     totals = spark.read.parquet(changelog).groupBy("outcome").agg(F.sum("n").alias("n"))
     wide = totals.groupBy().pivot("outcome", list(r.OUTCOMES)).agg(F.first("n"))
     filled = wide.select(*[F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias(o) for o in r.OUTCOMES])
     return filled.unpivot([], list(r.OUTCOMES), "outcome", "n")
 
 
-_HOURLY_SCHEMA = (
-    "phone string, hour_ms bigint, lines bigint, up bigint, down bigint, total bigint, version bigint, final boolean"
-)
-_HOURLY_STATE = (
-    "phones array<string>, lines array<bigint>, up array<bigint>, down array<bigint>, "
-    "total array<bigint>, version bigint"
+_HOURS_SCHEMA = (
+    "phone string, hour_ms bigint, lines bigint, up decimal(38,0), down decimal(38,0), latest_ms bigint, "
+    "final boolean, batch_id bigint"
 )
-_SUMS = ["lines", "up", "down", "total"]
-
-
-def _hourly_rows(table: pd.DataFrame, hour_ms: int, version: int, final: bool) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "phone": table.index.astype(object),
-            "hour_ms": hour_ms,
-            **{c: table[c].astype("int64").values for c in _SUMS},
-            "version": version,
-            "final": final,
-        }
-    )
 
 
-def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per-phone sums of one (hour, phone bucket) key, kept as parallel arrays in the state.
+def _timely(records: DataFrame, latest: int | None, lateness_ms: int) -> DataFrame:
+    """The records that are not more than ``lateness_ms`` older than the latest time of the files before theirs.
 
-    One call handles every phone of the key in a vectorised group-by, instead
-    of one Python call per (phone, hour).
+    ``latest`` is the latest time of earlier batches.  The files of this batch
+    count in the order of their ``file_name``; one row for each is sent to all
+    tasks, so the lines of a large file stay where they were read.
     """
-    hour_ms = int(key[0])
-    if state.exists:
-        phones, lines, up, down, total, version = state.get
-        table = pd.DataFrame({"lines": lines, "up": up, "down": down, "total": total}, index=pd.Index(phones, name="phone"))
-    else:
-        table, version = None, 0
-    if state.hasTimedOut:
-        state.remove()
-        if table is not None and len(table):
-            yield _hourly_rows(table, hour_ms, version + 1, True)
-        return
-    # Spark's own late-row filter runs one batch behind; the state's watermark
-    # is the latest time of all earlier batches minus the lateness limit.
-    watermark = state.getCurrentWatermarkMs()
-    kept = [b[b["event_ms"] >= watermark] for b in batches]
-    kept = pd.concat(kept, ignore_index=True) if kept else pd.DataFrame()
-    if kept.empty:
-        return
-    added = kept.assign(lines=1).groupby("phone")[_SUMS].sum()
-    table = added if table is None else table.add(added, fill_value=0)
-    version += 1
-    state.update(
-        (
-            table.index.tolist(),
-            *[table[c].astype("int64").tolist() for c in _SUMS],
-            version,
-        )
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = records.groupBy("file_name").agg(F.max("event_ms").alias("_latest"))
+    reached = F.greatest(F.max("_latest").over(before), F.lit(latest).cast("bigint"))
+    oldest = files.select("file_name", (reached - lateness_ms).alias("_oldest"))
+    timely = F.col("_oldest").isNull() | (F.col("event_ms") >= F.col("_oldest"))
+    return records.join(F.broadcast(oldest), "file_name").filter(timely)
+
+
+def _hourly_sums(records: DataFrame) -> DataFrame:
+    hour_ms = F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(_HOUR_MS))
+    return records.groupBy("phone", hour_ms.alias("hour_ms")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        wide_sum("up").cast("decimal(38,0)").alias("up"),
+        wide_sum("down").cast("decimal(38,0)").alias("down"),
+        F.max("event_ms").alias("latest_ms"),
     )
-    # Accepted lines are not older than the watermark; once it has passed the
-    # hour's last millisecond no line of this hour can arrive any more.
-    state.setTimeoutTimestamp(hour_ms + _HOUR_MS - 1)
-    yield _hourly_rows(table.loc[added.index], hour_ms, version, False)
+
+
+def _open_hours(spark: SparkSession, changelog: str, batch_id: int) -> DataFrame:
+    """The hours that could still change after a batch."""
+    if batch_id < 0:
+        return spark.createDataFrame([], _HOURS_SCHEMA)
+    return spark.read.schema(_HOURS_SCHEMA).parquet(_hours_path(changelog, batch_id)).filter(~F.col("final"))
+
+
+def _hours_path(changelog: str, batch_id: int) -> str:
+    """Where a batch keeps its hours: two folders in turn, so the previous batch's are there if it is replayed."""
+    return os.path.join(changelog, "hours", f"turn={batch_id % 2}")
 
 
 def hourly_traffic_stream(
@@ -193,37 +156,56 @@ def hourly_traffic_stream(
     checkpoint: str,
     changelog: str,
     lateness_hours: int = 72,
-    max_files: int = 1,
-    phone_buckets: int = 8,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per-phone traffic per event-time hour, dropping lines more than ``lateness_hours`` late.
 
-    Spark drops rows that are not after the watermark, which starts at 0.  The
-    watermark's column is therefore one millisecond later than the line, with as
-    much more delay: a line timed 0 counts, and a dropped line is more than the
-    limit before the latest earlier time.  With one file per batch (the default)
-    the watermark of a batch is exactly the latest time of the earlier files
-    minus the limit.  State is keyed by (hour, phone bucket) so one Python
-    call sums many phones at once; ``phone_buckets`` bounds the size of each
-    state row.
+    A line is late against the latest time of all files that arrived before
+    its own, whether they came in earlier batches or in the same one, so the
+    result does not depend on how files are dealt into batches.  Files arrive
+    in the order of their modification times, then of their paths.
+
+    Each batch adds its sums to the hours that are still open.  Hours that no
+    accepted line can reach any more are written once, as final, under
+    ``changelog/final``; only the others are kept for the next batch.
     """
-    records = t.flow_records(_flow_lines(spark, path, max_files)).filter(F.col("event_ms").isNotNull())
-    delay_ms = lateness_hours * _HOUR_MS + 1
-    keyed = records.select(
-        "phone",
-        (F.col("event_ms") - F.pmod(F.col("event_ms"), F.lit(_HOUR_MS))).alias("hour_ms"),
-        F.timestamp_millis(F.least(F.col("event_ms") + 1, F.lit(t.LAST_MS))).alias("event_time"),
-        "event_ms",
-        "up",
-        "down",
-        "total",
-    ).withWatermark("event_time", f"{delay_ms} milliseconds")
-    keyed = keyed.withColumn("phone_bucket", F.pmod(F.xxhash64("phone"), F.lit(phone_buckets)))
-    hourly = keyed.groupBy("hour_ms", "phone_bucket").applyInPandasWithState(
-        _hourly_update, _HOURLY_SCHEMA, _HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    lateness_ms = lateness_hours * _HOUR_MS
+    finals = os.path.join(changelog, "final")
+    arrival = F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"))
+    lines = arriving_text(spark, path, max_files).select(
+        arrival.alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
     )
-    _run(hourly, checkpoint, changelog, mode="append")
-    latest = latest_rows(spark, changelog, ["phone", "hour_ms"], version="version")
-    return latest.select(
-        "phone", F.timestamp_millis("hour_ms").alias("hour"), "lines", "up", "down", "total", "final"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        timed = t.flow_records(batch).filter(F.col("event_ms").isNotNull())
+        records = timed.select("file_name", "phone", "event_ms", "up", "down").persist()
+        kept = _open_hours(spark, changelog, batch_id - 1)
+        earlier = kept.agg(F.max("latest_ms")).first()[0]
+        latest = max((ms for ms in (earlier, records.agg(F.max("event_ms")).first()[0]) if ms is not None), default=None)
+        added = _hourly_sums(_timely(records, earlier, lateness_ms))
+        hours = kept.select(*added.columns).unionByName(added).groupBy("phone", "hour_ms").agg(
+            F.sum("lines").alias("lines"),
+            *[F.sum(c).cast("decimal(38,0)").alias(c) for c in ("up", "down")],
+            F.max("latest_ms").alias("latest_ms"),
+        )
+        closed = F.col("hour_ms") + _HOUR_MS <= F.lit(latest).cast("bigint") - lateness_ms
+        hours = hours.withColumn("final", closed).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        hours.write.mode("overwrite").parquet(_hours_path(changelog, batch_id))
+        records.unpersist()
+        written = spark.read.schema(_HOURS_SCHEMA).parquet(_hours_path(changelog, batch_id))
+        write_batch(written.filter("final").drop("batch_id"), finals, batch_id)
+
+    _run_batches(lines, checkpoint, add)
+    hours = spark.read.schema(_HOURS_SCHEMA).parquet(os.path.join(changelog, "hours")).drop("turn")
+    last = hours.agg(F.max("batch_id")).first()[0]
+    still_open = hours.filter(~F.col("final") & (F.col("batch_id") == F.lit(last)))
+    every = spark.read.schema(_HOURS_SCHEMA).parquet(finals).unionByName(still_open)
+    return every.select(
+        "phone",
+        F.timestamp_millis("hour_ms").alias("hour"),
+        "lines",
+        F.col("up").try_cast("bigint").alias("up"),
+        F.col("down").try_cast("bigint").alias("down"),
+        (F.col("up") + F.col("down")).try_cast("bigint").alias("total"),
+        "final",
     )

@@ -160,3 +160,41 @@ def test_files_older_than_those_seen_are_not_lost(spark):
         assert job(spark, src, ckpt, out).count() == 1
         _write(src, "b.log", _flow("144", 10, 20), old)
         assert {r.phone for r in job(spark, src, ckpt, out).collect()} == {"133", "144"}
+
+
+def _batches(checkpoint):
+    return len([name for name in os.listdir(os.path.join(checkpoint, "offsets")) if name.isdigit()])
+
+
+def test_hourly_stream_judges_lateness_by_file_inside_a_batch(spark):
+    from linesmith.streaming import hourly_traffic_stream
+
+    hour, base = 3_600_000, 1_772_928_000_000
+    src = _scratch("src")
+    # Only the fourth file's first line is more than 72 hours before the latest time of the files before it.
+    times = [[0, 100], [28], [200], [127, 128], [150, 300]]
+    for i, hours in enumerate(times):
+        _write(src, f"{9 - i}.log", "".join(_flow("133", 1, 2, str(base + h * hour)) for h in hours), 1_700_000_000 + i)
+    rows = []
+    for max_files in (None, 1, 2):
+        ckpt = _scratch("ckpt")
+        got = hourly_traffic_stream(spark, src, ckpt, _scratch("log"), max_files=max_files).collect()
+        rows.append(sorted((r.hour, r.lines, r.up, r.down, r.total, r.final) for r in got))
+        assert _batches(ckpt) == {None: 1, 1: 5, 2: 3}[max_files]
+    assert rows[0] == rows[1] == rows[2]
+    seconds = [int((row[0] - rows[0][0][0]).total_seconds()) // 3600 for row in rows[0]]
+    assert seconds == [0, 28, 100, 128, 150, 200, 300]
+    assert [row[-1] for row in rows[0]] == [True] * 6 + [False]
+
+
+def test_hourly_stream_keeps_only_hours_that_can_change(spark):
+    from linesmith.streaming import hourly_traffic_stream
+
+    hour, base = 3_600_000, 1_772_928_000_000
+    src, log = _scratch("src"), _scratch("log")
+    big = (1 << 63) - 1
+    for i in range(6):
+        _write(src, f"{i}.log", _flow("133", big if i < 2 else 1, 1, str(base + max(0, i - 1) * 100 * hour)), 1_700_000_000 + i)
+    got = sorted(hourly_traffic_stream(spark, src, _scratch("ckpt"), log, max_files=1).collect(), key=lambda r: r.hour)
+    assert [(r.lines, r.up, r.down, r.total) for r in got] == [(2, 2, None, None)] + [(1, 1, 1, 2)] * 4
+    assert spark.read.parquet(os.path.join(log, "hours")).filter("not final").count() == 2
