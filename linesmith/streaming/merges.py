@@ -10,6 +10,9 @@ it: sums for traffic totals, the greatest (file_name, line_no) for members,
 both of which give the same rows in any batch order.  A batch replayed after
 a failure overwrites its own delta and snapshot, so nothing is lost or
 counted twice.  The files of each batch are recorded under ``_merged_files/``.
+
+A batch takes ``files_per_batch`` files, or with ``None`` as many as fit in
+``sources.files.BATCH_BYTES``, which suits a backlog of many files.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from linesmith.operators.members import (
     member_candidates,
     member_versions,
 )
-from linesmith.sources.files import ANY_AGE, binary_lines, number_lines, relative_path, text_source_columns
+from linesmith.sources.files import arriving_text, binary_lines, number_lines, relative_path, text_source_columns
 from linesmith.streaming.changelog import commit_version, committed_versions, snapshot_path
 
 _TOTALS_SCHEMA = "phone string, up decimal(38,0), down decimal(38,0), files bigint"
@@ -40,22 +43,22 @@ _MEMBER_SCHEMA = (
 )
 
 
-def _deltas(spark: SparkSession, table: str, after: int, upto: int, schema: str) -> DataFrame:
-    """Batch deltas with ``after < batch_id <= upto`` (none when the range is empty)."""
+def _deltas(spark: SparkSession, table: str, after: int, upto: int | None, schema: str) -> DataFrame:
+    """Batch deltas with ``after < batch_id <= upto``, or all after ``after`` (none when there are none)."""
     log = os.path.join(table, "_deltas")
-    empty = spark.createDataFrame([], schema)
-    if upto <= after:
-        return empty
+    if upto is not None:  # named one by one, so that older deltas are not even listed
+        paths = [os.path.join(log, f"batch_id={i}") for i in range(after + 1, upto + 1)]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     try:
         deltas = spark.read.schema(f"{schema}, batch_id bigint").parquet(log)
     except AnalysisException:
-        return empty
-    return deltas.filter((F.col("batch_id") > after) & (F.col("batch_id") <= upto)).drop("batch_id")
+        return spark.createDataFrame([], schema)
+    return deltas.filter(F.col("batch_id") > after).drop("batch_id")
 
 
-def _table_as_of(spark: SparkSession, table: str, upto: int, schema: str, combine) -> DataFrame:
-    """The table after batch ``upto``: the latest snapshot at or before it combined with the later deltas."""
-    versions = [v for v in committed_versions(spark, table) if v <= upto]
+def _table_as_of(spark: SparkSession, table: str, upto: int | None, schema: str, combine) -> DataFrame:
+    """The table after batch ``upto`` (or the last one): the latest snapshot by then combined with the later deltas."""
+    versions = [v for v in committed_versions(spark, table) if upto is None or v <= upto]
     if versions:
         base = spark.read.schema(schema).parquet(snapshot_path(table, versions[-1]))
         after = versions[-1]
@@ -67,7 +70,7 @@ def _table_as_of(spark: SparkSession, table: str, upto: int, schema: str, combin
 
 def current_table(spark: SparkSession, table: str, schema: str, combine) -> DataFrame:
     """The table after every merged batch."""
-    return _table_as_of(spark, table, 1 << 62, schema, combine)
+    return _table_as_of(spark, table, None, schema, combine)
 
 
 def _merge_batch(spark, table, batch_id, delta: DataFrame, schema: str, combine, compact_every: int) -> None:
@@ -107,7 +110,7 @@ def merge_traffic_files(
     path: str,
     checkpoint: str,
     table: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     relative_to: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
@@ -117,14 +120,10 @@ def merge_traffic_files(
     lies wholly in one batch, so the per-batch counts add up.  Sums are stored
     as decimals; one that does not fit in 64 bits in the end is null.
     """
-    lines = (
-        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch)
-        .text(path, lineSep="\n")
-        .select(
-            relative_path(F.col("_metadata.file_path"), relative_to or path.split("*", 1)[0]).alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
-        )
+    lines = arriving_text(spark, path, files_per_batch).select(
+        relative_path(F.col("_metadata.file_path"), relative_to or path.split("*", 1)[0]).alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -143,13 +142,11 @@ def merge_traffic_files(
 
 
 def _merge_members(
-    spark: SparkSession, path: str, checkpoint: str, table: str, files_per_batch: int, relative_to: str | None,
+    spark: SparkSession, path: str, checkpoint: str, table: str, files_per_batch: int | None, relative_to: str | None,
     compact_every: int, combine: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Merge the rows that ``combine`` keeps of new member exports into a table; return the table."""
-    rows = text_source_columns(
-        spark.readStream.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
-    )
+    rows = text_source_columns(arriving_text(spark, path, files_per_batch))
     root = relative_to or path.split("*", 1)[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +163,7 @@ def merge_member_exports(
     path: str,
     checkpoint: str,
     table: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     relative_to: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
@@ -183,7 +180,7 @@ def merge_member_history(
     path: str,
     checkpoint: str,
     table: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     relative_to: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:

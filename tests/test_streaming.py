@@ -198,3 +198,14 @@ def test_hourly_stream_keeps_only_hours_that_can_change(spark):
     got = sorted(hourly_traffic_stream(spark, src, _scratch("ckpt"), log, max_files=1).collect(), key=lambda r: r.hour)
     assert [(r.lines, r.up, r.down, r.total) for r in got] == [(2, 2, None, None)] + [(1, 1, 1, 2)] * 4
     assert spark.read.parquet(os.path.join(log, "hours")).filter("not final").count() == 2
+
+
+def test_merges_take_a_backlog_in_one_batch(spark):
+    src, ckpt, table = _scratch("src"), _scratch("ckpt"), _scratch("table")
+    for i in range(5):
+        _write(src, f"f{i}.log", _flow("133", i, 1), 1_700_000_000 + i)
+    merge_traffic_files(spark, src, ckpt, table, files_per_batch=None)
+    assert _batches(ckpt) == 1
+    _write(src, "f5.log", _flow("133", 5, 1), 1_700_000_005)
+    got = merge_traffic_files(spark, src, ckpt, table, files_per_batch=None).collect()
+    assert [(r.phone, r.up, r.down, r.total, r.files) for r in got] == [("133", 6, 15, 21, 6)]
