@@ -8,6 +8,9 @@ scores later exports.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from linesmith.functions import int32
 from linesmith.operators.members import RECORD_FIELDS, member_fields
+from linesmith.session import ensure_checkpoint_dir
 
 _LABELS = ("gender", "tier")
 _NUMBERS = ("flights", "age", "no_age")
@@ -46,13 +50,19 @@ def flight_outcomes(member_lines: DataFrame) -> DataFrame:
 
 
 def fit_decline(outcomes: DataFrame) -> PipelineModel:
-    """A model of ``declined`` from the rows of ``flight_outcomes`` that are not held out; there must be some."""
+    """A model of ``declined`` from the rows of ``flight_outcomes`` that are not held out; there must be some.
+
+    It is stored below the checkpoint folder and read back. A model fresh from fitting holds its training
+    summary and with it the session, which cannot be sent to tasks once the session has observed a DataFrame.
+    """
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_code", handleInvalid="keep") for c in _LABELS]
     stages.append(OneHotEncoder(inputCols=[f"{c}_code" for c in _LABELS], outputCols=[f"{c}_flags" for c in _LABELS]))
     stages.append(VectorAssembler(inputCols=[*(f"{c}_flags" for c in _LABELS), *_NUMBERS], outputCol="features"))
     stages.append(LogisticRegression(labelCol="label", regParam=0.001, family="binomial", maxIter=50))
     seen = outcomes.where("not held_out").withColumn("label", F.col("declined").cast("double"))
-    return Pipeline(stages=stages).fit(seen)
+    folder = os.path.join(ensure_checkpoint_dir(outcomes.sparkSession), f"linesmith-decline-{uuid.uuid4().hex}")
+    Pipeline(stages=stages).fit(seen).save(folder)
+    return PipelineModel.load(folder)
 
 
 def score_decline(model: PipelineModel, outcomes: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import os
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from linesmith.operators import decline, words
 from linesmith.operators.members import member_versions
@@ -107,3 +109,13 @@ def test_the_model_learns_what_tells_declines_apart(spark):
     scores = decline.score_decline(decline.fit_decline(outcomes), outcomes)
     loss = decline.held_out_loss(scores).first()
     assert loss.members == 400 and loss.loss < 0.6 * loss.base
+
+
+def test_members_are_scored_in_a_session_that_counted_rows(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get == {"n": 3}
+    lines = [member_line(str(i), "男", "4", 10, 5 + 10 * (i % 2)) for i in range(20)]
+    raw = spark.createDataFrame([("f", n + 1, line.encode("gbk")) for n, line in enumerate(lines)], "file_name string, line_no bigint, raw binary")
+    outcomes = decline.flight_outcomes(raw)
+    assert len(decline.score_decline(decline.fit_decline(outcomes), outcomes).collect()) == 20
