@@ -8,7 +8,9 @@ expectation-maximisation on counts that were held out of the estimates.
 
 N-grams meet once for the whole corpus: each piece of text sends its distinct
 ones with partial counts to the tasks that own them, and gets the corpus counts
-back in the same order.  No n-gram is left out, however rare.
+back in the same order.  No n-gram is left out, however rare.  Keys have as many
+bits as the corpus needs, and a piece's texts travel compressed, as these two
+make up most of what is stored on the way.
 """
 
 from __future__ import annotations
@@ -22,28 +24,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linesmith.llm.textbytes import SPACED, mixed, pieces, ranges, texts_of, words_of
+from linesmith.llm.textbytes import LOWER, PIECE_BYTES, SPACED, Texts, mixed, pieces, ranges, texts_of, words_of
 from linesmith.session import checkpoint
 
 #: Longest n-gram in words.
 ORDER = 3
 #: Frequency buckets of contexts: 0 for those never seen, then one for each power of two.
 BUCKETS = 66
-_PIECE = 4 << 20
+_PIECE = 8 << 20
+#: What was shuffled leaves the disks once its result is stored, and Python gets few whole texts at once.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+}
+#: Tokens whose probabilities are worked out at once.
+_SLICE = 1 << 17
 #: Bytes of text whose n-grams one task counts, on average.
-_OWNED = 32 << 20
+_OWNED = 8 << 20
 _START, _END, _ODD = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F), np.uint64(0x9E3779B97F4A7C15)
 
 
+def _compressed(data: np.ndarray) -> bytes:
+    """Bytes after their number."""
+    return data.size.to_bytes(8, "little") + pa.Codec("zstd", compression_level=3).compress(data.tobytes(), asbytes=True)
+
+
+def _restored(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(memoryview(data)[8:], size, "zstd"), np.uint8)
+
+
 def _packed(values: np.ndarray) -> bytes:
-    """Integers as planes of equal-weight bytes, as many as the largest needs."""
+    """Integers as compressed planes of equal-weight bytes, as many as the largest needs."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    return bytes([width]) + planes.T.tobytes()
+    return bytes([width]) + _compressed(planes.T)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    planes = _restored(data[1:]).reshape(data[0], -1)
     out = np.zeros((planes.shape[1], 8), np.uint8)
     out[:, : data[0]] = planes.T
     return out.view("<u8").ravel()
@@ -53,11 +72,29 @@ def _joined(parts: list[bytes]) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *map(_unpacked, parts)])
 
 
-def word_grams(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def key_bits(size: int) -> int:
+    """Bits of the keys of n-grams in ``size`` bytes of text.
+
+    Fewer than one n-gram in a million shares its key with another one, and
+    words, of which there are far fewer, practically never do.
+    """
+    return min(64, max(48, size.bit_length() + 20))
+
+
+def _hashed(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and the tokens of each text, found in some texts at a time to save memory."""
+    data, offsets = texts
+    edges = np.searchsorted(offsets, np.arange(0, len(data), PIECE_BYTES))
+    edges = np.unique([0, *edges, texts.count])
+    found = [words_of(Texts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]), SPACED) for a, b in zip(edges, edges[1:])]
+    return np.concatenate([w.hashes for w in found]), np.concatenate([np.diff(w.bounds) + 1 for w in found])
+
+
+def word_grams(hashes: np.ndarray, sizes: np.ndarray, bits: int = 64) -> np.ndarray:
     """Keys of the n-grams that end at each word of each text and at the text's end; one row for each length.
 
     ``sizes`` has the tokens of each text: its words and its end.  Before a text
-    there are only starts.  The two lowest bits of a key are the length.
+    there are only starts.  Keys have ``bits`` bits, the two lowest are the length.
     """
     first = np.cumsum(sizes + ORDER - 1) - sizes
     line = np.full(int(sizes.sum()) + (ORDER - 1) * len(sizes), _START)
@@ -67,10 +104,42 @@ def word_grams(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     out, key = np.empty((ORDER, len(at)), np.uint64), np.zeros(len(at), np.uint64)
     for back in range(ORDER):
         key = mixed(key * _ODD + line[at - back])
-        out[back] = key & ~np.uint64(3) | np.uint64(back + 1)
+        out[back] = key >> np.uint64(64 - bits) & ~np.uint64(3) | np.uint64(back + 1)
     return out
 
 
+def ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some keys of ``bits`` bits, ascending, and the place of each key among them.
+
+    Sorting values is several times as fast as sorting indices.  The highest
+    bits of each key are therefore sorted together with its index.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = keys << np.uint64(64 - bits)
+    order &= ~low
+    order |= np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order &= low
+    order = order.view(np.int64)
+    line = keys[order]
+    if (line[1:] < line[:-1]).any():  # keys that differ in their lowest bits only
+        again = np.argsort(line, kind="stable")
+        order, line = order[again], line[again]
+    new = np.ones(len(keys), bool)
+    new[1:] = line[1:] != line[:-1]
+    line, places = line[new], np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return line, places
+
+
+def _slices(sizes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A piece's texts and the counts of their n-grams, some texts at a time to save memory."""
+    after = np.cumsum(sizes)
+    edges = np.unique([0, *np.searchsorted(after, np.arange(0, len(counts[0]), _SLICE)), len(sizes)])
+    for a, b in zip(edges, edges[1:]):
+        yield sizes[a:b], counts[:, after[a] - sizes[a] : after[b - 1]]
+
+
 def estimates(counts: np.ndarray, sizes: np.ndarray, tokens: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
     """Share of each n-gram after its context, and the context's frequency bucket, from the counts of n-grams.
 
@@ -126,8 +195,8 @@ def fit_weights(seen: DataFrame, tokens: int, texts: int, words: int, rounds: in
         for batch in batches:
             for sizes, counts in zip(*(batch.column(c).to_pylist() for c in ("held_sizes", "others"))):
                 sizes = _unpacked(sizes).astype(np.int64)
-                share, bucket = estimates(_unpacked(counts).reshape(ORDER, -1), sizes, tokens, texts)
-                total += expected_uses(share, bucket, weights, words)
+                for part, seen_there in _slices(sizes, _unpacked(counts).reshape(ORDER, -1)):
+                    total += expected_uses(*estimates(seen_there, part, tokens, texts), weights, words)
         yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
 
     held = seen.where("n_held > 0").select("held_sizes", "others")
@@ -143,35 +212,47 @@ def fit_weights(seen: DataFrame, tokens: int, texts: int, words: int, rounds: in
     return weights
 
 
-def _send_grams(owners: int, kind: pa.DataType):
-    """Rows for each piece of text: one with its words, and one for each owner of some of its n-grams."""
-    blobs = ("flags", "sizes", "names", "words", "grams", "learned", "held")
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``_PIECE`` bytes, or as they came where they are larger."""
+    held, size = [], 0
+    for batch in batches:
+        if held and size + batch.nbytes > _PIECE:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _send_grams(owners: int, bits: int, kind: pa.DataType):
+    """Rows for each piece of text: one with its texts, and one for each owner of some of its n-grams."""
+    blobs = ("flags", "lengths", "texts", "grams", "learned", "held")
     schema = pa.schema(
         [("piece", pa.int64()), ("owner", pa.int64()), ("doc_id", pa.list_(kind)), *((c, pa.binary()) for c in blobs)]
     )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for number, piece in enumerate(pieces(batches, "text", _PIECE), part):
-            words = words_of(texts_of(piece.column("text")), SPACED)
-            sizes = np.diff(words.bounds) + 1
+        for number, piece in enumerate(pieces(_gathered(batches), "text", _PIECE), part):
+            texts = texts_of(piece.column("text"))
+            hashes, sizes = _hashed(texts)
             learns, holds = (piece.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("learns", "holds"))
             holds = holds * learns
-            grams, of = np.unique(word_grams(words.hashes, sizes).ravel(), return_inverse=True)
-            learned, held = (np.bincount(of, np.tile(np.repeat(x, sizes), ORDER), len(grams)) for x in (learns, holds))
-            names, word = np.unique(words.hashes, return_inverse=True)
+            grams, of = ranked(word_grams(hashes, sizes, bits).ravel(), bits)
+            of = of.reshape(ORDER, -1)
+            learned, held = (np.bincount(of[:, np.repeat(x > 0, sizes)].ravel(), minlength=len(grams)) for x in (learns, holds))
             rows = [
                 {
                     "piece": number,
                     "owner": number % owners,
                     "doc_id": piece.column("doc_id").to_pylist(),
                     "flags": (learns + holds).astype(np.uint8).tobytes(),
-                    "sizes": _packed(sizes),
-                    "names": names.tobytes(),
-                    "words": _packed(word),
+                    "lengths": _packed(np.diff(texts.offsets)),
+                    "texts": _compressed(LOWER[texts.data]),
                 }
             ]
-            owner = ((grams >> np.uint64(32)) * np.uint64(owners)) >> np.uint64(32)
+            owner = ((grams >> np.uint64(bits - 32)) * np.uint64(owners)) >> np.uint64(32)
             edges = np.searchsorted(owner, np.arange(owners + 1))
             for i in np.flatnonzero(np.diff(edges)):
                 own = slice(edges[i], edges[i + 1])
@@ -184,18 +265,19 @@ def _send_grams(owners: int, kind: pa.DataType):
                         "held": _packed(held[own]),
                     }
                 )
+            del grams, of, learned, held, owner
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return send
 
 
-def _count_grams(table: pa.Table) -> pa.Table:
+def _count_grams(table: pa.Table, bits: int) -> pa.Table:
     """The rows of one owner with the counts of the whole corpus in place of each piece's.
 
     The first row also has how many distinct words were learned, and how many without the held-out texts.
     """
     sent = [x if x is None else np.cumsum(_unpacked(x), dtype=np.uint64) for x in table.column("grams").to_pylist()]
-    grams, of = np.unique(np.concatenate([np.empty(0, np.uint64), *(x for x in sent if x is not None)]), return_inverse=True)
+    grams, of = ranked(np.concatenate([np.empty(0, np.uint64), *(x for x in sent if x is not None)]), bits)
     edges = np.cumsum([0, *(0 if x is None else len(x) for x in sent)])
     totals = []
     for name in ("learned", "held"):
@@ -211,14 +293,15 @@ def _count_grams(table: pa.Table) -> pa.Table:
     return table.drop_columns(["grams"])
 
 
-def _line_up(table: pa.Table) -> pa.Table:
+def _line_up(table: pa.Table, bits: int) -> pa.Table:
     """One row for a piece: the corpus counts of the n-grams that end at each of its tokens."""
     table = table.sort_by("owner")
-    head = next(r for r in table.select(["flags", "sizes", "names", "words"]).to_pylist() if r["sizes"] is not None)
-    sizes, flags = _unpacked(head["sizes"]).astype(np.int64), np.frombuffer(head["flags"], np.uint8)
+    head = next(r for r in table.select(["flags", "lengths", "texts"]).to_pylist() if r["texts"] is not None)
+    offsets = np.concatenate([[0], np.cumsum(_unpacked(head["lengths"]).astype(np.int64))])
+    hashes, sizes = _hashed(Texts(_restored(head["texts"]), offsets))
+    flags = np.frombuffer(head["flags"], np.uint8)
     held = flags == 2
-    hashes = np.frombuffer(head["names"], np.uint64)[_unpacked(head["words"]).astype(np.int64)]
-    _, of = np.unique(word_grams(hashes, sizes).ravel(), return_inverse=True)
+    _, of = ranked(word_grams(hashes, sizes, bits).ravel(), bits)
     learned, kept_back = (_joined([x for x in table.column(c).to_pylist() if x is not None]) for c in ("learned", "held"))
     tested = of.reshape(ORDER, -1)[:, np.repeat(held, sizes)]
     return pa.table(
@@ -253,18 +336,19 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
     texts, held_texts, size = rows.agg(
         F.count_if("learns"), F.count_if(F.col("learns") & F.col("holds")), F.sum(F.octet_length("text"))
     ).first()
-    owners = owners or max(16, (size or 0) // _OWNED)
+    owners, bits = owners or max(16, (size or 0) // _OWNED), key_bits(size or 0)
     ids = f"doc_id array<{kind.simpleString()}>"
-    head = f"piece bigint, owner bigint, {ids}, flags binary, sizes binary, names binary, words binary"
-    sent = rows.mapInArrow(_send_grams(owners, to_arrow_type(kind)), f"{head}, grams binary, learned binary, held binary")
+    head = f"piece bigint, owner bigint, {ids}, flags binary, lengths binary, texts binary"
+    sent = rows.mapInArrow(_send_grams(owners, bits, to_arrow_type(kind)), f"{head}, grams binary, learned binary, held binary")
     counted = sent.groupBy("owner").applyInArrow(
-        _count_grams, f"{head}, learned binary, held binary, n_words bigint, n_others bigint"
+        lambda table: _count_grams(table, bits), f"{head}, learned binary, held binary, n_words bigint, n_others bigint"
     )
+    counted = checkpoint(counted, "counted", _SETTINGS)
     lined_up = counted.groupBy("piece").applyInArrow(
-        _line_up,
+        lambda table: _line_up(table, bits),
         f"{ids}, sizes binary, counts binary, n_learned bigint, n_held bigint, held_sizes binary, others binary, n_words bigint, n_others bigint",
     )
-    seen = checkpoint(lined_up, "seen")
+    seen = checkpoint(lined_up, "seen", _SETTINGS)
     totals = seen.agg(*(F.sum(c) for c in ("n_learned", "n_held", "n_words", "n_others"))).first()
     tokens, held_tokens, words, other_words = (x or 0 for x in totals)
     weights = fit_weights(seen, tokens - held_tokens, texts - held_texts, other_words)
@@ -273,20 +357,22 @@ def score_texts(docs: DataFrame, learns: Column, holds: Column, owners: int | No
         for batch in batches:
             for row in range(batch.num_rows):
                 sizes, counts = (_unpacked(batch.column(c)[row].as_py()) for c in ("sizes", "counts"))
-                sizes, counts = sizes.astype(np.int64), counts.reshape(ORDER, -1)
-                own, lower = chances(*estimates(counts, sizes, tokens, texts), weights, words)
-                first = np.cumsum(sizes) - sizes
-                base = np.log10((counts[0] + 1.0) / (tokens + words + 1))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": batch.column("doc_id")[row].values,
-                        "n_tokens": sizes,
-                        "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first),
-                        "train_tokens": np.full(len(sizes), tokens),
-                        "base_score": np.add.reduceat(base, first),
-                        "score": np.add.reduceat(np.log10(own[-1] + lower[-1]), first),
-                    }
-                )
+                ids, done = batch.column("doc_id")[row].values, 0
+                for part, seen_there in _slices(sizes.astype(np.int64), counts.reshape(ORDER, -1)):
+                    own, lower = chances(*estimates(seen_there, part, tokens, texts), weights, words)
+                    first = np.cumsum(part) - part
+                    base = np.log10((seen_there[0] + 1.0) / (tokens + words + 1))
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "doc_id": ids.slice(done, len(part)),
+                            "n_tokens": part,
+                            "n_known": np.add.reduceat((seen_there[0] > 0).astype(np.int64), first),
+                            "train_tokens": np.full(len(part), tokens),
+                            "base_score": np.add.reduceat(base, first),
+                            "score": np.add.reduceat(np.log10(own[-1] + lower[-1]), first),
+                        }
+                    )
+                    done += len(part)
 
     return seen.select("doc_id", "sizes", "counts").mapInArrow(
         score,

@@ -30,15 +30,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+def checkpoint(df: DataFrame, name: str = "stage", settings: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once as Parquet below the session's checkpoint folder and read it back.
 
     This cuts the lineage like ``DataFrame.checkpoint`` but computes ``df``
     only once (an RDD checkpoint recomputes its input to write it), and a
     lost executor re-reads the stored files instead of recomputing the plan.
-    Each call writes a new folder of its own.
+    Each call writes a new folder of its own.  The session has ``settings``
+    while ``df`` is computed, and its own ones again afterwards.
     """
     spark = df.sparkSession
     folder = os.path.join(ensure_checkpoint_dir(spark), f"linesmith-{name}-{uuid.uuid4().hex}")
-    df.write.parquet(folder)
+    before = {key: spark.conf.get(key, None) for key in settings or {}}
+    try:
+        for key, value in (settings or {}).items():
+            spark.conf.set(key, value)
+        df.write.parquet(folder)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.parquet(folder)
