@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from linesmith.llm.textbytes import LOWER, PIECE_BYTES, SPACED, Texts, mixed, pieces, ranges, texts_of, words_of
+from linesmith.llm.textbytes import LOWER, PIECE_BYTES, SPACED, Texts, mixed, pieces, ranges, release_memory, texts_of, words_of
 from linesmith.session import checkpoint
 
 #: Longest n-gram in words.
@@ -90,22 +90,26 @@ def _hashed(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([w.hashes for w in found]), np.concatenate([np.diff(w.bounds) + 1 for w in found])
 
 
-def word_grams(hashes: np.ndarray, sizes: np.ndarray, bits: int = 64) -> np.ndarray:
-    """Keys of the n-grams that end at each word of each text and at the text's end; one row for each length.
-
-    ``sizes`` has the tokens of each text: its words and its end.  Before a text
-    there are only starts.  Keys have ``bits`` bits, the two lowest are the length.
-    """
+def _each_length(hashes: np.ndarray, sizes: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    """The rows of ``word_grams``, one at a time to save memory."""
     first = np.cumsum(sizes + ORDER - 1) - sizes
     line = np.full(int(sizes.sum()) + (ORDER - 1) * len(sizes), _START)
     line[ranges(first, sizes - 1)] = hashes
     line[first + sizes - 1] = _END
     at = ranges(first, sizes)
-    out, key = np.empty((ORDER, len(at)), np.uint64), np.zeros(len(at), np.uint64)
+    key = np.zeros(len(at), np.uint64)
     for back in range(ORDER):
         key = mixed(key * _ODD + line[at - back])
-        out[back] = key >> np.uint64(64 - bits) & ~np.uint64(3) | np.uint64(back + 1)
-    return out
+        yield key >> np.uint64(64 - bits) & ~np.uint64(3) | np.uint64(back + 1)
+
+
+def word_grams(hashes: np.ndarray, sizes: np.ndarray, bits: int = 64) -> np.ndarray:
+    """Keys of the n-grams that end at each word of each text and at the text's end; one row for each length.
+
+    ``sizes`` has the tokens of each text: its words and its end.  Before a text
+    there are only starts.  Keys have ``bits`` bits, the two lowest are the length.
+    """
+    return np.stack(list(_each_length(hashes, sizes, bits)))
 
 
 def ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +136,14 @@ def ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return line, places
 
 
+def _merged(parts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys of all lengths in ascending order, and which of them each length has."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    length = (keys & np.uint64(3)).astype(np.uint8)
+    return keys, [length == n + 1 for n in range(ORDER)]
+
+
 def _slices(sizes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A piece's texts and the counts of their n-grams, some texts at a time to save memory."""
     after = np.cumsum(sizes)
@@ -239,9 +251,18 @@ def _send_grams(owners: int, bits: int, kind: pa.DataType):
             hashes, sizes = _hashed(texts)
             learns, holds = (piece.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("learns", "holds"))
             holds = holds * learns
-            grams, of = ranked(word_grams(hashes, sizes, bits).ravel(), bits)
-            of = of.reshape(ORDER, -1)
-            learned, held = (np.bincount(of[:, np.repeat(x > 0, sizes)].ravel(), minlength=len(grams)) for x in (learns, holds))
+            parts, times = [], []
+            for keys in _each_length(hashes, sizes, bits):
+                own, of = ranked(keys, bits)
+                parts.append(own)
+                times.append([np.bincount(of[np.repeat(x > 0, sizes)], minlength=len(own)).astype(np.uint32) for x in (learns, holds)])
+            del keys, own, of, hashes
+            grams, places = _merged(parts)
+            learned, held = np.empty((2, len(grams)), np.uint32)
+            for place, (all_, kept_back) in zip(places, times):
+                learned[place], held[place] = all_, kept_back
+            del parts, times, places, place, all_, kept_back
+            release_memory()
             rows = [
                 {
                     "piece": number,
@@ -265,8 +286,11 @@ def _send_grams(owners: int, bits: int, kind: pa.DataType):
                         "held": _packed(held[own]),
                     }
                 )
-            del grams, of, learned, held, owner
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            del grams, learned, held, owner, texts
+            out = pa.RecordBatch.from_pylist(rows, schema)
+            del rows
+            release_memory()
+            yield out
 
     return send
 
@@ -277,19 +301,24 @@ def _count_grams(table: pa.Table, bits: int) -> pa.Table:
     The first row also has how many distinct words were learned, and how many without the held-out texts.
     """
     sent = [x if x is None else np.cumsum(_unpacked(x), dtype=np.uint64) for x in table.column("grams").to_pylist()]
-    grams, of = ranked(np.concatenate([np.empty(0, np.uint64), *(x for x in sent if x is not None)]), bits)
     edges = np.cumsum([0, *(0 if x is None else len(x) for x in sent)])
+    keys, sent = np.concatenate([np.empty(0, np.uint64), *(x for x in sent if x is not None)]), [x is not None for x in sent]
+    grams, of = ranked(keys, bits)
+    del keys
     totals = []
     for name in ("learned", "held"):
         counts = _joined([x for x in table.column(name).to_pylist() if x is not None])
         totals.append(np.bincount(of, counts, len(grams)).astype(np.uint64))
-        back = [None if x is None else _packed(totals[-1][of[a:b]]) for x, a, b in zip(sent, edges, edges[1:])]
+        del counts
+        back = [_packed(totals[-1][of[a:b]]) if x else None for x, a, b in zip(sent, edges, edges[1:])]
         table = table.set_column(table.column_names.index(name), name, pa.array(back, pa.binary()))
     word = grams & np.uint64(3) == 1
     for name, counts in (("n_words", totals[0]), ("n_others", totals[0] - totals[1])):
         first = np.zeros(table.num_rows, np.int64)
         first[0] = np.count_nonzero(counts[word])
         table = table.append_column(name, pa.array(first))
+    del grams, of, totals, counts, word, back
+    release_memory()
     return table.drop_columns(["grams"])
 
 
@@ -301,18 +330,27 @@ def _line_up(table: pa.Table, bits: int) -> pa.Table:
     hashes, sizes = _hashed(Texts(_restored(head["texts"]), offsets))
     flags = np.frombuffer(head["flags"], np.uint8)
     held = flags == 2
-    _, of = ranked(word_grams(hashes, sizes, bits).ravel(), bits)
+    parts, of = zip(*(ranked(keys, bits) for keys in _each_length(hashes, sizes, bits)))
+    del hashes
+    _, places = _merged(parts)
+    del parts
     learned, kept_back = (_joined([x for x in table.column(c).to_pylist() if x is not None]) for c in ("learned", "held"))
-    tested = of.reshape(ORDER, -1)[:, np.repeat(held, sizes)]
+    tokens, tested = len(of[0]), np.repeat(held, sizes)
+    counts, others = np.empty((ORDER, tokens), np.uint64), np.empty((ORDER, np.count_nonzero(tested)), np.uint64)
+    for n, place in enumerate(places):
+        counts[n] = learned[place][of[n]]
+        others[n] = counts[n][tested] - kept_back[place][of[n][tested]]
+    del learned, kept_back, of, places, place
+    release_memory()
     return pa.table(
         {
             "doc_id": table.column("doc_id").filter(table.column("doc_id").is_valid()),
             "sizes": [_packed(sizes)],
-            "counts": [_packed(learned[of])],
+            "counts": [_packed(counts.ravel())],
             "n_learned": [int(sizes[flags > 0].sum())],
             "n_held": [int(sizes[held].sum())],
             "held_sizes": [_packed(sizes[held])],
-            "others": [_packed((learned - kept_back)[tested].ravel())],
+            "others": [_packed(others.ravel())],
             "n_words": [sum(table.column("n_words").to_pylist())],
             "n_others": [sum(table.column("n_others").to_pylist())],
         }

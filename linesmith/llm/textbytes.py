@@ -76,6 +76,16 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system.
+
+    Both NumPy's and Arrow's allocators keep much of it otherwise, also while
+    a Python process of Spark waits for its next task.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Every row of ``batches``, in slices whose texts take about ``size`` bytes."""
     for batch in batches:
@@ -85,6 +95,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = PIECE_BYT
             after = min(max(after, row + 1), batch.num_rows)
             yield batch.slice(row, after - row)
             row = after
+    release_memory()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
