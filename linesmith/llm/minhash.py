@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.llm.components import connected_components
-from linesmith.llm.textbytes import SPACED, Texts, grams_of, map_texts, mixed, pieces, texts_of, words_of
+from linesmith.llm.textbytes import SPACED, Texts, grams_of, map_texts, mixed, pieces, release_memory, texts_of, words_of
 from linesmith.session import checkpoint
 
 #: Bands and slots in each.  Two sets with a similarity of 0.8 share no band once in 20,000 times.
@@ -190,6 +190,7 @@ def _compared(cells: DataFrame, choose: Callable[[pa.Table], Iterator[tuple[int,
         table = table.sort_by([(c, "ascending") for c in ("band", "low", "high", "node")])
         pairs, nodes = np.array(list(choose(table)), float).reshape(-1, 3), table.column("node")
         a, b = (nodes.take(pa.array(pairs[:, i].astype(np.int64))) for i in (0, 1))
+        release_memory()
         return pa.table({"a": a, "b": b, "like": pairs[:, 2]})
 
     cell = F.pmod(F.xxhash64("band", "low", "high"), F.lit(count))
@@ -269,6 +270,9 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     ``doc_id``, ``text_hash`` (of the text, null for a null), ``n_shingles`` and
     ``group``: null for a text without words, which is linked with nothing.
     Every row has a result, also repeated ones and those without an id.
+
+    Links are stored before they are united.  A task that does both would keep
+    two Python processes, and their memory, for each core.
     """
     keyed = docs.select("doc_id", "text", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
     fields = "n_shingles bigint, node binary, bands array<bigint>, slots binary"
@@ -286,11 +290,12 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame
 
     labelled = members.join(connected_components(near), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    suspects = connected_components(_suspects(labelled, similarity)).withColumnRenamed("component", "suspects")
+    alike = checkpoint(_suspects(labelled, similarity), "alike")
+    suspects = connected_components(alike).withColumnRenamed("component", "suspects")
     suspects = suspects.withColumn("suspects", F.xxhash64("suspects"))
     sizes = suspects.groupBy("suspects").agg(F.count(F.lit(1)).alias("members"))
     rows = labelled.select(*compared, "component").dropDuplicates(["node"]).join(suspects, "node").join(sizes, "suspects")
-    apart = _still_linked(checkpoint(rows.join(texts, "node"), "suspects"), similarity)
+    apart = checkpoint(_still_linked(checkpoint(rows.join(texts, "node"), "suspects"), similarity), "apart")
     groups = connected_components(near.unionByName(apart.select("a", "b")))
     return signed.join(groups, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group")
