@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from linesmith.llm.textbytes import LOWER, Texts, Words, mixed, pieces, texts_of, words_of
+from linesmith.llm.textbytes import LOWER, Texts, Words, mixed, pieces, release_memory, texts_of, words_of
 from linesmith.operators.ordering import top_k_per_group
 from linesmith.session import checkpoint
 
@@ -29,6 +29,8 @@ from linesmith.session import checkpoint
 TABLE_BITS = 27
 #: Tasks add up this many fingerprints before they send them.
 HELD = 1 << 21
+#: Python gets few whole texts at once.
+_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 #: Bytes that end a phrase, and those inside words.
 STOPS = np.zeros(256, dtype=bool)
@@ -38,6 +40,8 @@ INSIDE[[0x20, 0x09]] = False
 
 _BASES = (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Where ranges of fingerprints begin that are added up by themselves.
+_RANGES = np.arange(32, dtype=np.uint64) << np.uint64(59)
 _FOUND = "key bigint, proof int, n bigint, doc bigint, at int"
 
 
@@ -126,13 +130,18 @@ def _added(rows: list[pa.RecordBatch], ordered: bool = True) -> pa.RecordBatch:
 
 
 def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What a task sends: counts of ``HELD`` rows at a time added up."""
+    """What a task sends: counts of ``HELD`` rows at a time added up, one range of fingerprints after another to save memory."""
     held: list[pa.RecordBatch] = []
     for batch in chain(batches, [None]):
         held += [] if batch is None else [batch]
         if sum(b.num_rows for b in held) > (0 if batch is None else HELD):
-            yield _added(held, ordered=False)
+            edges = [[*np.searchsorted(b.column("key").to_numpy().view(np.uint64), _RANGES), b.num_rows] for b in held]
+            for i in range(len(_RANGES)):
+                rows = [b.slice(e[i], e[i + 1] - e[i]) for b, e in zip(held, edges) if e[i] < e[i + 1]]
+                if rows:
+                    yield _added(rows, ordered=False)
             held = []
+            release_memory()
 
 
 def _summed(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -175,10 +184,10 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     for size in range(1, longest + 1):
 
         def count(batches: Iterator[pa.RecordBatch], size: int = size, marked: np.ndarray | None = marked):
-            return _combined(chain.from_iterable(_counted(p, size, marked) for p in pieces(batches, "text", 2 << 20)))
+            return _combined(chain.from_iterable(_counted(p, size, marked) for p in pieces(batches, "text")))
 
         counted = rows.mapInArrow(count, _FOUND).repartition("key").sortWithinPartitions("key", "proof")
-        frequent = checkpoint(counted.mapInArrow(lambda batches: _summed(batches, least), _FOUND), "fingerprints")
+        frequent = checkpoint(counted.mapInArrow(lambda batches: _summed(batches, least), _FOUND), "fingerprints", _SETTINGS)
         found.append(frequent.withColumn("size", F.when(F.col("at") < 0, 0).otherwise(size)))
         if size < longest:
             marked = _marked(frequent)
@@ -239,7 +248,7 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, contai
     counts, repeated ones and those without an id too.  Phrases of equal score
     and count are ranked by their bytes.
     """
-    counts = checkpoint(count_phrases(docs, longest, least), "phrases")
+    counts = checkpoint(count_phrases(docs, longest, least), "phrases", _SETTINGS)
     several = counts.where("size > 1").select("lang", "phrase", F.col("n").alias("a"), "size", F.split("phrase", " ").alias("words"))
     cuts = several.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
         "lang", "phrase", "a", "cut", _part("words", 1, F.col("cut")).alias("left"),

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,8 +116,6 @@ def test_source_divergence_equals_brute_force(docs, rows, top):
 
 
 def test_shares_are_exact_beyond_64_bits():
-    import numpy as np
-
     counts, total = np.array([[0, 10**15 - 7, 3 * 10**14]]), np.array([[2 * 10**15 + 1]])
     assert divergence._shares(counts, total).tolist() == [[1 + 10**9 * (int(c) + 1) // int(total[0, 0]) for c in counts[0]]]
 
@@ -148,6 +148,23 @@ def test_phrases_equal_brute_force(docs, rows, held, monkeypatch):
     assert len(got) > 20 and set(got) == phrases_by_hand(rows, 10, 50)
 
 
+def test_counts_are_added_up_and_sent_in_small_parts():
+    pick = np.random.default_rng(5)
+    made = []
+    for _ in range(8):
+        key = np.unique(pick.integers(0, 1 << 16, 20_000, np.uint64)) << np.uint64(48)
+        columns = [key.view(np.int64), np.zeros(len(key), np.int32), np.full(len(key), 2), np.arange(len(key)), np.zeros(len(key), np.int32)]
+        made.append(pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "proof", "n", "doc", "at"]))
+    counted = Counter()
+    for batch in made:
+        for key in batch.column("key").to_pylist():
+            counted[key] += 2
+    sent = list(collocations._combined(iter(made)))
+    rows = [row for batch in sent for row in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist())]
+    assert len(rows) == len(counted) and dict(rows) == counted
+    assert max(batch.num_rows for batch in sent) < len(rows) / 10
+
+
 def test_empty_tables_have_no_results(no_docs):
     assert lines.find_shared_lines(no_docs).count() == 0
     assert divergence.compare_sources(no_docs).count() == 0
